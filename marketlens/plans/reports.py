@@ -320,3 +320,51 @@ def geo_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "Star", "S"}]
+
+
+# Storage and build ---------------------------------------------------------------
+#
+# These reports write: each run stores its output in a fresh folder below the
+# session's checkpoint directory and returns what it reads back.
+
+
+def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.plans.build import star_schema_build as build
+    from marketlens.session import scratch_path
+
+    return build(spark, root, scratch_path(spark, "star"), namespace="marketlens_star")
+
+
+def star_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.plans.build import star_integrity_report as report
+    from marketlens.plans.build import store_star
+    from marketlens.session import scratch_path
+
+    raw = read_raw(spark, root)
+    stored = store_star(spark, raw, scratch_path(spark, "star"))
+    return report(raw, stored)
+
+
+def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.session import scratch_path
+    from marketlens.sources.storage import parquet_overwrite as store
+
+    return store(read_raw(spark, root), scratch_path(spark, "raw"))
+
+
+def catalog_register(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.schemas import RAW_TABLES
+    from marketlens.session import scratch_path
+    from marketlens.sources.storage import catalog_register as register
+    from marketlens.sources.storage import parquet_overwrite as store
+
+    out = scratch_path(spark, "raw")
+    store(read_raw(spark, root), out).collect()
+    return register(spark, out, "marketlens_raw", RAW_TABLES)
+
+
+def raw_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.plans.quarantine import quarantine_raw
+    from marketlens.session import scratch_path
+
+    return quarantine_raw(spark, read_raw(spark, root), scratch_path(spark, "quarantine"))
