@@ -759,3 +759,16 @@ SELECT customer_state, sum(n)::BIGINT AS total_orders, {_money('sum(v)')} AS tot
        avg(geo_lat) AS geo_lat, avg(geo_lng) AS geo_lng
 FROM pb GROUP BY customer_state ORDER BY customer_state
 """
+
+# Geography ----------------------------------------------------------------------
+
+GEO_POINT_VALIDATION_SQL = """
+SELECT geolocation_zip_code_prefix AS zip_code_prefix, count(*)::BIGINT AS n_points,
+       count(*) FILTER (WHERE NOT coalesce(geolocation_lat BETWEEN -34 AND 6
+                                           AND geolocation_lng BETWEEN -74 AND -34, false))::BIGINT AS n_outside,
+       avg(geolocation_lat) FILTER (WHERE coalesce(geolocation_lat BETWEEN -34 AND 6
+                                                   AND geolocation_lng BETWEEN -74 AND -34, false)) AS geo_lat,
+       avg(geolocation_lng) FILTER (WHERE coalesce(geolocation_lat BETWEEN -34 AND 6
+                                                   AND geolocation_lng BETWEEN -74 AND -34, false)) AS geo_lng
+FROM geolocation GROUP BY 1 ORDER BY 1
+"""

@@ -368,3 +368,43 @@ def raw_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     from marketlens.session import scratch_path
 
     return quarantine_raw(spark, read_raw(spark, root), scratch_path(spark, "quarantine"))
+
+
+# Geography and approximate aggregates ----------------------------------------------
+
+
+def geo_point_validation(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import geo
+    from marketlens.session import scratch_path
+    from marketlens.sources.storage import write_table
+
+    points = read_raw(spark, root)["geolocation"]
+    write_table(geo.outside_points(points), scratch_path(spark, "geo"), "outside_points")
+    return geo.geo_point_validation(points)
+
+
+def zip_centroid_iterative_trim(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import geo
+
+    return geo.zip_centroid_iterative_trim(read_raw(spark, root)["geolocation"])
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import approx
+
+    s = _star(spark, root)
+    return approx.approx_distinct_buyers_by_month(s.fact, s.dim_customer)
+
+
+def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import approx
+
+    s = _star(spark, root)
+    return approx.approx_delivery_quantiles(s.fact, s.dim_customer)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import approx
+
+    s = _star(spark, root)
+    return approx.approx_top_products(s.fact, s.dim_product)
