@@ -772,3 +772,25 @@ SELECT geolocation_zip_code_prefix AS zip_code_prefix, count(*)::BIGINT AS n_poi
                                                    AND geolocation_lng BETWEEN -74 AND -34, false)) AS geo_lng
 FROM geolocation GROUP BY 1 ORDER BY 1
 """
+
+# Streaming results, equal to the same computation on the table at rest -----------------
+
+STREAMING_ORDER_INGEST_SQL = "SELECT DISTINCT * FROM purchase_orders ORDER BY order_id"
+
+STREAMING_DAILY_ORDER_COUNTS_SQL = """
+SELECT date_trunc('day', order_purchase_timestamp) AS window_start,
+       date_trunc('day', order_purchase_timestamp) + INTERVAL 1 DAY AS window_end,
+       order_status, count(DISTINCT order_id)::BIGINT AS orders
+FROM purchase_orders GROUP BY 1, 2, 3 ORDER BY 1, 3
+"""
+
+STREAMING_SELLER_RUNNING_TOTALS_SQL = """
+SELECT seller_id, count(*)::BIGINT AS lines, sum(price + freight_value)::DECIMAL(38,2) AS revenue
+FROM (SELECT DISTINCT order_id, order_item_id, seller_id, price, freight_value FROM order_lines)
+GROUP BY seller_id ORDER BY seller_id
+"""
+
+STREAMING_REVIEW_SCORE_UPDATES_SQL = """
+SELECT order_id, avg(review_score) AS review_score, count(*)::BIGINT AS n_reviews
+FROM order_reviews GROUP BY order_id ORDER BY order_id
+"""

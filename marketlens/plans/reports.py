@@ -408,3 +408,44 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
     s = _star(spark, root)
     return approx.approx_top_products(s.fact, s.dim_product)
+
+
+# Streaming -------------------------------------------------------------------------
+#
+# Each report streams one raw table from its stored file(s) to completion into a fresh
+# folder below the checkpoint directory, then reads the stored result.
+
+
+def _stream_to_end(spark: SparkSession, root: str, table: str, start, finish) -> DataFrame:
+    import os
+
+    from marketlens.session import scratch_path
+
+    work = scratch_path(spark, f"stream-{table}")
+    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
+    start(spark, root, sink, checkpoint, file_glob=f"{table}.parquet").awaitTermination()
+    return finish(spark, sink)
+
+
+def streaming_order_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.streaming import jobs
+
+    return _stream_to_end(spark, root, "purchase_orders", jobs.start_order_ingest, jobs.ingested_orders)
+
+
+def streaming_daily_order_counts(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.streaming import jobs
+
+    return _stream_to_end(spark, root, "purchase_orders", jobs.start_daily_order_counts, jobs.daily_order_counts)
+
+
+def streaming_seller_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.streaming import jobs
+
+    return _stream_to_end(spark, root, "order_lines", jobs.start_seller_running_totals, jobs.seller_running_totals)
+
+
+def streaming_review_score_updates(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.streaming import jobs
+
+    return _stream_to_end(spark, root, "order_reviews", jobs.start_review_score_updates, jobs.review_scores)
