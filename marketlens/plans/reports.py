@@ -449,3 +449,49 @@ def streaming_review_score_updates(spark: SparkSession, root: str) -> DataFrame:
     from marketlens.streaming import jobs
 
     return _stream_to_end(spark, root, "order_reviews", jobs.start_review_score_updates, jobs.review_scores)
+
+
+# Models --------------------------------------------------------------------------
+
+
+def _order_features(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import models
+
+    s = _star(spark, root)
+    return models.order_features(s.fact, s.dim_customer, s.dim_seller, s.dim_product)
+
+
+def _model_run(spark: SparkSession, root: str, train) -> tuple[DataFrame, DataFrame]:
+    import os
+
+    from marketlens.session import scratch_path
+    from marketlens.sources.storage import write_table
+
+    work = scratch_path(spark, "model")
+    predictions, evaluation = train(_order_features(spark, root), model_path=os.path.join(work, "model"))
+    write_table(evaluation, work, "evaluation")
+    return predictions, evaluation
+
+
+def delivery_time_model(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import models
+
+    return _model_run(spark, root, models.delivery_time_model)[0]
+
+
+def delivery_time_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import models
+
+    return _model_run(spark, root, models.delivery_time_model)[1]
+
+
+def low_review_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import models
+
+    return _model_run(spark, root, models.low_review_classifier)[0]
+
+
+def low_review_classifier_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import models
+
+    return _model_run(spark, root, models.low_review_classifier)[1]
