@@ -9,6 +9,7 @@ ANSI mode can stay on for the rest of the job.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +42,21 @@ def table_path(root: str, name: str, fmt: str) -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
+# Schemas found in Parquet footers, by path. Reopening a table with its known file schema
+# skips the footer read on the driver; the columns are still bound by name and cast.
+_FILE_SCHEMAS: dict[str, T.StructType] = {}
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw input, typed by its declared schema."""
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        known = _FILE_SCHEMAS.get(path)
+        if known is not None:
+            df = spark.read.schema(known).parquet(path)
+        else:
+            df = spark.read.parquet(path)
+            _FILE_SCHEMAS[path] = df.schema
     elif fmt == "csv":
         reader = spark.read.option("header", True).option("inferSchema", False)
         if name in MULTILINE_TABLES:
@@ -56,14 +67,36 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return conform(df, schema)
 
 
+class RawTables(Mapping):
+    """The nine raw inputs, each opened on first use.
+
+    A report that needs two tables lists and reads the footers of two tables only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 paths: dict[str, str] | None = None):
+        self._spark, self._root, self._fmt, self._paths = spark, root, fmt, paths or {}
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise KeyError(name)
+        if name not in self._open:
+            path = self._paths.get(name) or table_path(self._root, name, self._fmt)
+            self._open[name] = read_table(self._spark, path, name, self._fmt)
+        return self._open[name]
+
+    def __iter__(self):
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
 def read_raw(spark: SparkSession, root: str, fmt: str = "parquet",
-             paths: dict[str, str] | None = None) -> dict[str, DataFrame]:
+             paths: dict[str, str] | None = None) -> RawTables:
     """The nine raw inputs under `root` as `{name}.{fmt}`, or at the given `paths`."""
-    out = {}
-    for name in RAW_TABLES:
-        path = (paths or {}).get(name) or table_path(root, name, fmt)
-        out[name] = read_table(spark, path, name, fmt)
-    return out
+    return RawTables(spark, root, fmt, paths)
 
 
 def csv_ingest(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -71,7 +104,7 @@ def csv_ingest(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_raw(spark, root, fmt="csv")
 
 
-def ingest_report(raw: dict[str, DataFrame]) -> DataFrame:
+def ingest_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rows read and nulls after typing, per (table, declared column).
 
     One aggregate per table computes every column's null count in a single scan.
