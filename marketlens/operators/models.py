@@ -99,7 +99,7 @@ def split_by_time(df: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return df.where(before), df.where(~before)
 
 
-def fit_delivery_model(train: DataFrame, max_iter: int = 40, max_depth: int = 5) -> PipelineModel:
+def fit_delivery_model(train: DataFrame, max_iter: int = 20, max_depth: int = 5) -> PipelineModel:
     """Gradient-boosted trees on absolute error, so predictions track the median day."""
     gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter,
                        maxDepth=max_depth, stepSize=0.1, seed=7)
@@ -156,7 +156,7 @@ def low_review_classifier(features: DataFrame, cutoff: str = DEFAULT_CUTOFF,
         "label", (F.col("review_score") <= LOW_SCORE).cast("double")
     )
     train, test = split_by_time(reviewed, cutoff)
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=7)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=7)
     model = Pipeline(stages=[_assembler(DELIVERY_FEATURES), gbt]).fit(_filled(train, DELIVERY_FEATURES))
     if model_path:
         model.write().overwrite().save(model_path)
