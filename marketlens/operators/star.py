@@ -259,14 +259,19 @@ def fact_orders(
     lookup is a left join, so a missing dimension row leaves a null key. The key
     frames map a natural id to its surrogate key, one row per id.
     """
-    o = distinct_orders(
-        orders,
-        "order_id",
-        "customer_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
+    # Orders are deduplicated inside the customer_id partitioning that the buyer lookup
+    # needs, then shuffled once more by order_id for the line join.
+    o = (
+        orders.select(
+            "order_id",
+            "customer_id",
+            "order_status",
+            "order_purchase_timestamp",
+            "order_delivered_customer_date",
+            "order_estimated_delivery_date",
+        )
+        .repartition("customer_id")
+        .distinct()
     )
     o = o.join(customer_keys.select("customer_id", "customer_key"), "customer_id", "left")
     scores = review_scores.select("order_id", "review_score")
