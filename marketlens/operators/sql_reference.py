@@ -794,3 +794,102 @@ STREAMING_REVIEW_SCORE_UPDATES_SQL = """
 SELECT order_id, avg(review_score) AS review_score, count(*)::BIGINT AS n_reviews
 FROM order_reviews GROUP BY order_id ORDER BY order_id
 """
+
+# Ingest, storage and build ------------------------------------------------------
+
+from marketlens.schemas import ORDER_STATUSES as _STATUSES  # noqa: E402
+from marketlens.schemas import RAW_SCHEMAS as _RAW  # noqa: E402
+
+RAW_INGEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tbl, '{f.name}' AS column_name, count(*)::BIGINT AS rows_read, "
+    f"(count(*) - count({f.name}))::BIGINT AS null_values FROM {t}"
+    for t, schema in _RAW.items()
+    for f in schema.fields
+)
+
+PARQUET_OVERWRITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tbl, count(*)::BIGINT AS rows FROM {t}" for t in _RAW
+)
+
+CATALOG_REGISTER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tbl, count(*)::BIGINT AS rows, {len(s.fields)}::INTEGER AS n_columns FROM {t}"
+    for t, s in _RAW.items()
+)
+
+STAR_SCHEMA_BUILD_SQL = TABLE_ROW_COUNTS_SQL
+
+
+def _check(name: str, expected: str, observed: str) -> str:
+    return (
+        f"SELECT '{name}' AS \"check\", ({expected})::DECIMAL(38,2) AS expected, "
+        f"({observed})::DECIMAL(38,2) AS observed"
+    )
+
+
+_UNIQUE = [
+    ("dim_customer", "customer_id"), ("dim_customer", "customer_key"),
+    ("dim_product", "product_id"), ("dim_product", "product_key"),
+    ("dim_seller", "seller_id"), ("dim_seller", "seller_key"),
+    ("dim_payment", "order_id"), ("dim_payment", "payment_key"),
+    ("dim_date", "date"), ("dim_date", "date_key"),
+]
+_RESOLVED = [("customer_key", "dim_customer"), ("product_key", "dim_product"), ("seller_key", "dim_seller"),
+             ("payment_key", "dim_payment"), ("date_key", "dim_date")]
+
+STAR_INTEGRITY_REPORT_SQL = STAR + """
+, lines_in AS (SELECT * FROM src_lines WHERE order_id IN (SELECT order_id FROM purchase_orders)),
+checks AS (
+""" + "\nUNION ALL\n".join(
+    [
+        _check("fact_rows", "SELECT count(*) FROM (SELECT DISTINCT order_id, order_item_id FROM lines_in)",
+               "SELECT count(*) FROM fact_orders"),
+        _check("fact_revenue", "SELECT sum(price + freight_value) FROM lines_in",
+               "SELECT sum(total_value) FROM fact_orders"),
+        _check("unique_dim_geography_geo_key", "SELECT count(*) FROM geolocation",
+               "SELECT count(*) FROM geolocation"),
+    ]
+    + [_check(f"unique_{t}_{c}", f"SELECT count(*) FROM {t}", f"SELECT count(DISTINCT {c}) FROM {t}")
+       for t, c in _UNIQUE]
+    + [_check(f"resolved_{c}", f"SELECT count({c}) FROM fact_orders",
+              f"SELECT count(*) FROM fact_orders WHERE {c} IN (SELECT {c} FROM {d})") for c, d in _RESOLVED]
+) + """
+)
+SELECT "check", expected, observed, coalesce(expected = observed, false) AS passed FROM checks ORDER BY 1
+"""
+
+
+def _quarantine_sql(t: str) -> str:
+    cols = [f.name for f in _RAW[t].fields]
+    rules = []
+    zips = [c for c in cols if c.endswith("zip_code_prefix")]
+    if zips:
+        rules.append(("bad_zip", " OR ".join(f"({z} IS NULL OR NOT regexp_full_match({z}, '[0-9]{{5}}'))"
+                                              for z in zips)))
+    if "review_score" in cols:
+        rules.append(("bad_score", "review_score IS NULL OR review_score < 1 OR review_score > 5"))
+    money = [c for c in ("price", "freight_value", "payment_value") if c in cols]
+    if money:
+        rules.append(("negative_money", " OR ".join(f"{m} < 0" for m in money)))
+    seq = [c for c in ("order_item_id", "payment_sequential") if c in cols]
+    if seq:
+        rules.append(("bad_sequence", " OR ".join(f"{q} < 1" for q in seq)))
+    if "order_status" in cols:
+        listed = ", ".join(f"'{s}'" for s in _STATUSES)
+        rules.append(("unknown_status", f"order_status IS NULL OR order_status NOT IN ({listed})"))
+    case = " ".join(f"WHEN coalesce({cond}, false) THEN '{name}'" for name, cond in rules)
+    rule = f"CASE WHEN {cols[0]} IS NULL THEN 'missing_key' {case} END" if rules else \
+        f"CASE WHEN {cols[0]} IS NULL THEN 'missing_key' END"
+    g = f"(SELECT *, {rule} AS rule FROM (SELECT {', '.join(cols)}, count(*) AS copies FROM {t} GROUP BY ALL))"
+    return (
+        f"SELECT '{t}' AS tbl, rule, sum(CASE WHEN rule = 'missing_key' THEN copies ELSE 1 END) AS rows "
+        f"FROM {g} WHERE rule IS NOT NULL GROUP BY rule "
+        f"UNION ALL SELECT '{t}', 'repeated_row', sum(copies - 1) FROM {g} "
+        f"WHERE rule IS DISTINCT FROM 'missing_key' AND copies > 1"
+    )
+
+
+RAW_VALIDATION_QUARANTINE_SQL = (
+    "SELECT tbl, rule, rows::BIGINT AS rows FROM (\n"
+    + "\nUNION ALL\n".join(_quarantine_sql(t) for t in _RAW)
+    + "\n) WHERE rows > 0 ORDER BY tbl, rule"
+)
