@@ -56,16 +56,23 @@ def quarantine_raw(spark: SparkSession, raw: Mapping[str, DataFrame], out_root:
         valid, quarantined = split_rows(df, tbl)
         write_table(valid, out_root, f"valid/{tbl}")
         write_table(quarantined, out_root, f"quarantine/{tbl}")
-    parts, totals = [], []
+    parts, sizes = [], []
     for tbl, df in raw.items():
         q = read_table(spark, out_root, f"quarantine/{tbl}")
         v = read_table(spark, out_root, f"valid/{tbl}")
         parts.append(q.groupBy("tbl", "rule").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
-        totals.append((tbl, df, v, q))
-    for tbl, df, v, q in totals:
-        n_in, n_v, n_q = df.count(), v.count(), q.count()
-        if n_in != n_v + n_q:
-            raise RuntimeError(f"{tbl}: {n_in} input rows but {n_v} valid and {n_q} quarantined")
+        for kind, t in (("input", df), ("valid", v), ("quarantined", q)):
+            sizes.append(t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(tbl).alias("tbl"), F.lit(kind).alias("kind"), "n"))
+    counted = sizes[0]
+    for p in sizes[1:]:
+        counted = counted.unionByName(p)
+    n = {(r.tbl, r.kind): r.n for r in counted.collect()}
+    for tbl in raw:
+        if n[(tbl, "input")] != n[(tbl, "valid")] + n[(tbl, "quarantined")]:
+            raise RuntimeError(
+                f"{tbl}: {n[(tbl, 'input')]} input rows but {n[(tbl, 'valid')]} valid and "
+                f"{n[(tbl, 'quarantined')]} quarantined"
+            )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
