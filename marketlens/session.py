@@ -8,6 +8,7 @@ checkpoints go below the folder the session names as its checkpoint directory
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,11 @@ def build_session(master: str | None = None, app: str = "marketlens",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; it must be set by the deployment."""
+    """The session's shared checkpoint folder.
+
+    Taken from the SparkContext or from `spark.checkpoint.dir`; a cluster session without
+    either is an error. Only a local-mode session gets a temporary folder of its own.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -47,6 +52,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if named:
         sc.setCheckpointDir(named)
         return sc.getCheckpointDir() or named
+    if sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a private temporary
+        # folder is as good as any.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint directory: set spark.checkpoint.dir to a folder shared by the cluster"
     )
