@@ -17,7 +17,7 @@ from marketlens.sources.raw import ingest_report, read_raw
 
 
 def _star(spark: SparkSession, root: str) -> Star:
-    return Star.from_root(spark, root)
+    return Star.shared(spark, root)
 
 
 # Star tables -----------------------------------------------------------------
