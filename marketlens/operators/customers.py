@@ -204,28 +204,58 @@ def time_between_orders(fact: DataFrame, customers: DataFrame) -> DataFrame:
 LOCATION = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 
-def person_location_scd2(orders: DataFrame, buyers: DataFrame) -> DataFrame:
-    """History of each person's zip, city and state across their orders (type-2 rows).
-
-    Orders of all statuses whose buyer is known are ordered per person by purchase time,
-    ties by order_id; each maximal run of consecutive orders at one location is one row,
-    valid from its first order's time until the next run's first order's time.
-    """
+def located_orders(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Distinct orders of known buyers with the person and the buyer row's location."""
     o = distinct_orders(orders, "order_id", "customer_id", "order_purchase_timestamp")
     b = buyers.select("customer_id", "customer_unique_id", *LOCATION)
-    x = o.join(b, "customer_id", "inner")
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    return o.join(b, "customer_id", "inner").select(
+        "customer_unique_id", "order_id", "order_purchase_timestamp", *LOCATION
+    )
+
+
+def _as_run_rows(located: DataFrame) -> DataFrame:
+    ts = F.col("order_purchase_timestamp")
+    return located.select(
+        "customer_unique_id",
+        F.lit(1).alias("_k"),
+        ts.alias("_t"),
+        F.col("order_id").alias("_oid"),
+        *LOCATION,
+        ts.alias("_from"),
+        F.struct(ts.alias("at"), F.col("order_id").alias("id")).alias("_last"),
+        F.lit(1).cast("bigint").alias("_w"),
+    )
+
+
+HISTORY_COLUMNS = (
+    "customer_unique_id",
+    "valid_from",
+    "valid_to",
+    *LOCATION,
+    "is_current",
+    "n_orders",
+)
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive rows at one location, per person.
+
+    Rows carry a sort key (_k, _t, _oid), a location, the start time they contribute
+    (_from), their last order (_last) and a weight (_w, orders represented).
+    """
+    w = Window.partitionBy("customer_unique_id").orderBy("_k", "_t", "_oid")
     same = None
     for c in LOCATION:
         eq = F.col(c).eqNullSafe(F.lag(c).over(w))
         same = eq if same is None else same & eq
-    change = F.when(F.lag("order_id").over(w).isNull(), 1).when(same, 0).otherwise(1)
-    runs = x.withColumn("_change", change).withColumn(
+    change = F.when(F.lag("_oid").over(w).isNull() & F.lag("_t").over(w).isNull(), 1).when(same, 0).otherwise(1)
+    runs = rows.withColumn("_change", change).withColumn(
         "_run", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     g = runs.groupBy("customer_unique_id", "_run", *LOCATION).agg(
-        F.min("order_purchase_timestamp").alias("valid_from"),
-        F.count(F.lit(1)).alias("n_orders"),
+        F.min("_from").alias("valid_from"),
+        F.sum("_w").alias("n_orders"),
+        F.max("_last").alias("_last"),
     )
     wr = Window.partitionBy("customer_unique_id").orderBy("_run")
     nxt = F.lead("valid_from").over(wr)
@@ -236,7 +266,70 @@ def person_location_scd2(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         *LOCATION,
         nxt.isNull().alias("is_current"),
         F.col("n_orders").cast("bigint"),
-    ).orderBy("customer_unique_id", "valid_from")
+        F.col("_last.at").alias("last_order_at"),
+        F.col("_last.id").alias("last_order_id"),
+    )
+
+
+def location_history(located: DataFrame) -> DataFrame:
+    """The stored form of the history: the report's columns plus each run's last order."""
+    return _runs(_as_run_rows(located))
+
+
+def person_location_scd2(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """History of each person's zip, city and state across their orders (type-2 rows).
+
+    Orders of all statuses whose buyer is known are ordered per person by purchase time,
+    ties by order_id; each maximal run of consecutive orders at one location is one row,
+    valid from its first order's time until the next run's first order's time.
+    """
+    return location_history(located_orders(orders, buyers)).select(*HISTORY_COLUMNS).orderBy(
+        "customer_unique_id", "valid_from"
+    )
+
+
+def extend_location_history(history: DataFrame, new_orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+    """A stored history (`location_history` form) brought up to date with new orders.
+
+    For a person whose new orders all come after the last order already recorded, only
+    the current interval is touched: extended when the location stays, closed
+    otherwise, with new intervals appended. A person with a new order placed before
+    the recorded ones (a late arrival) is rebuilt from `all_orders`. People without new
+    orders keep their rows. `new_orders` and `all_orders` are `located_orders` frames.
+    """
+    person = "customer_unique_id"
+    first_new = new_orders.groupBy(person).agg(
+        F.min(F.struct(F.col("order_purchase_timestamp").alias("at"), F.col("order_id").alias("id"))).alias("_first")
+    )
+    current = history.where("is_current").select(
+        person, F.struct(F.col("last_order_at").alias("at"), F.col("last_order_id").alias("id")).alias("_seen")
+    )
+    touched = first_new.join(current, person, "left").select(
+        person, (F.col("_seen").isNull() | (F.col("_first") > F.col("_seen"))).alias("_append")
+    )
+    append = touched.where("_append").select(person)
+    rebuild = touched.where(~F.col("_append")).select(person)
+    seeds = history.where("is_current").join(append, person, "left_semi").select(
+        person,
+        F.lit(0).alias("_k"),
+        F.col("valid_from").alias("_t"),
+        F.col("last_order_id").alias("_oid"),
+        *LOCATION,
+        F.col("valid_from").alias("_from"),
+        F.struct(F.col("last_order_at").alias("at"), F.col("last_order_id").alias("id")).alias("_last"),
+        F.col("n_orders").cast("bigint").alias("_w"),
+    )
+    extended = _runs(seeds.unionByName(_as_run_rows(new_orders.join(append, person, "left_semi"))))
+    rebuilt = location_history(all_orders.join(rebuild, person, "left_semi"))
+    untouched = history.join(touched.select(person), person, "left_anti")
+    closed = history.where(~F.col("is_current")).join(append, person, "left_semi")
+    cols = list(HISTORY_COLUMNS) + ["last_order_at", "last_order_id"]
+    return (
+        untouched.select(*cols)
+        .unionByName(closed.select(*cols))
+        .unionByName(extended.select(*cols))
+        .unionByName(rebuilt.select(*cols))
+    )
 
 
 def geo_rollup(fact: DataFrame, customers: DataFrame, level: str = "state") -> DataFrame:

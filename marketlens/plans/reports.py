@@ -310,8 +310,18 @@ def time_between_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def person_location_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Builds and stores the history (with each run's last order, which later batches
+    extend through `customers.extend_location_history`), and returns it read back."""
+    from marketlens.session import scratch_path
+    from marketlens.sources.storage import read_table, write_table
+
     r = read_raw(spark, root)
-    return customers.person_location_scd2(r["purchase_orders"], r["buyers"])
+    work = scratch_path(spark, "location-history")
+    write_table(customers.location_history(customers.located_orders(r["purchase_orders"], r["buyers"])), work,
+                "history")
+    return read_table(spark, work, "history").select(*customers.HISTORY_COLUMNS).orderBy(
+        "customer_unique_id", "valid_from"
+    )
 
 
 def geo_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -169,3 +169,31 @@ def test_month_over_month_skips_gaps(spark):
     s = Star(raw_tables(spark, purchase_orders=orders, order_lines=[line("a"), line("b")]))
     rows = revenue.monthly_revenue_mom_growth(s.fact, s.dim_date).where(F.col("year_month") == "2018-03").first()
     assert rows.prev_revenue is None and rows.mom_growth_pct is None
+
+
+def test_location_history_extends_by_closing_or_appending(spark):
+    from tests.rawdata import table
+
+    # Made-up moves: p moves and comes back, q stays, r is new in the second part and
+    # s gets a late order placed before its recorded ones.
+    plan = [("p", "01000"), ("p", "02000"), ("q", "03000"), ("s", "05000"), ("p", "02000"), ("p", "01000"),
+            ("q", "03000"), ("r", "04000"), ("s", "06000")]
+    orders, buyers_rows = [], []
+    for i, (person, zip_code) in enumerate(plan):
+        when = T0 + dt.timedelta(days=i)
+        if person == "s" and i == 8:
+            when = T0 - dt.timedelta(days=5)
+        orders.append(order(f"o{i}", customer_id=f"c{i}", bought=when))
+        buyers_rows.append(buyer(f"c{i}", person, zip_code))
+    o = table(spark, "purchase_orders", orders)
+    b = table(spark, "buyers", buyers_rows)
+    located = customers.located_orders(o, b)
+    cut = F.col("order_id").isin("o0", "o1", "o2", "o3")
+    before = customers.location_history(located.where(cut))
+    after = customers.extend_location_history(before, located.where(~cut), located)
+    full = customers.location_history(located)
+    key = lambda r: (r.customer_unique_id, r.valid_from)
+    assert sorted(map(tuple, after.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    kept = {key(r): r for r in after.collect()}
+    for r in before.where("customer_unique_id = 'p' AND NOT is_current").collect():
+        assert kept[key(r)] == r
