@@ -56,7 +56,7 @@ def merge_raw(stored: Mapping[str, DataFrame] | None, batch: Mapping[str, DataFr
     """The merged raw layer after applying `batch` (tables without `_batch`) as batch_id."""
     new = {t: batch[t].select(*_cols(t)).withColumn(BATCH, F.lit(batch_id).cast("long")) for t in RAW_TABLES}
     if stored is None:
-        old = {t: new[t].limit(0) for t in RAW_TABLES}
+        old = {t: new[t].where(F.lit(False)) for t in RAW_TABLES}
     else:
         old = {t: stored[t].where(F.col(BATCH) != batch_id) for t in RAW_TABLES}
     merged: dict[str, DataFrame] = {}

@@ -94,7 +94,7 @@ def test_batch_merge_equals_full_build(spark, scratch):
     early = F.col("order_id") < F.lit("8")
     order_tables = ("purchase_orders", "order_lines", "order_payments", "order_reviews")
     b1 = {t: (df.where(early) if t in order_tables else df) for t, df in raw.items()}
-    b2 = {t: (df.where(~early) if t in order_tables else df.limit(0) if t == "geolocation" else df)
+    b2 = {t: (df.where(~early) if t in order_tables else df.where(F.lit(False)) if t == "geolocation" else df)
           for t, df in raw.items()}
     upsert_batch(spark, scratch, b1, 1, first=True).collect()
     upsert_batch(spark, scratch, b2, 2).collect()
