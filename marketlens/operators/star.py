@@ -4,12 +4,15 @@ Each builder is a pure DataFrame function. Surrogate keys are hashes of the natu
 key (`surrogate_key`), so a dimension and the fact agree on keys whether the dimension
 is computed in memory, read back from storage or rebuilt on another partitioning.
 
-Shuffle layout of the fact: lines, payments and reviews are each shuffled once on
-`order_id` and all the `order_id` joins reuse that partitioning. The buyer lookup is
-done at order grain before the line join, so only orders (not lines) are shuffled by
-`customer_id`. Product and seller lookups join against their distinct ids only; with
-adaptive execution they become broadcast joins when the measured id list is small,
-and sort-merge joins with skew splitting (one seller may hold a tenth of all lines)
+Shuffle layout of the fact: exact repeats are removed by aggregates with partial
+(map-side) aggregation, so a group of identical rows holding a third of a table
+collapses before it is shuffled. Payments and reviews are reduced to one row per
+order_id and all the order_id joins share one order_id partitioning, planned by Spark
+itself so that adaptive execution may split a hot order's partition. The buyer lookup
+is done at order grain before the line join, so only orders (not lines) are shuffled by
+customer_id. Product and seller lookups join against their distinct ids only; with
+adaptive execution they become broadcast joins when the measured id list is small, and
+sort-merge joins with skew splitting (one seller may hold a tenth of all lines)
 otherwise.
 """
 
@@ -130,12 +133,8 @@ def dim_seller(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Payment rows with exact repeats removed, hash-partitioned by order_id.
-
-    Deduplicating inside the order_id partitioning lets the per-order aggregate and
-    the fact's order_id joins reuse the same shuffle.
-    """
-    return payments.repartition("order_id").dropDuplicates()
+    """Payment rows with exact repeats removed (partially aggregated before the shuffle)."""
+    return payments.dropDuplicates()
 
 
 def dim_payment(payments: DataFrame) -> DataFrame:
@@ -215,12 +214,12 @@ LINE_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "shippin
 
 
 def distinct_lines(lines: DataFrame, *cols: str) -> DataFrame:
-    """One row per (order_id, order_item_id), hash-partitioned by order_id.
+    """One row per (order_id, order_item_id), projected to `cols`.
 
-    Rows equal in (order_id, order_item_id) are copies. Deduplicating inside an
-    order_id partitioning lets the fact's joins on order_id reuse the shuffle.
+    Rows equal in (order_id, order_item_id) are copies, so distinct rows are distinct
+    lines; the distinct runs a partial aggregate before its shuffle.
     """
-    return lines.select(*(cols or LINE_COLUMNS)).repartition("order_id").distinct()
+    return lines.select(*(cols or LINE_COLUMNS)).distinct()
 
 
 FACT_COLUMNS = (
@@ -259,19 +258,14 @@ def fact_orders(
     lookup is a left join, so a missing dimension row leaves a null key. The key
     frames map a natural id to its surrogate key, one row per id.
     """
-    # Orders are deduplicated inside the customer_id partitioning that the buyer lookup
-    # needs, then shuffled once more by order_id for the line join.
-    o = (
-        orders.select(
-            "order_id",
-            "customer_id",
-            "order_status",
-            "order_purchase_timestamp",
-            "order_delivered_customer_date",
-            "order_estimated_delivery_date",
-        )
-        .repartition("customer_id")
-        .distinct()
+    o = distinct_orders(
+        orders,
+        "order_id",
+        "customer_id",
+        "order_status",
+        "order_purchase_timestamp",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
     )
     o = o.join(customer_keys.select("customer_id", "customer_key"), "customer_id", "left")
     scores = review_scores.select("order_id", "review_score")
