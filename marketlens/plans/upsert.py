@@ -63,7 +63,9 @@ def merge_raw(stored: Mapping[str, DataFrame] | None, batch: Mapping[str, DataFr
     for t in RAW_TABLES:
         both = old[t].unionByName(new[t])
         if t in KEYED:
-            merged[t] = _latest_per_key(both, KEYED[t]).dropDuplicates()
+            # Copies collapse (with map-side combine) before the per-key window, so the
+            # window sees at most one row per batch and distinct version of a key.
+            merged[t] = _latest_per_key(both.dropDuplicates(), KEYED[t])
         elif t in ORDER_CHILDREN:
             present = new["purchase_orders"].select("order_id").distinct()
             kept = old[t].join(present, "order_id", "left_anti")
