@@ -238,7 +238,7 @@ HISTORY_COLUMNS = (
 
 
 def _runs(rows: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive rows at one location, per person.
+    """Maximal runs of consecutive rows at one location, per person (one window per person).
 
     Rows carry a sort key (_k, _t, _oid), a location, the start time they contribute
     (_from), their last order (_last) and a weight (_w, orders represented).
@@ -271,9 +271,47 @@ def _runs(rows: DataFrame) -> DataFrame:
     )
 
 
+def _day_runs(rows: DataFrame) -> DataFrame:
+    """Runs within each (person, purchase day), as rows for `_runs`.
+
+    Cutting a person's orders by day first bounds each window by the orders one person
+    places in one day; the per-person window in `_runs` then sees one row per day and
+    location change instead of one per order, so a person with a huge number of orders
+    is spread over many tasks. Rows seeded from a stored history form a bucket of their
+    own, which sorts first.
+    """
+    day = F.when(F.col("_k") == 0, F.lit(None).cast("date")).otherwise(F.to_date("_t"))
+    rows = rows.withColumn("_d", day)
+    w = Window.partitionBy("customer_unique_id", "_d").orderBy("_k", "_t", "_oid")
+    same = None
+    for c in LOCATION:
+        eq = F.col(c).eqNullSafe(F.lag(c).over(w))
+        same = eq if same is None else same & eq
+    change = F.when(F.row_number().over(w) == 1, 1).when(same, 0).otherwise(1)
+    local = rows.withColumn("_change", change).withColumn(
+        "_lrun", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    g = local.groupBy("customer_unique_id", "_d", "_lrun", *LOCATION).agg(
+        F.min(F.struct("_k", "_t", "_oid")).alias("_first"),
+        F.min("_from").alias("_from"),
+        F.max("_last").alias("_last"),
+        F.sum("_w").alias("_w"),
+    )
+    return g.select(
+        "customer_unique_id",
+        F.col("_first._k").alias("_k"),
+        F.col("_first._t").alias("_t"),
+        F.col("_first._oid").alias("_oid"),
+        *LOCATION,
+        "_from",
+        "_last",
+        F.col("_w").cast("bigint").alias("_w"),
+    )
+
+
 def location_history(located: DataFrame) -> DataFrame:
     """The stored form of the history: the report's columns plus each run's last order."""
-    return _runs(_as_run_rows(located))
+    return _runs(_day_runs(_as_run_rows(located)))
 
 
 def person_location_scd2(orders: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -319,7 +357,7 @@ def extend_location_history(history: DataFrame, new_orders: DataFrame, all_order
         F.struct(F.col("last_order_at").alias("at"), F.col("last_order_id").alias("id")).alias("_last"),
         F.col("n_orders").cast("bigint").alias("_w"),
     )
-    extended = _runs(seeds.unionByName(_as_run_rows(new_orders.join(append, person, "left_semi"))))
+    extended = _runs(_day_runs(seeds.unionByName(_as_run_rows(new_orders.join(append, person, "left_semi")))))
     rebuilt = location_history(all_orders.join(rebuild, person, "left_semi"))
     untouched = history.join(touched.select(person), person, "left_anti")
     closed = history.where(~F.col("is_current")).join(append, person, "left_semi")

@@ -197,3 +197,19 @@ def test_location_history_extends_by_closing_or_appending(spark):
     kept = {key(r): r for r in after.collect()}
     for r in before.where("customer_unique_id = 'p' AND NOT is_current").collect():
         assert kept[key(r)] == r
+
+
+def test_location_runs_within_and_across_days(spark):
+    from tests.rawdata import table
+
+    # Made-up orders of one person: three on one day (moving away and back), then the
+    # last location continues on the next two days.
+    plan = [(0, 1, "01000"), (0, 2, "02000"), (0, 3, "01000"), (1, 1, "01000"), (2, 5, "01000"), (2, 6, "03000")]
+    orders = [order(f"o{i}", customer_id=f"c{i}", bought=T0 + dt.timedelta(days=d, hours=h))
+              for i, (d, h, _) in enumerate(plan)]
+    buyers_rows = [buyer(f"c{i}", "p", z) for i, (_, _, z) in enumerate(plan)]
+    hist = customers.person_location_scd2(table(spark, "purchase_orders", orders),
+                                          table(spark, "buyers", buyers_rows)).collect()
+    assert [(r.customer_zip_code_prefix, r.n_orders) for r in hist] == [
+        ("01000", 1), ("02000", 1), ("01000", 3), ("03000", 1)]
+    assert hist[2].valid_from == T0 + dt.timedelta(hours=3) and hist[2].valid_to == T0 + dt.timedelta(days=2, hours=6)
