@@ -12,9 +12,12 @@ them. Applying batch b:
   only; rows of other orders are kept, exact repeats once;
 * geolocation points accumulate.
 
-The merged raw layer is checkpointed before it replaces the stored copy, and the star
-is rebuilt from it with the same builders as a full refresh, so the result equals a
-full rebuild on all batches and surrogate keys (hashes of natural keys) never change.
+The merged raw layer is checkpointed before it replaces the stored copy. The
+dimensions are rebuilt from it with the full-refresh builders (they are small next to
+the fact); the fact is updated from its stored copy: rows of the orders a batch
+touches are rebuilt, other rows are kept and only their failed lookups are retried.
+Keys are hashes of natural keys, so existing keys never change and the result equals
+a full rebuild on all batches.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.plans.build import store_star
+from marketlens.operators import star as S
+from marketlens.plans.build import build_dimensions, check_unique_keys, store_star
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
 from marketlens.session import checkpoint_dir
 from marketlens.sources.storage import read_table, stored_counts, write_table
@@ -75,10 +79,68 @@ def merge_raw(stored: Mapping[str, DataFrame] | None, batch: Mapping[str, DataFr
     return merged
 
 
+def affected_orders(batch: Mapping[str, DataFrame]) -> DataFrame:
+    """Orders whose fact rows a batch can change: orders, lines, payments or reviews in it."""
+    ids = None
+    for t in ("purchase_orders",) + ORDER_CHILDREN:
+        part = batch[t].select("order_id")
+        ids = part if ids is None else ids.unionByName(part)
+    return ids.where(F.col("order_id").isNotNull()).distinct()
+
+
+def refresh_fact(raw: Mapping[str, DataFrame], stored_dims: Mapping[str, DataFrame], old_fact: DataFrame,
+                 affected: DataFrame) -> DataFrame:
+    """The fact after a batch, from the previous fact instead of all raw lines.
+
+    Rows of affected orders are rebuilt from the merged raw tables. Other rows are kept;
+    only those whose customer, product or seller lookup had failed are looked up again,
+    since a batch can add the missing dimension row (it never removes one).
+    """
+    keys = {
+        "customer": stored_dims["dim_customer"].select("customer_id", "customer_key"),
+        "product": stored_dims["dim_product"].select("product_id", "product_key"),
+        "seller": stored_dims["dim_seller"].select("seller_id", "seller_key"),
+    }
+    kept = old_fact.join(affected, "order_id", "left_anti")
+    missing = F.col("customer_key").isNull() | F.col("product_key").isNull() | F.col("seller_key").isNull()
+    complete = kept.where(~missing)
+    ids = S.distinct_lines(raw["order_lines"], "order_id", "order_item_id", "product_id", "seller_id").join(
+        S.distinct_orders(raw["purchase_orders"], "order_id", "customer_id"), "order_id", "left"
+    )
+    relooked = (
+        kept.where(missing)
+        .drop("customer_key", "product_key", "seller_key")
+        .join(ids, ["order_id", "order_item_id"], "left")
+        .join(keys["customer"], "customer_id", "left")
+        .join(keys["product"], "product_id", "left")
+        .join(keys["seller"], "seller_id", "left")
+    )
+
+    def only_affected(t: str) -> DataFrame:
+        return raw[t].join(affected, "order_id", "left_semi")
+
+    fresh = S.fact_orders(
+        only_affected("purchase_orders"),
+        only_affected("order_lines"),
+        S.order_review_score(only_affected("order_reviews")),
+        keys["customer"],
+        keys["product"],
+        keys["seller"],
+        stored_dims["dim_payment"].select("order_id", "payment_key"),
+    )
+    cols = list(S.FACT_COLUMNS)
+    return complete.select(*cols).unionByName(relooked.select(*cols)).unionByName(fresh.select(*cols))
+
+
 def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataFrame], batch_id: int,
                  first: bool = False) -> DataFrame:
-    """Apply one batch to the store and rebuild its star; returns (tbl, rows) of the star."""
+    """Apply one batch to the store; returns (tbl, rows) of the updated star.
+
+    The first batch builds the star in full. Later batches rebuild the dimensions from
+    the merged raw layer and update the fact from its stored copy (`refresh_fact`).
+    """
     checkpoint_dir(spark)
+    star_root = f"{store_root}/star"
     stored = None if first else {t: read_table(spark, store_root, f"raw/{t}") for t in RAW_TABLES}
     merged = merge_raw(stored, batch, batch_id)
     # Materialise the merge away from the stored files, which are then replaced.
@@ -86,5 +148,18 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
     for t, df in merged.items():
         write_table(df, store_root, f"raw/{t}")
     raw = {t: read_table(spark, store_root, f"raw/{t}").drop(BATCH) for t in RAW_TABLES}
-    store_star(spark, raw, f"{store_root}/star")
-    return stored_counts(spark, f"{store_root}/star", STAR_TABLES)
+    if first:
+        store_star(spark, raw, star_root)
+    else:
+        old_fact = read_table(spark, star_root, "fact_orders")
+        dims, centroids = build_dimensions(raw)
+        try:
+            for name, df in dims.items():
+                write_table(df, star_root, name)
+        finally:
+            centroids.unpersist()
+        stored_dims = {name: read_table(spark, star_root, name) for name in dims}
+        check_unique_keys(stored_dims)
+        fact = refresh_fact(raw, stored_dims, old_fact, affected_orders(batch)).checkpoint()
+        write_table(fact, star_root, "fact_orders")
+    return stored_counts(spark, star_root, STAR_TABLES)

@@ -103,3 +103,22 @@ def test_batch_merge_equals_full_build(spark, scratch):
     assert merged == {t: full[t].count() for t in STAR_TABLES}
     fact = spark.read.parquet(os.path.join(scratch, "star", "fact_orders"))
     assert fact.exceptAll(full["fact_orders"]).count() == 0
+
+
+def test_batch_adding_missing_dimension_rows_resolves_old_lines(spark, scratch):
+    from tests.rawdata import buyer, line, order, raw_tables
+
+    # Made-up batches: the first has an order whose buyer and product are unknown; the
+    # second brings only the buyer and the product.
+    b1 = raw_tables(spark, purchase_orders=[order("o1", customer_id="c1"), order("o2", customer_id="c2")],
+                    order_lines=[line("o1", product_id="p9"), line("o2", product_id="p1")],
+                    buyers=[buyer("c2", "u2")], products=[{"product_id": "p1"}])
+    b2 = raw_tables(spark, buyers=[buyer("c1", "u1")], products=[{"product_id": "p9"}])
+    upsert_batch(spark, scratch, b1, 1, first=True).collect()
+    before = {r.order_id: r for r in spark.read.parquet(os.path.join(scratch, "star", "fact_orders")).collect()}
+    assert before["o1"].customer_key is None and before["o1"].product_key is None
+    upsert_batch(spark, scratch, b2, 2).collect()
+    after = {r.order_id: r for r in spark.read.parquet(os.path.join(scratch, "star", "fact_orders")).collect()}
+    all_rows = {t: b1[t].unionByName(b2[t]) for t in b1}
+    full = {r.order_id: r for r in Star(all_rows).fact.collect()}
+    assert after == full and after["o1"].customer_key is not None and after["o1"].product_key is not None
