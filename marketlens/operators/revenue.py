@@ -12,7 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import DELIVERED, pct, round_money, round_ratio
+from marketlens.functions.columns import DELIVERED, exact_mean, pct, round_money, round_ratio, score_mean
+from marketlens.operators.star import distinct_orders, distinct_payments
 
 
 def delivered(fact: DataFrame) -> DataFrame:
@@ -78,8 +79,6 @@ def yoy_revenue_growth(fact: DataFrame, dates: DataFrame, base: int = 2017, curr
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """Headline figures over all statuses; means are over lines, so big orders weigh more."""
-    from marketlens.functions.columns import exact_mean, score_mean
-
     return fact.agg(
         round_money(F.sum("total_value")).alias("total_revenue"),
         F.countDistinct("order_id").cast("bigint").alias("total_orders"),
@@ -214,8 +213,6 @@ def revenue_rollup_year_state_category(fact: DataFrame, dates: DataFrame, custom
 
 def payment_mix_by_type(payments: DataFrame) -> DataFrame:
     """Payments, orders, value and instalments per payment type, distinct rows only."""
-    from marketlens.operators.star import distinct_payments
-
     per_type = (
         distinct_payments(payments)
         .groupBy("payment_type")
@@ -286,8 +283,6 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
 
 def purchase_hour_weekday_heatmap(orders: DataFrame) -> DataFrame:
     """Distinct orders per ISO weekday (1 Monday .. 7 Sunday) and hour, all statuses."""
-    from marketlens.operators.star import distinct_orders
-
     ts = F.col("order_purchase_timestamp")
     o = distinct_orders(orders).where(ts.isNotNull())
     dow = ((F.dayofweek(ts) + 5) % 7 + 1).cast("int")
