@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import haversine_km
-from marketlens.session import checkpoint_dir
+from marketlens.session import checkpoint_dir, materialize
 
 # The country's bounding box, inclusive: latitude -34 to 6, longitude -74 to -34.
 COUNTRY_BOX = (-34.0, 6.0, -74.0, -34.0)
@@ -75,14 +75,14 @@ def zip_centroid_iterative_trim(geolocation: DataFrame, radius_km: float = 50.0,
         (F.sum(F.when(F.col("lng").isNotNull(), F.col("lng") * F.col("w")))
          / F.sum(F.when(F.col("lng").isNotNull(), F.col("w")))).alias("m_lng"),
     )
-    sizes = start.select("zip", "n_points").checkpoint()
-    active = start.select("zip", "m_lat", "m_lng").checkpoint()
-    work = points.checkpoint()
+    sizes = materialize(start.select("zip", "n_points"))
+    active = materialize(start.select("zip", "m_lat", "m_lng"))
+    work = materialize(points)
     finished: list[DataFrame] = []
     for r in range(1, max_rounds + 1):
         j = work.join(active, "zip", "inner")
         dist = haversine_km(F.col("lat"), F.col("lng"), F.col("m_lat"), F.col("m_lng"))
-        j = j.withColumn("keep", F.coalesce(has & (dist <= radius_km), F.lit(False))).checkpoint()
+        j = materialize(j.withColumn("keep", F.coalesce(has & (dist <= radius_km), F.lit(False))))
         kw = F.when(F.col("keep"), F.col("w"))
         state = j.groupBy("zip").agg(
             F.sum(kw).alias("n_kept"),
@@ -99,16 +99,15 @@ def zip_centroid_iterative_trim(geolocation: DataFrame, radius_km: float = 50.0,
             F.when(n_kept > 0, F.col("m_lng")).alias("m_lng"),
             F.lit(r).alias("rounds"),
             done.alias("done"),
-        ).checkpoint()
+        )
+        state = materialize(state)
         finished.append(state.where("done").drop("done"))
         active = state.where(~F.col("done")).select("zip", "m_lat", "m_lng")
         if active.isEmpty():
             break
-        active = active.checkpoint()
-        work = (
-            j.join(active.select("zip"), "zip", "left_semi")
-            .select("zip", "lat", "lng", "w", F.col("keep").alias("kept"))
-            .checkpoint()
+        active = materialize(active)
+        work = materialize(
+            j.join(active.select("zip"), "zip", "left_semi").select("zip", "lat", "lng", "w", F.col("keep").alias("kept"))
         )
     result = finished[0]
     for f in finished[1:]:

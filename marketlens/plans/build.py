@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import star as S
 from marketlens.schemas import STAR_TABLES
 from marketlens.sources.raw import read_raw
-from marketlens.sources.storage import catalog_register, read_table, stored_counts, write_table
+from marketlens.sources.storage import catalog_register, read_table, stored_counts, write_table, write_tables
 
 # Natural and surrogate key columns that must be unique in each stored dimension.
 UNIQUE_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -87,8 +87,7 @@ def store_star(spark: SparkSession, raw: Mapping[str, DataFrame], out_root: str,
     """
     dims, centroids = build_dimensions(raw)
     try:
-        for name, df in dims.items():
-            write_table(df, out_root, name)
+        write_tables(dims, out_root)
     finally:
         centroids.unpersist()
     stored = {name: read_table(spark, out_root, name) for name in dims}

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.expand import expand_counts
 from marketlens.operators.quality import classify_rows
 from marketlens.schemas import RAW_SCHEMAS
-from marketlens.sources.storage import read_table, write_table
+from marketlens.sources.storage import read_table, write_tables
 
 
 def split_rows(df: DataFrame, tbl: str) -> tuple[DataFrame, DataFrame]:
@@ -52,10 +52,12 @@ def quarantine_raw(spark: SparkSession, raw: Mapping[str, DataFrame], out_root:
 
     Raises if valid plus quarantined rows read back differ from a table's input rows.
     """
+    outputs = {}
     for tbl, df in raw.items():
         valid, quarantined = split_rows(df, tbl)
-        write_table(valid, out_root, f"valid/{tbl}")
-        write_table(quarantined, out_root, f"quarantine/{tbl}")
+        outputs[f"valid/{tbl}"] = valid
+        outputs[f"quarantine/{tbl}"] = quarantined
+    write_tables(outputs, out_root)
     parts, sizes = [], []
     for tbl, df in raw.items():
         q = read_table(spark, out_root, f"quarantine/{tbl}")

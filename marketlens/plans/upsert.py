@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from marketlens.operators import star as S
 from marketlens.plans.build import build_dimensions, check_unique_keys, store_star
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
-from marketlens.session import checkpoint_dir
-from marketlens.sources.storage import read_table, stored_counts, write_table
+from marketlens.session import checkpoint_dir, materialize
+from marketlens.sources.storage import read_table, stored_counts, write_table, write_tables
 
 BATCH = "_batch"
 
@@ -144,9 +144,8 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
     stored = None if first else {t: read_table(spark, store_root, f"raw/{t}") for t in RAW_TABLES}
     merged = merge_raw(stored, batch, batch_id)
     # Materialise the merge away from the stored files, which are then replaced.
-    merged = {t: df.checkpoint() for t, df in merged.items()}
-    for t, df in merged.items():
-        write_table(df, store_root, f"raw/{t}")
+    merged = {t: materialize(df) for t, df in merged.items()}
+    write_tables({f"raw/{t}": df for t, df in merged.items()}, store_root)
     raw = {t: read_table(spark, store_root, f"raw/{t}").drop(BATCH) for t in RAW_TABLES}
     if first:
         store_star(spark, raw, star_root)
@@ -154,12 +153,11 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
         old_fact = read_table(spark, star_root, "fact_orders")
         dims, centroids = build_dimensions(raw)
         try:
-            for name, df in dims.items():
-                write_table(df, star_root, name)
+            write_tables(dims, star_root)
         finally:
             centroids.unpersist()
         stored_dims = {name: read_table(spark, star_root, name) for name in dims}
         check_unique_keys(stored_dims)
-        fact = refresh_fact(raw, stored_dims, old_fact, affected_orders(batch)).checkpoint()
+        fact = materialize(refresh_fact(raw, stored_dims, old_fact, affected_orders(batch)))
         write_table(fact, star_root, "fact_orders")
     return stored_counts(spark, star_root, STAR_TABLES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,22 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def write_tables(tables: Mapping[str, DataFrame], root: str, parallel: int = 4) -> None:
+    """Store several tables under root, running up to `parallel` write jobs at once.
+
+    Small tables (dimensions, per-table splits) leave most of a cluster idle when written
+    one after another; concurrent jobs share the executors through the scheduler.
+    """
+    items = list(tables.items())
+    if parallel <= 1 or len(items) <= 1:
+        for name, df in items:
+            write_table(df, root, name)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        for f in [pool.submit(write_table, df, root, name) for name, df in items]:
+            f.result()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(root, name))
 
@@ -45,8 +62,7 @@ def stored_counts(spark: SparkSession, root: str, names: Iterable[str]) -> DataF
 def parquet_overwrite(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Store each table under root/<name>, replacing earlier output; return read-back counts."""
     spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
-        write_table(df, root, name)
+    write_tables(tables, root)
     return stored_counts(spark, root, list(tables))
 
 
