@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,10 +51,15 @@ def _batch_writer(sink: str):
 
 
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The current row of each key: its row from the latest micro-batch that wrote it."""
+    """The current row of each key: its row from the latest micro-batch that wrote it.
+
+    An aggregate (with partial aggregation) rather than a window, so a key rewritten by
+    every micro-batch of a long-running stream never gathers its rows in one task.
+    """
     rows = spark.read.parquet(sink)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    return rows.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 # Order ingest -------------------------------------------------------------------------
