@@ -96,3 +96,56 @@ class Star:
             "dim_payment": self.dim_payment,
             "dim_geography": self.dim_geography,
         }
+
+
+class StoredStar:
+    """The seven star tables read from a store written by the full refresh.
+
+    Offers the same attributes as `Star` (fact, dim_date, dim_customer, ...), so every
+    report function runs unchanged over the stored tables, where column pruning and
+    filter pushdown apply to the Parquet files themselves.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        from marketlens.sources.storage import read_table
+
+        self._read = lambda name: read_table(spark, root, name)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._read("fact_orders")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._read("dim_date")
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self._read("dim_customer")
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return self._read("dim_product")
+
+    @cached_property
+    def dim_seller(self) -> DataFrame:
+        return self._read("dim_seller")
+
+    @cached_property
+    def dim_payment(self) -> DataFrame:
+        return self._read("dim_payment")
+
+    @cached_property
+    def dim_geography(self) -> DataFrame:
+        return self._read("dim_geography")
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {
+            "fact_orders": self.fact,
+            "dim_customer": self.dim_customer,
+            "dim_product": self.dim_product,
+            "dim_seller": self.dim_seller,
+            "dim_date": self.dim_date,
+            "dim_payment": self.dim_payment,
+            "dim_geography": self.dim_geography,
+        }

@@ -122,3 +122,18 @@ def test_batch_adding_missing_dimension_rows_resolves_old_lines(spark, scratch):
     all_rows = {t: b1[t].unionByName(b2[t]) for t in b1}
     full = {r.order_id: r for r in Star(all_rows).fact.collect()}
     assert after == full and after["o1"].customer_key is not None and after["o1"].product_key is not None
+
+
+def test_reports_over_the_stored_star(spark, scratch):
+    from marketlens.operators import customers, revenue, sellers
+    from marketlens.plans.model import StoredStar
+
+    root = os.path.join(data_root(), "sf0.001")
+    star_schema_build(spark, root, scratch).collect()
+    memory, stored = Star(read_raw(spark, root)), StoredStar(spark, scratch)
+    for report in (
+        lambda s: revenue.yearly_orders_revenue(s.fact, s.dim_date),
+        lambda s: sellers.top_sellers(s.fact, s.dim_seller),
+        lambda s: customers.customer_segments(s.fact, s.dim_customer),
+    ):
+        assert report(stored).collect() == report(memory).collect()
