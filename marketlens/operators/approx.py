@@ -68,22 +68,22 @@ def approx_delivery_quantiles(fact: DataFrame, customers: DataFrame) -> DataFram
 MAX_TRACKED = 10000
 
 
-def approx_top_products(fact: DataFrame, products: DataFrame | None = None, k: int = 20) -> DataFrame:
+def approx_top_products(fact: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """The k most sold products by delivered lines, from one frequent-items sketch.
 
-    The sketch is built per task and merged, in a single pass over the lines. Products
-    are identified through the product dimension when given (product_key -> product_id).
+    The sketch runs over product keys in a single pass (built per task and merged), and
+    only the few keys it returns are joined to the product dimension for their ids, so
+    no line is shuffled for the lookup.
     """
-    f = delivered(fact)
-    if products is not None:
-        f = f.join(products.select("product_key", "product_id"), "product_key", "inner")
-    top = f.agg(F.expr(f"approx_top_k(product_id, {k + 10}, {MAX_TRACKED})").alias("top"))
+    keys = delivered(fact).where(F.col("product_key").isNotNull())
+    top = keys.agg(F.expr(f"approx_top_k(product_key, {k + 10}, {MAX_TRACKED})").alias("top"))
     items = top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").cast("string").alias("product_id"), F.col("t.count").cast("double").alias("approx_items")
+        F.col("t.item").cast("bigint").alias("product_key"), F.col("t.count").cast("double").alias("approx_items")
     )
+    named = items.join(products.select("product_key", "product_id"), "product_key", "inner")
     w = Window.orderBy(F.col("approx_items").desc(), "product_id")
     return (
-        items.withColumn("approx_rank", F.row_number().over(w).cast("int"))
+        named.withColumn("approx_rank", F.row_number().over(w).cast("int"))
         .where(F.col("approx_rank") <= k)
         .select("approx_rank", "product_id", "approx_items")
         .orderBy("approx_rank")
