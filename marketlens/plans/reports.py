@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers, delivery, quality, revenue, sellers
-from marketlens.operators import star as S
 from marketlens.plans.model import Star
 from marketlens.sources.raw import ingest_report, read_raw
 
@@ -329,8 +328,6 @@ def geo_rollup(spark: SparkSession, root: str) -> DataFrame:
     return customers.geo_rollup(s.fact, s.dim_customer)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "Star", "S"}]
-
 
 # Storage and build ---------------------------------------------------------------
 #

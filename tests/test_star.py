@@ -11,7 +11,7 @@ from marketlens.functions.columns import round_ratio
 from marketlens.functions.keys import fail_on_collision
 from marketlens.operators import star as S
 from marketlens.plans.model import Star
-from tests.rawdata import T0, buyer, line, order, raw_tables, review, table
+from tests.rawdata import buyer, line, order, raw_tables, review, table
 
 
 def test_keys_do_not_depend_on_partitioning(spark):
