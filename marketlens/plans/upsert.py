@@ -1,8 +1,9 @@
 """Merging batches of raw rows into a stored raw layer and star schema.
 
-Layout under the store root: `raw/<table>` holds the merged raw rows, each tagged with
-the id of the batch it came from (`_batch`), and `star/<table>` the star built from
-them. Applying batch b:
+Layout under the store root: each applied batch writes a version folder `v<n>` whose
+`raw/<table>` holds the merged raw rows, each tagged with the id of the batch it came
+from (`_batch`), and whose `star/<table>` holds the star built from them; `_versions`
+lists the committed versions. Applying batch b:
 
 * first drops every stored row that came from batch b, so applying a batch again
   changes nothing;
@@ -12,8 +13,8 @@ them. Applying batch b:
   only; rows of other orders are kept, exact repeats once;
 * geolocation points accumulate.
 
-The merged raw layer is checkpointed before it replaces the stored copy. The
-dimensions are rebuilt from it with the full-refresh builders (they are small next to
+A version is only ever read by the next one, never overwritten in place. The
+dimensions are rebuilt from the merged raw layer with the full-refresh builders (they are small next to
 the fact); the fact is updated from its stored copy: rows of the orders a batch
 touches are rebuilt, other rows are kept and only their failed lookups are retried.
 Keys are hashes of natural keys, so existing keys never change and the result equals
@@ -24,13 +25,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import star as S
 from marketlens.plans.build import build_dimensions, check_unique_keys, store_star
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
-from marketlens.session import checkpoint_dir, materialize
 from marketlens.sources.storage import read_table, stored_counts, write_table, write_tables
 
 BATCH = "_batch"
@@ -132,25 +133,57 @@ def refresh_fact(raw: Mapping[str, DataFrame], stored_dims: Mapping[str, DataFra
     return complete.select(*cols).unionByName(relooked.select(*cols)).unionByName(fresh.select(*cols))
 
 
+VERSIONS = "_versions"
+
+
+def current_version(spark: SparkSession, store_root: str) -> int | None:
+    """The latest committed version of the store, or None for an empty store."""
+    try:
+        versions = spark.read.parquet(f"{store_root}/{VERSIONS}")
+    except AnalysisException:
+        return None
+    return versions.agg(F.max("version")).first()[0]
+
+
+def version_root(store_root: str, version: int) -> str:
+    return f"{store_root}/v{version}"
+
+
+def current_star_root(spark: SparkSession, store_root: str) -> str:
+    """Where the star of the latest committed version is stored."""
+    version = current_version(spark, store_root)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {store_root}")
+    return f"{version_root(store_root, version)}/star"
+
+
 def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataFrame], batch_id: int,
                  first: bool = False) -> DataFrame:
     """Apply one batch to the store; returns (tbl, rows) of the updated star.
 
-    The first batch builds the star in full. Later batches rebuild the dimensions from
-    the merged raw layer and update the fact from its stored copy (`refresh_fact`).
+    Every application writes a new version folder `v<n>` (merged raw layer and star)
+    next to the previous one, which it only reads, and commits it last by adding a row
+    to `_versions`; a run that stops midway leaves the last committed version intact
+    and is simply run again. The first batch builds the star in full. Later batches
+    rebuild the dimensions from the merged raw layer and update the fact from the
+    previous version's (`refresh_fact`).
     """
-    checkpoint_dir(spark)
-    star_root = f"{store_root}/star"
-    stored = None if first else {t: read_table(spark, store_root, f"raw/{t}") for t in RAW_TABLES}
-    merged = merge_raw(stored, batch, batch_id)
-    # Materialise the merge away from the stored files, which are then replaced.
-    merged = {t: materialize(df) for t, df in merged.items()}
-    write_tables({f"raw/{t}": df for t, df in merged.items()}, store_root)
-    raw = {t: read_table(spark, store_root, f"raw/{t}").drop(BATCH) for t in RAW_TABLES}
-    if first:
+    previous = None if first else current_version(spark, store_root)
+    if not first and previous is None:
+        raise FileNotFoundError(f"no committed version under {store_root}; apply a first batch")
+    version = (previous or 0) + 1
+    target = version_root(store_root, version)
+    stored = None
+    if previous is not None:
+        before = version_root(store_root, previous)
+        stored = {t: read_table(spark, before, f"raw/{t}") for t in RAW_TABLES}
+    write_tables({f"raw/{t}": df for t, df in merge_raw(stored, batch, batch_id).items()}, target)
+    raw = {t: read_table(spark, target, f"raw/{t}").drop(BATCH) for t in RAW_TABLES}
+    star_root = f"{target}/star"
+    if previous is None:
         store_star(spark, raw, star_root)
     else:
-        old_fact = read_table(spark, star_root, "fact_orders")
+        old_fact = read_table(spark, version_root(store_root, previous), "star/fact_orders")
         dims, centroids = build_dimensions(raw)
         try:
             write_tables(dims, star_root)
@@ -158,6 +191,7 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
             centroids.unpersist()
         stored_dims = {name: read_table(spark, star_root, name) for name in dims}
         check_unique_keys(stored_dims)
-        fact = materialize(refresh_fact(raw, stored_dims, old_fact, affected_orders(batch)))
-        write_table(fact, star_root, "fact_orders")
+        write_table(refresh_fact(raw, stored_dims, old_fact, affected_orders(batch)), star_root, "fact_orders")
+    commit = spark.createDataFrame([(version, batch_id)], "version long, batch_id long")
+    commit.write.mode("append").parquet(f"{store_root}/{VERSIONS}")
     return stored_counts(spark, star_root, STAR_TABLES)

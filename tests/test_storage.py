@@ -101,7 +101,9 @@ def test_batch_merge_equals_full_build(spark, scratch):
     merged = {r.tbl: r.rows for r in upsert_batch(spark, scratch, b2, 2).collect()}
     full = Star(raw).tables()
     assert merged == {t: full[t].count() for t in STAR_TABLES}
-    fact = spark.read.parquet(os.path.join(scratch, "star", "fact_orders"))
+    from marketlens.plans.upsert import current_star_root
+
+    fact = spark.read.parquet(os.path.join(current_star_root(spark, scratch), "fact_orders"))
     assert fact.exceptAll(full["fact_orders"]).count() == 0
 
 
@@ -114,11 +116,15 @@ def test_batch_adding_missing_dimension_rows_resolves_old_lines(spark, scratch):
                     order_lines=[line("o1", product_id="p9"), line("o2", product_id="p1")],
                     buyers=[buyer("c2", "u2")], products=[{"product_id": "p1"}])
     b2 = raw_tables(spark, buyers=[buyer("c1", "u1")], products=[{"product_id": "p9"}])
+    from marketlens.plans.upsert import current_star_root
+
     upsert_batch(spark, scratch, b1, 1, first=True).collect()
-    before = {r.order_id: r for r in spark.read.parquet(os.path.join(scratch, "star", "fact_orders")).collect()}
+    star_path = os.path.join(current_star_root(spark, scratch), "fact_orders")
+    before = {r.order_id: r for r in spark.read.parquet(star_path).collect()}
     assert before["o1"].customer_key is None and before["o1"].product_key is None
     upsert_batch(spark, scratch, b2, 2).collect()
-    after = {r.order_id: r for r in spark.read.parquet(os.path.join(scratch, "star", "fact_orders")).collect()}
+    star_path = os.path.join(current_star_root(spark, scratch), "fact_orders")
+    after = {r.order_id: r for r in spark.read.parquet(star_path).collect()}
     all_rows = {t: b1[t].unionByName(b2[t]) for t in b1}
     full = {r.order_id: r for r in Star(all_rows).fact.collect()}
     assert after == full and after["o1"].customer_key is not None and after["o1"].product_key is not None
@@ -137,3 +143,18 @@ def test_reports_over_the_stored_star(spark, scratch):
         lambda s: customers.customer_segments(s.fact, s.dim_customer),
     ):
         assert report(stored).collect() == report(memory).collect()
+
+
+def test_interrupted_merge_leaves_last_version(spark, scratch):
+    from marketlens.plans.upsert import current_star_root, current_version, upsert_batch
+    from tests.rawdata import line, order, raw_tables
+
+    # Made-up batches; a half-written next version stands in for a run that stopped.
+    b1 = raw_tables(spark, purchase_orders=[order("o1")], order_lines=[line("o1")])
+    b2 = raw_tables(spark, purchase_orders=[order("o2")], order_lines=[line("o2"), line("o2", 2)])
+    upsert_batch(spark, scratch, b1, 1, first=True).collect()
+    b2["purchase_orders"].write.parquet(os.path.join(scratch, "v2", "raw", "purchase_orders"))
+    assert current_version(spark, scratch) == 1
+    assert spark.read.parquet(os.path.join(current_star_root(spark, scratch), "fact_orders")).count() == 1
+    counts = {r.tbl: r.rows for r in upsert_batch(spark, scratch, b2, 2).collect()}
+    assert current_version(spark, scratch) == 2 and counts["fact_orders"] == 3
