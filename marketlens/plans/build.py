@@ -37,18 +37,28 @@ class KeyCheckError(RuntimeError):
 def check_unique_keys(dims: Mapping[str, DataFrame]) -> None:
     """Raise KeyCheckError unless every listed key column is unique and non-null.
 
-    One aggregate per dimension over its stored copy; only counts reach the driver.
+    One aggregate per dimension over its stored copy, all in one job; only the counts
+    reach the driver.
     """
-    problems = []
+    parts = []
     for name, cols in UNIQUE_COLUMNS.items():
         if name not in dims:
             continue
-        row = dims[name].agg(
-            F.count(F.lit(1)).alias("rows"), *[F.countDistinct(c).alias(c) for c in cols]
-        ).first()
-        for c in cols:
-            if row[c] != row["rows"]:
-                problems.append(f"{name}.{c}: {row[c]} distinct values over {row['rows']} rows")
+        counts = [F.struct(F.lit(c).alias("col"), F.countDistinct(c).alias("n")) for c in cols]
+        parts.append(
+            dims[name].agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("cols"))
+            .select(F.lit(name).alias("tbl"), "rows", F.explode("cols").alias("c"))
+            .select("tbl", "rows", "c.col", "c.n")
+        )
+    if not parts:
+        return
+    checked = parts[0]
+    for p in parts[1:]:
+        checked = checked.unionByName(p)
+    problems = [
+        f"{r.tbl}.{r.col}: {r.n} distinct values over {r.rows} rows"
+        for r in checked.where(F.col("n") != F.col("rows")).collect()
+    ]
     if problems:
         raise KeyCheckError("; ".join(problems))
 

@@ -158,3 +158,14 @@ def test_interrupted_merge_leaves_last_version(spark, scratch):
     assert spark.read.parquet(os.path.join(current_star_root(spark, scratch), "fact_orders")).count() == 1
     counts = {r.tbl: r.rows for r in upsert_batch(spark, scratch, b2, 2).collect()}
     assert current_version(spark, scratch) == 2 and counts["fact_orders"] == 3
+
+
+def test_duplicate_dimension_keys_stop_the_build(spark):
+    import pytest
+
+    from marketlens.plans.build import KeyCheckError, check_unique_keys
+
+    # Made-up dimension with one customer id twice.
+    dim = spark.createDataFrame([("c1", 1), ("c1", 1), ("c2", 2)], "customer_id string, customer_key long")
+    with pytest.raises(KeyCheckError, match="dim_customer.customer_id"):
+        check_unique_keys({"dim_customer": dim})
