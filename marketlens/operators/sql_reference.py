@@ -11,6 +11,9 @@ both engines give the same doubles.
 
 from __future__ import annotations
 
+from marketlens.schemas import ORDER_STATUSES as _STATUSES
+from marketlens.schemas import RAW_SCHEMAS as _RAW
+
 
 def _key(col: str) -> str:
     """The surrogate key: the first 60 bits of the MD5 digest of the text."""
@@ -797,8 +800,6 @@ FROM order_reviews GROUP BY order_id ORDER BY order_id
 
 # Ingest, storage and build ------------------------------------------------------
 
-from marketlens.schemas import ORDER_STATUSES as _STATUSES  # noqa: E402
-from marketlens.schemas import RAW_SCHEMAS as _RAW  # noqa: E402
 
 RAW_INGEST_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS tbl, '{f.name}' AS column_name, count(*)::BIGINT AS rows_read, "
