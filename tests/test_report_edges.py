@@ -192,7 +192,10 @@ def test_location_history_extends_by_closing_or_appending(spark):
     before = customers.location_history(located.where(cut))
     after = customers.extend_location_history(before, located.where(~cut), located)
     full = customers.location_history(located)
-    key = lambda r: (r.customer_unique_id, r.valid_from)
+
+    def key(r):
+        return (r.customer_unique_id, r.valid_from)
+
     assert sorted(map(tuple, after.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
     kept = {key(r): r for r in after.collect()}
     for r in before.where("customer_unique_id = 'p' AND NOT is_current").collect():
