@@ -1,0 +1 @@
+"""DataFrame functions: star builders, audits, reports, sketches, geography and models."""

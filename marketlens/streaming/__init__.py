@@ -1,0 +1 @@
+"""Structured Streaming jobs over raw tables arriving as files."""
