@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import adaptive_quality
+from marketlens.llm.sharding import assign_shards
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +19,16 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text counts of every document and whether the adaptive quality filter keeps it."""
     return adaptive_quality(_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    pieces = pack_documents(_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The size-bounded shard of every document."""
+    return assign_shards(_table(spark, root, "documents"))
