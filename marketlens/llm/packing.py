@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from marketlens.llm.words import mixed, text_bytes, word_hashes, Words
+from marketlens.llm.words import Words, blocks, mixed, text_bytes, word_hashes
 
 SEQUENCE = 2048
 END_ID = 1
@@ -166,7 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(TaskContext.get().partitionId(), capacity)
-        for batch in batches:
+        for batch in blocks(batches):
             ids, at = token_ids(batch.column(1), tokenizer_dir)
             for i, doc_id in enumerate(batch.column(0).to_pylist()):
                 packer.add(doc_id, np.append(ids[at[i]:at[i + 1]], np.uint32(END_ID)))

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import adaptive_quality
 from marketlens.llm.sharding import assign_shards
+from marketlens.llm.warc import normalise_archives, read_records, write_archives
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _page_id(uri: str) -> Column:
+    return F.regexp_extract(uri, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text counts of every document and whether the adaptive quality filter keeps it."""
     return adaptive_quality(_table(spark, root, "documents"))
@@ -32,3 +38,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The size-bounded shard of every document."""
     return assign_shards(_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in the normalised WARC archives states it."""
+    records = read_records(normalise_archives(write_archives(_table(spark, root, "pages"))))
+    return records.select(
+        _page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        _page_id("refers_to").alias("refers_to"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -7,12 +7,15 @@ any length are hashed from running sums.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+BLOCK_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = 0xD1B54A32D192ED03
@@ -37,6 +40,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def blocks(batches: Iterator[pa.RecordBatch], texts: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with about `size` bytes of text, one row at least."""
+    for batch in batches:
+        at = np.cumsum(pc.binary_length(batch.column(texts)).fill_null(0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < batch.num_rows:
+            before = at[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(at, before + size, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def split_words(texts: pa.Array) -> Words:
     """All words of the texts; null texts have none."""
     raw, at = text_bytes(texts)
