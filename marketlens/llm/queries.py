@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.language import fit_languages, predict_languages
+from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import adaptive_quality
 from marketlens.llm.sharding import assign_shards
@@ -55,3 +56,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = fit_languages(docs.where(~held_out))
     return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, by four-word shingles."""
+    return near_duplicates(_table(spark, root, "documents"), words=4)

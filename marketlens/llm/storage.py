@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.session import scratch_path
 
@@ -16,3 +17,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """`df`, marked for a broadcast join if it has no more than `rows` rows.
+
+    A larger one is joined by shuffles. `df` is counted, so it should be a stored table.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
