@@ -12,6 +12,7 @@ from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import adaptive_quality
 from marketlens.llm.sharding import assign_shards
+from marketlens.llm.substrings import remove_repeats, text_digest
 from marketlens.llm.warc import normalise_archives, read_records, write_archives
 
 
@@ -61,3 +62,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, by four-word shingles."""
     return near_duplicates(_table(spark, root, "documents"), words=4)
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the long passages of earlier ones."""
+    left = remove_repeats(_table(spark, root, "documents"), output=text_digest)
+    return left.withColumnRenamed("kept", "kept_sha256")
