@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.decontamination import find_benchmark
 from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
@@ -68,3 +69,8 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the long passages of earlier ones."""
     left = remove_repeats(_table(spark, root, "documents"), output=text_digest)
     return left.withColumnRenamed("kept", "kept_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of a document that repeats a benchmark text."""
+    return find_benchmark(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
