@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import mixed, text_bytes
+from marketlens.llm.words import blocks, mixed, text_bytes
 
 GRAM = 5
 SAMPLE_DOCS = 20_000
@@ -146,6 +146,18 @@ def shares_of(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     return out
 
 
+def languages_of(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """The language of each text and the share of its n-grams that the language contains."""
+    shares = shares_of(texts, model) if model.languages else np.zeros((len(texts), 1))
+    best = shares.argmax(axis=1)
+    score = shares[np.arange(len(best)), best]
+    names = [(*model.languages, UNKNOWN)[i] for i in best]
+    for i in np.flatnonzero(score < 0.05):  # letters leave traces, so few texts need a look
+        if not _has_letter(texts[int(i)].as_py()):
+            names[i], score[i] = UNKNOWN, 0.0
+    return names, score
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score of every row of `docs` (doc_id, text), by whole texts.
 
@@ -155,16 +167,25 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     each; other columns are ignored.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shares = shares_of(batch.column(1), model) if model.languages else np.zeros((batch.num_rows, 1))
-            best = shares.argmax(axis=1)
-            score = shares[np.arange(len(best)), best]
-            names = [(*model.languages, UNKNOWN)[i] for i in best]
-            for i in np.flatnonzero(score < 0.05):  # letters leave traces, so few texts need a look
-                if not _has_letter(batch.column(1)[int(i)].as_py()):
-                    names[i], score[i] = UNKNOWN, 0.0
+        for batch in blocks(batches):
+            names, score = languages_of(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
+                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
             )
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of `docs` (text, lang, ...) whose text is in some language, all columns kept.
+
+    A null lang becomes the predicted one. Texts that are null or have no letter go.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            names, _ = languages_of(batch.column("text"), model)
+            place = batch.schema.get_field_index("lang")
+            found = pc.coalesce(batch.column("lang"), pa.array(names, batch.schema.field(place).type))
+            yield batch.set_column(place, "lang", found).filter(pa.array([name != UNKNOWN for name in names]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -12,6 +12,7 @@ from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import adaptive_quality
+from marketlens.llm.secrets import find_secrets, learn_from_rules
 from marketlens.llm.sharding import assign_shards
 from marketlens.llm.substrings import remove_repeats, text_digest
 from marketlens.llm.warc import normalise_archives, read_records, write_archives
@@ -74,3 +75,9 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of a document that repeats a benchmark text."""
     return find_benchmark(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document."""
+    docs = _table(spark, root, "documents")
+    return find_secrets(docs, learn_from_rules(docs))
