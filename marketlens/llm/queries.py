@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_benchmark
 from marketlens.llm.language import fit_languages, predict_languages
+from marketlens.llm.language_model import backoff_scores
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import adaptive_quality
@@ -81,3 +82,8 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     docs = _table(spark, root, "documents")
     return find_secrets(docs, learn_from_rules(docs))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How usual every document's wording is, by word pairs of the whole table."""
+    return backoff_scores(_table(spark, root, "documents"))
