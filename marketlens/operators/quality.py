@@ -259,7 +259,7 @@ def _first_broken(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _zip_ok(col: str) -> Column:
-    return F.col(col).rlike("^[0-9]{5}$")
+    return F.col(col).rlike(r"^[0-9]{5}\z")
 
 
 def quarantine_rules(tbl: str) -> list[tuple[str, Column]]:

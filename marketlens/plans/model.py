@@ -1,8 +1,8 @@
 """The star schema as a set of lazily built DataFrames over the raw inputs.
 
 `Star` holds no data: each property is a Catalyst plan over the raw tables, built on
-first use and shared by every report that asks for it, so a report that needs only
-the fact and one dimension plans only those.
+first use, so a report that needs only the fact and one dimension plans only those. Every
+report builds its own `Star` and so reads the files that are there when it runs.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from marketlens.operators import star as S
 from marketlens.sources.raw import read_raw
 
 
-_SHARED: dict[tuple, "Star"] = {}
-_SHARED_MAX = 8
-
-
 class Star:
     """Star tables derived from the nine raw inputs."""
 
@@ -29,19 +25,6 @@ class Star:
     def from_root(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Star":
         return cls(read_raw(spark, root, fmt))
 
-    @classmethod
-    def shared(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Star":
-        """One Star per (session, input folder), so reports run one after another in a
-        session share the planned star instead of re-planning it; every report still
-        executes its own plan over the raw files."""
-        key = (id(spark), root, fmt)
-        star = _SHARED.get(key)
-        if star is None:
-            if len(_SHARED) >= _SHARED_MAX:
-                _SHARED.pop(next(iter(_SHARED)))
-            star = _SHARED[key] = cls.from_root(spark, root, fmt)
-        return star
-
     @cached_property
     def centroids(self) -> DataFrame:
         return S.zip_centroids(self.raw["geolocation"])

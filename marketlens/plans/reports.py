@@ -16,7 +16,7 @@ from marketlens.sources.raw import ingest_report, read_raw
 
 
 def _star(spark: SparkSession, root: str) -> Star:
-    return Star.shared(spark, root)
+    return Star.from_root(spark, root)
 
 
 # Star tables -----------------------------------------------------------------
@@ -426,11 +426,17 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 def _stream_to_end(spark: SparkSession, root: str, table: str, start, finish) -> DataFrame:
     import os
 
+    from marketlens.schemas import RAW_SCHEMAS
     from marketlens.session import scratch_path
 
     work = scratch_path(spark, f"stream-{table}")
     sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
-    start(spark, root, sink, checkpoint, file_glob=f"{table}.parquet").awaitTermination()
+    path = os.path.join(root, f"{table}.parquet")
+    files = spark.read.schema(RAW_SCHEMAS[table]).parquet(path).inputFiles()
+    if [os.path.basename(f) for f in files] == [os.path.basename(path)]:  # a single file, not a folder of them
+        start(spark, root, sink, checkpoint, file_glob=os.path.basename(path)).awaitTermination()
+    else:
+        start(spark, path, sink, checkpoint).awaitTermination()
     return finish(spark, sink)
 
 
@@ -472,10 +478,12 @@ def _model_run(spark: SparkSession, root: str, train) -> tuple[DataFrame, DataFr
     import os
 
     from marketlens.session import scratch_path
-    from marketlens.sources.storage import write_table
+    from marketlens.sources.storage import read_table, write_table
 
     work = scratch_path(spark, "model")
-    predictions, evaluation = train(_order_features(spark, root), model_path=os.path.join(work, "model"))
+    write_table(_order_features(spark, root), work, "features")
+    features = read_table(spark, work, "features")
+    predictions, evaluation = train(features, model_path=os.path.join(work, "model"))
     write_table(evaluation, work, "evaluation")
     return predictions, evaluation
 

@@ -9,8 +9,8 @@ lists the committed versions. Applying batch b:
   changes nothing;
 * keyed tables (orders by order_id; buyers, products, sellers and category names by
   their first column) keep, per key, only the rows of the latest batch holding it;
-* an order present in a batch takes its lines, payments and reviews from that batch
-  only; rows of other orders are kept, exact repeats once;
+* lines, payments and reviews older than the order's own latest batch are dropped, in
+  whatever order batches are applied; others are kept, exact repeats once;
 * geolocation points accumulate.
 
 A version is only ever read by the next one, never overwritten in place. The
@@ -72,9 +72,10 @@ def merge_raw(stored: Mapping[str, DataFrame] | None, batch: Mapping[str, DataFr
             # window sees at most one row per batch and distinct version of a key.
             merged[t] = _latest_per_key(both.dropDuplicates(), KEYED[t])
         elif t in ORDER_CHILDREN:
-            present = new["purchase_orders"].select("order_id").distinct()
-            kept = old[t].join(present, "order_id", "left_anti")
-            merged[t] = kept.unionByName(new[t]).dropDuplicates(_cols(t))
+            held = merged["purchase_orders"].groupBy("order_id").agg(F.max(BATCH).alias("_held"))
+            current = F.col("_held").isNull() | (F.col(BATCH) >= F.col("_held"))
+            rows = both.groupBy(*_cols(t)).agg(F.max(BATCH).alias(BATCH))
+            merged[t] = rows.join(held, "order_id", "left").where(current).select(*_cols(t), BATCH)
         else:
             merged[t] = both
     return merged
@@ -168,7 +169,9 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
     rebuild the dimensions from the merged raw layer and update the fact from the
     previous version's (`refresh_fact`).
     """
-    previous = None if first else current_version(spark, store_root)
+    previous = current_version(spark, store_root)
+    if first and previous is not None:
+        raise FileExistsError(f"{store_root} has committed versions; apply the batch without first=True")
     if not first and previous is None:
         raise FileNotFoundError(f"no committed version under {store_root}; apply a first batch")
     version = (previous or 0) + 1

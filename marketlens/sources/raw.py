@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +24,21 @@ from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES
 MULTILINE_TABLES = frozenset({"order_reviews"})
 
 
+def _typed(column: Column, present: T.DataType, declared: T.DataType) -> Column:
+    """`column` as the declared type, null where its value has no equal there.
+
+    Numbers go to whole numbers by value, so 3.0 becomes 3; a fraction or a number out of
+    range becomes null.
+    """
+    numbers = isinstance(present, T.NumericType) and isinstance(declared, T.NumericType)
+    cast = column.try_cast(declared)
+    if numbers and isinstance(declared, T.IntegralType) and not isinstance(present, T.IntegralType):
+        return F.when(cast == column, cast)
+    if numbers or isinstance(present, T.StringType) or isinstance(declared, T.StringType):
+        return cast
+    return column.cast("string").try_cast(declared)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by name, casting each to its declared type."""
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -31,10 +48,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif present[field.name] == field.dataType:
             cols.append(F.col(field.name))
-        elif isinstance(present[field.name], T.StringType) or isinstance(field.dataType, T.StringType):
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(field.name).cast("string").try_cast(field.dataType).alias(field.name))
+            cols.append(_typed(F.col(field.name), present[field.name], field.dataType).alias(field.name))
     return df.select(*cols)
 
 
@@ -42,29 +57,32 @@ def table_path(root: str, name: str, fmt: str) -> str:
     return os.path.join(root, f"{name}.{fmt}")
 
 
-# Schemas found in Parquet footers, by path. Reopening a table with its known file schema
-# skips the footer read on the driver; the columns are still bound by name and cast.
-_FILE_SCHEMAS: dict[str, T.StructType] = {}
+def _csv_by_header(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The table's CSV files, each bound by its own header.
+
+    Files are grouped by their header line, which takes one more pass over a folder of several
+    files. Quotes inside quoted text are doubled.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+    if name in MULTILINE_TABLES:
+        reader = reader.option("multiLine", True)
+    found = reader.csv(path)
+    if len(found.inputFiles()) < 2:
+        return conform(found, RAW_SCHEMAS[name])
+    at = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    heads = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), at.alias("at"), "value")
+    orders = heads.groupBy("file").agg(F.min_by("value", "at").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
+    same_order = [reader.csv([unquote(file) for file in group.files]) for group in orders.collect()]
+    return reduce(DataFrame.unionAll, [conform(df, RAW_SCHEMAS[name]) for df in same_order])
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw input, typed by its declared schema."""
-    schema = RAW_SCHEMAS[name]
+    """One raw input, typed by its declared schema. Each of its files binds by name."""
     if fmt == "parquet":
-        known = _FILE_SCHEMAS.get(path)
-        if known is not None:
-            df = spark.read.schema(known).parquet(path)
-        else:
-            df = spark.read.parquet(path)
-            _FILE_SCHEMAS[path] = df.schema
-    elif fmt == "csv":
-        reader = spark.read.option("header", True).option("inferSchema", False)
-        if name in MULTILINE_TABLES:
-            reader = reader.option("multiLine", True).option("escape", '"')
-        df = reader.csv(path)
-    else:
-        raise ValueError(f"unsupported raw format: {fmt}")
-    return conform(df, schema)
+        return conform(spark.read.option("mergeSchema", True).parquet(path), RAW_SCHEMAS[name])
+    if fmt == "csv":
+        return _csv_by_header(spark, path, name)
+    raise ValueError(f"unsupported raw format: {fmt}")
 
 
 class RawTables(Mapping):

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 
 def table_location(root: str, name: str) -> str:
@@ -37,7 +38,8 @@ def write_tables(tables: Mapping[str, DataFrame], root: str, parallel: int = 4)
             write_table(df, root, name)
         return
     with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
-        for f in [pool.submit(write_table, df, root, name) for name, df in items]:
+        write = inheritable_thread_target(items[0][1].sparkSession)(write_table)  # keeps the caller's job group
+        for f in [pool.submit(write, df, root, name) for name, df in items]:
             f.result()
 
 
@@ -74,12 +76,15 @@ def catalog_register(spark: SparkSession, root: str, namespace: str, names: Iter
     """Register each stored table root/<name> as the external table <namespace>.<name>.
 
     Re-registering drops and recreates the catalog entries only; the data files are
-    never copied or removed. Returns (tbl, rows, n_columns) read by name.
+    never copied or removed. A name that belongs to a managed table is refused, as dropping
+    it would delete its data. Returns (tbl, rows, n_columns) read by name.
     """
     names = list(names)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)} LOCATION '{root}'")
     for n in names:
         qualified = f"{_quote(namespace)}.{_quote(n)}"
+        if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "MANAGED":
+            raise ValueError(f"{qualified} is a managed table; choose another name")
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{table_location(root, n)}'")
     parts = []

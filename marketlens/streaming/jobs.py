@@ -1,7 +1,7 @@
 """Structured Streaming jobs over raw tables arriving as files.
 
-Every job reads a folder of Parquet files as an unbounded stream (one or more files per
-micro-batch, in file order), keeps its progress in a checkpoint folder and writes to a
+Every job reads a folder of Parquet files as an unbounded stream (a bounded number of bytes
+per micro-batch, in file order), keeps its progress in a checkpoint folder and writes to a
 stored table, so a stopped job restarted with the same checkpoint resumes without loss
 or repeats.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,15 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens.schemas import RAW_SCHEMAS
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = 1,
-                file_glob: str | None = None) -> DataFrame:
+BATCH_BYTES = 16 << 30
+
+
+def read_stream(spark: SparkSession, source: str, table: str, file_glob: str | None = None,
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A raw table as a stream of the Parquet files in folder `source`, typed by its schema.
 
     `file_glob` picks the table's files when the folder holds other files too.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
@@ -43,7 +45,10 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _batch_writer(sink: str):
+def _batch_writer(out: DataFrame, sink: str):
+    """Writes each micro-batch to a folder of its own; an empty one gives the sink its columns."""
+    out.sparkSession.createDataFrame([], out.schema).write.mode("ignore").parquet(os.path.join(sink, "batch_id=-1"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
@@ -66,14 +71,14 @@ def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame
 
 
 def start_order_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       available_now: bool = True, files_per_batch: int | None = 1,
-                       file_glob: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, file_glob: str | None = None,
+                       batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Append each order once to the Parquet table at `sink`.
 
     Rows equal in order_id are copies, so deduplicating on order_id drops exact repeats
     within a batch, across batches and across restarts.
     """
-    orders = read_stream(spark, source, "purchase_orders", files_per_batch, file_glob).dropDuplicates(["order_id"])
+    orders = read_stream(spark, source, "purchase_orders", file_glob, batch_bytes).dropDuplicates(["order_id"])
     writer = (
         orders.writeStream.format("parquet")
         .option("path", sink)
@@ -84,18 +89,24 @@ def start_order_ingest(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 def ingested_orders(spark: SparkSession, sink: str) -> DataFrame:
-    cols = [f.name for f in RAW_SCHEMAS["purchase_orders"].fields]
-    return spark.read.schema(RAW_SCHEMAS["purchase_orders"]).parquet(sink).select(*cols)
+    """The stored orders; none if the stream has not written any yet."""
+    schema = RAW_SCHEMAS["purchase_orders"]
+    try:
+        return spark.read.schema(schema).parquet(sink).select(*schema.names)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 # Daily order counts ------------------------------------------------------------------
 
 
 def start_daily_order_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                             available_now: bool = True, files_per_batch: int | None = 1,
-                             file_glob: str | None = None) -> StreamingQuery:
+                             available_now: bool = True, file_glob: str | None = None,
+                       batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Distinct orders per (purchase day, status), kept current as rows arrive."""
-    orders = read_stream(spark, source, "purchase_orders", files_per_batch, file_glob).dropDuplicates(["order_id"])
+    orders = read_stream(spark, source, "purchase_orders", file_glob, batch_bytes).dropDuplicates(["order_id"])
     counts = orders.groupBy(F.window("order_purchase_timestamp", "1 day").alias("w"), "order_status").agg(
         F.count(F.lit(1)).alias("orders")
     )
@@ -105,7 +116,7 @@ def start_daily_order_counts(spark: SparkSession, source: str, sink: str, checkp
     writer = (
         out.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(sink))
+        .foreachBatch(_batch_writer(out, sink))
     )
     return _run(writer, available_now)
 
@@ -124,14 +135,14 @@ def daily_order_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_seller_running_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                                available_now: bool = True, files_per_batch: int | None = 1,
-                                file_glob: str | None = None) -> StreamingQuery:
+                                available_now: bool = True, file_glob: str | None = None,
+                       batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Distinct lines and revenue per seller, kept current as lines arrive.
 
     The per-seller aggregate is partially computed in every task before its shuffle, so
     a seller holding a tenth of the lines adds one partial row per task, not a hot task.
     """
-    lines = read_stream(spark, source, "order_lines", files_per_batch, file_glob).dropDuplicates(["order_id", "order_item_id"])
+    lines = read_stream(spark, source, "order_lines", file_glob, batch_bytes).dropDuplicates(["order_id", "order_item_id"])
     totals = lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("price") + F.col("freight_value")).alias("revenue"),
@@ -139,7 +150,7 @@ def start_seller_running_totals(spark: SparkSession, source: str, sink: str, che
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(sink))
+        .foreachBatch(_batch_writer(totals, sink))
     )
     return _run(writer, available_now)
 
@@ -155,10 +166,10 @@ def seller_running_totals(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_review_score_updates(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               available_now: bool = True, files_per_batch: int | None = 1,
-                               file_glob: str | None = None) -> StreamingQuery:
+                               available_now: bool = True, file_glob: str | None = None,
+                       batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
     """Per-order score sums and counts, kept current as (possibly late) reviews arrive."""
-    reviews = read_stream(spark, source, "order_reviews", files_per_batch, file_glob)
+    reviews = read_stream(spark, source, "order_reviews", file_glob, batch_bytes)
     per_order = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("score_n"),
@@ -167,7 +178,7 @@ def start_review_score_updates(spark: SparkSession, source: str, sink: str, chec
     writer = (
         per_order.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(sink))
+        .foreachBatch(_batch_writer(per_order, sink))
     )
     return _run(writer, available_now)
 
