@@ -12,17 +12,14 @@ def expand_counts(df: DataFrame, count_col: str, index_col: str, start: int = 1,
                   chunk: int = CHUNK_ROWS) -> DataFrame:
     """Replace each row with `count_col` copies numbered `start`, `start + 1`, ...
 
-    Groups up to `chunk` rows expand where they lie. Larger groups are first cut into
-    chunk descriptors, which are spread over tasks by a shuffle, and each task expands
-    its chunks; so a group holding a third of all rows is generated by many tasks.
+    Each group is first cut into chunk descriptors, which are spread over tasks by a shuffle,
+    and each task expands its chunks; so a group holding a third of all rows is generated by
+    many tasks.
     """
     n = F.col(count_col)
-    small = df.filter(n <= chunk).withColumn(
-        index_col, F.explode(F.sequence(F.lit(start).cast("long"), (n + (start - 1)).cast("long")))
-    )
-    big = (
-        df.filter(n > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
+    return (
+        df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))))
+        .where(n > 0)
         .repartition("_chunk", *[c for c in df.columns if c != count_col])
         .withColumn(
             index_col,
@@ -33,4 +30,3 @@ def expand_counts(df: DataFrame, count_col: str, index_col: str, start: int = 1,
         )
         .drop("_chunk")
     )
-    return small.unionByName(big)

@@ -186,7 +186,7 @@ def estimate_accuracy_by_state(fact: DataFrame, customers: DataFrame) -> DataFra
     """Promised against actual delivery days per customer state, at order grain."""
     o = delivered_orders_with_state(fact, customers).withColumn(
         "estimated_days",
-        F.datediff(F.to_date("order_estimated_delivery_date"), F.to_date("order_purchase_timestamp")),
+        F.datediff(F.to_F.to_date("order_estimated_delivery_date"), F.to_F.to_date("order_purchase_timestamp")),
     )
     g = o.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -224,7 +224,10 @@ def order_lifecycle_durations(orders: DataFrame) -> DataFrame:
     Durations are exact elapsed microseconds, fractional and possibly negative, averaged
     over the orders that have both ends, and rounded once on output.
     """
-    o = distinct_orders(orders)
+    o = distinct_orders(
+        orders, "order_id", "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+    )
     return (
         o.groupBy(year_month(F.col("order_purchase_timestamp")).alias("year_month"))
         .agg(
@@ -351,3 +354,45 @@ def shipping_limit_breaches(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("late_lines").cast("bigint"),
         pct(F.col("late_lines"), F.col("shipped_lines")).alias("late_pct"),
     ).orderBy("seller_id")
+
+
+def open_orders_daily(orders: DataFrame) -> DataFrame:
+    """Per calendar day: orders placed, delivered, still open at its end, and overdue among these.
+
+    Canceled and unavailable orders are left out, and delivered ones without a delivery time.
+    An order is open from its purchase date until its delivery date, and overdue on days after
+    its estimated date. Each order is at most four changes of a daily count, so the running
+    totals go over one row per day.
+    """
+    o = distinct_orders(
+        orders, "order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+    ).where(
+        ~F.col("order_status").isin("canceled", "unavailable")
+        & ~((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull())
+    )
+    spans = o.select(
+        F.to_date("order_purchase_timestamp").alias("opened"),
+        F.when(
+            F.col("order_delivered_customer_date").isNotNull(),
+            F.greatest(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp")),
+        ).alias("closed"),
+        F.date_add(F.to_date("order_estimated_delivery_date"), 1).alias("late"),
+    ).withColumn("late", F.greatest("late", "opened"))
+    turns_late = (F.col("closed").isNull() | (F.col("late") < F.col("closed"))).cast("int")
+    changes = spans.select(F.explode(F.array(
+        F.struct(F.col("opened").alias("day"), F.lit(1).alias("placed"), F.lit(0).alias("delivered"), F.lit(0).alias("late")),
+        F.struct(F.col("closed").alias("day"), F.lit(0).alias("placed"), F.lit(1).alias("delivered"), (-turns_late).alias("late")),
+        F.struct(F.col("late").alias("day"), F.lit(0).alias("placed"), F.lit(0).alias("delivered"), turns_late.alias("late")),
+    )).alias("c")).select("c.*").where(F.col("day").isNotNull())
+    days = spans.agg(F.min("opened").alias("a"), F.max("opened").alias("b")).where(F.col("a").isNotNull()).select(
+        F.explode(F.sequence("a", "b")).alias("day")
+    )
+    daily = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("placed", "delivered", "late")])
+    so_far = Window.partitionBy().orderBy("day")
+    filled = days.join(daily, "day", "left").fillna(0)
+    return filled.select(
+        "day", F.col("placed").cast("bigint"), F.col("delivered").cast("bigint"),
+        F.sum(F.col("placed") - F.col("delivered")).over(so_far).cast("bigint").alias("open_orders"),
+        F.sum("late").over(so_far).cast("bigint").alias("overdue"),
+    ).orderBy("day")

@@ -164,14 +164,14 @@ def _orphans(name: str, left: DataFrame, left_col: str, right: DataFrame, right_
 def orphan_rows_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Raw rows whose references point nowhere, exact repeats counted once.
 
-    Orders are one row per order_id (rows equal in order_id are copies).
+    Rows with equal keys are copies, so only keys and references are read and shuffled.
     """
     orders = distinct_orders(raw["purchase_orders"], "order_id", "customer_id")
-    lines = raw["order_lines"].distinct()
-    payments = raw["order_payments"].distinct()
-    reviews = raw["order_reviews"].distinct()
-    buyers = raw["buyers"].distinct()
-    sellers = raw["sellers"].distinct()
+    lines = raw["order_lines"].select("order_id", "order_item_id", "product_id", "seller_id").distinct()
+    payments = raw["order_payments"].select("order_id", "payment_sequential").distinct()
+    reviews = raw["order_reviews"].select("review_id", "order_id").distinct()
+    buyers = raw["buyers"].select("customer_id", "customer_zip_code_prefix").distinct()
+    sellers = raw["sellers"].select("seller_id", "seller_zip_code_prefix").distinct()
     geo = raw["geolocation"]
     return _union([
         _orphans("orders_without_lines", orders, "order_id", lines, "order_id"),

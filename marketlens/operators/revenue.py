@@ -27,6 +27,13 @@ def _with_calendar(fact: DataFrame, dates: DataFrame) -> DataFrame:
     return fact.join(cal, "date_key", "inner")
 
 
+def _purchased_in(fact: DataFrame, first: int, last: int | None = None) -> DataFrame:
+    """Rows purchased from year `first` to year `last`, by a filter that reaches the scan."""
+    at = F.col("order_purchase_timestamp")
+    rows = fact.where(at >= F.lit(f"{first}-01-01").cast("timestamp_ntz"))
+    return rows if last is None else rows.where(at < F.lit(f"{last + 1}-01-01").cast("timestamp_ntz"))
+
+
 def yearly_orders_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Delivered distinct orders and revenue per purchase year, ascending."""
     return (
@@ -49,7 +56,7 @@ def monthly_orders(fact: DataFrame, dates: DataFrame, years: Iterable[int] = (20
     """Delivered distinct orders per (year, month) of the chosen years; empty months absent."""
     ys = [int(y) for y in years]
     return (
-        _with_calendar(delivered(fact), dates)
+        _with_calendar(_purchased_in(delivered(fact), min(ys), max(ys)), dates)
         .where(F.col("year").isin(ys))
         .groupBy("year", "month")
         .agg(F.countDistinct("order_id").alias("orders"))
@@ -64,7 +71,8 @@ def yoy_revenue_growth(fact: DataFrame, dates: DataFrame, base: int = 2017, curr
 
     Growth is null when the base is missing or zero, or the current year is missing.
     """
-    f = _with_calendar(fact, dates).where(F.col("month") <= through_month)
+    span = _purchased_in(fact, min(base, current), max(base, current))
+    f = _with_calendar(span, dates).where(F.col("month") <= through_month)
     agg = f.agg(
         F.sum(F.when(F.col("year") == base, F.col("total_value"))).alias("rev_base"),
         F.sum(F.when(F.col("year") == current, F.col("total_value"))).alias("rev_current"),
@@ -90,7 +98,7 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
 def monthly_revenue_trend(fact: DataFrame, dates: DataFrame, since_year: int = 2017) -> DataFrame:
     """Monthly revenue and distinct orders, all statuses, from since_year on."""
     return (
-        _with_calendar(fact, dates)
+        _with_calendar(_purchased_in(fact, since_year), dates)
         .where(F.col("year") >= since_year)
         .groupBy("year", "month")
         .agg(F.sum("total_value").alias("_rev"), F.countDistinct("order_id").alias("total_orders"))
@@ -284,10 +292,35 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
 def purchase_hour_weekday_heatmap(orders: DataFrame) -> DataFrame:
     """Distinct orders per ISO weekday (1 Monday .. 7 Sunday) and hour, all statuses."""
     ts = F.col("order_purchase_timestamp")
-    o = distinct_orders(orders).where(ts.isNotNull())
+    o = distinct_orders(orders, "order_id", "order_purchase_timestamp").where(ts.isNotNull())
     dow = ((F.dayofweek(ts) + 5) % 7 + 1).cast("int")
     return (
         o.groupBy(dow.alias("day_of_week"), F.hour(ts).cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
         .orderBy("day_of_week", "hour")
     )
+
+
+def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products in one delivered order, and how much more often than chance (lift).
+
+    Pairs are made within an order, whose products are few, and never across a product's orders.
+    """
+    held = (
+        delivered(fact).join(products.select("product_key", "product_id"), "product_key")
+        .select("order_id", "product_id").distinct()
+    )
+    total = held.agg(F.countDistinct("order_id").alias("_n"))
+    per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("bigint").alias("orders_together"))
+    )
+    lift = F.col("orders_together") * F.col("_n").cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (
+        pairs.join(per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .join(F.broadcast(total))
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+    )

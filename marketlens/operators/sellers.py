@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import SCORE_DECIMAL, pct, round_money, round_ratio
 from marketlens.operators.revenue import delivered
+from marketlens.operators.star import distinct_lines
 
 
 def seller_totals(fact: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -131,3 +132,27 @@ def top_categories_by_state(fact: DataFrame, customers: DataFrame, products: Dat
         round_money(F.col("_rev")).alias("total_revenue"),
         F.col("total_orders").cast("bigint"),
     ).orderBy("customer_state", "category_rank")
+
+
+def seller_response_time(reviews: DataFrame, lines: DataFrame) -> DataFrame:
+    """Mean hours from a review survey's creation to its answer, per seller, ranked fastest first.
+
+    A review counts once for each seller on its order's lines.
+    """
+    asked = reviews.select("review_id", "order_id", "review_creation_date", "review_answer_timestamp").distinct()
+    micros = F.expr("timestampdiff(MICROSECOND, review_creation_date, review_answer_timestamp)")
+    per_seller = (
+        asked.join(distinct_lines(lines, "order_id", "seller_id"), "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_reviews"),
+            round_ratio(F.sum(micros.cast("decimal(38,0)")), F.count(micros) * F.lit(3_600_000_000)).alias("avg_response_hours"),
+        )
+    )
+    # ranked by the means as shown, of which there are few, so the window stays small
+    means = per_seller.groupBy("avg_response_hours").agg(F.count(F.lit(1)).alias("_n"))
+    faster = F.sum("_n").over(Window.partitionBy().orderBy("avg_response_hours").rowsBetween(Window.unboundedPreceding, -1))
+    ranks = means.select("avg_response_hours", (F.coalesce(faster, F.lit(0)) + 1).cast("bigint").alias("response_rank"))
+    return per_seller.join(ranks, "avg_response_hours").select(
+        "seller_id", "n_reviews", "avg_response_hours", "response_rank"
+    ).orderBy("response_rank", "seller_id")

@@ -894,3 +894,36 @@ RAW_VALIDATION_QUARANTINE_SQL = (
     + "\nUNION ALL\n".join(_quarantine_sql(t) for t in _RAW)
     + "\n) WHERE rows > 0 ORDER BY tbl, rule"
 )
+
+SELLER_RESPONSE_TIME_SQL = f"""
+WITH r AS (SELECT DISTINCT review_id, order_id, review_creation_date AS a, review_answer_timestamp AS b FROM order_reviews),
+     s AS (SELECT DISTINCT order_id, seller_id FROM order_lines),
+     m AS (SELECT seller_id, count(*) AS n_reviews,
+                  {_rr('sum(epoch_us(b) - epoch_us(a))', 'count(*) * 3600000000')} AS avg_response_hours
+           FROM r JOIN s USING (order_id) GROUP BY seller_id)
+SELECT *, rank() OVER (ORDER BY avg_response_hours) AS response_rank FROM m
+"""
+
+OPEN_ORDERS_DAILY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_purchase_timestamp::DATE AS opened, order_estimated_delivery_date::DATE AS promised,
+                  greatest(order_delivered_customer_date::DATE, order_purchase_timestamp::DATE) AS closed,
+                  order_delivered_customer_date AS arrived
+           FROM purchase_orders
+           WHERE order_status NOT IN ('canceled', 'unavailable')
+             AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL)),
+     d AS (SELECT unnest(generate_series(min(opened), max(opened), INTERVAL 1 DAY))::DATE AS day FROM o)
+SELECT day, count(*) FILTER (opened = day) AS placed, count(*) FILTER (arrived IS NOT NULL AND closed = day) AS delivered,
+       count(*) FILTER (opened <= day AND (arrived IS NULL OR closed > day)) AS open_orders,
+       count(*) FILTER (opened <= day AND (arrived IS NULL OR closed > day) AND promised < day) AS overdue
+FROM d CROSS JOIN o GROUP BY day ORDER BY day
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = STAR + """,
+h AS (SELECT DISTINCT order_id, product_id FROM fact_orders JOIN dim_product USING (product_key) WHERE order_status = 'delivered'),
+c AS (SELECT product_id, count(*) AS n FROM h GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, ca.n AS orders_a, cb.n AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM h)::DOUBLE / (ca.n::DOUBLE * cb.n) AS lift
+FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b
+"""

@@ -260,6 +260,20 @@ def seller_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
     return sellers.seller_revenue_rank(s.fact, s.dim_seller)
 
 
+def seller_response_time(spark: SparkSession, root: str) -> DataFrame:
+    r = read_raw(spark, root)
+    return sellers.seller_response_time(r["order_reviews"], r["order_lines"])
+
+
+def open_orders_daily(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.open_orders_daily(read_raw(spark, root)["purchase_orders"])
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return revenue.products_bought_together(s.fact, s.dim_product)
+
+
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return sellers.seller_scorecard(s.fact, s.dim_seller)
