@@ -1,5 +1,7 @@
 """Command line: `python -m marketlens build <raw_root> <out_root> [--namespace NAME] [--csv]`
-runs the full star refresh; `python -m marketlens report <name> <raw_root>` prints a report.
+runs the full star refresh, with `--path <table>=<file>` for inputs under other names;
+`python -m marketlens report <name> <raw_root>` prints a report, with `--stored` over a star
+that was built before.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("out_root")
     b.add_argument("--namespace", default=None)
     b.add_argument("--csv", action="store_true", help="raw inputs are header CSV files")
+    b.add_argument("--path", action="append", default=[], metavar="TABLE=FILE", help="place of one raw table")
     r = sub.add_parser("report", help="print one report over a folder of raw tables")
     r.add_argument("name")
-    r.add_argument("raw_root")
+    r.add_argument("root")
+    r.add_argument("--stored", action="store_true", help="root holds a stored star, not raw tables")
     r.add_argument("--rows", type=int, default=50)
     args = parser.parse_args(argv)
     spark = build_session()
@@ -27,11 +31,14 @@ def main(argv: list[str] | None = None) -> None:
         from marketlens.plans.build import star_schema_build
 
         star_schema_build(spark, args.raw_root, args.out_root, args.namespace,
-                          fmt="csv" if args.csv else "parquet").show(truncate=False)
+                          fmt="csv" if args.csv else "parquet",
+                          paths=dict(p.split("=", 1) for p in args.path)).show(truncate=False)
     else:
         from marketlens.plans import reports
+        from marketlens.plans.model import StoredStar
 
-        getattr(reports, args.name)(spark, args.raw_root).show(args.rows, truncate=False)
+        root = StoredStar(spark, args.root) if args.stored else args.root
+        getattr(reports, args.name)(spark, root).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

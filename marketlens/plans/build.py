@@ -110,12 +110,13 @@ def store_star(spark: SparkSession, raw: Mapping[str, DataFrame], out_root: str,
 
 
 def star_schema_build(spark: SparkSession, raw_root: str, out_root: str, namespace: str | None = None,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", paths: dict[str, str] | None = None) -> DataFrame:
     """One entry point: raw inputs at `raw_root`, star tables stored at `out_root`.
 
+    `paths` gives the place of raw tables that do not lie there as <name>.<fmt>.
     Returns (tbl, rows) read back from storage.
     """
-    store_star(spark, read_raw(spark, raw_root, fmt), out_root, namespace)
+    store_star(spark, read_raw(spark, raw_root, fmt, paths), out_root, namespace)
     return stored_counts(spark, out_root, STAR_TABLES)
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import customers, delivery, quality, revenue, sellers
-from marketlens.plans.model import Star
+from marketlens.plans.model import Star, StoredStar
 from marketlens.sources.raw import ingest_report, read_raw
 
 
-def _star(spark: SparkSession, root: str) -> Star:
-    return Star.from_root(spark, root)
+def _star(spark: SparkSession, root: str | StoredStar) -> Star | StoredStar:
+    """The star to report on: planned over the raw tables in `root`, or one that is stored already."""
+    return root if isinstance(root, StoredStar) else Star.from_root(spark, root)
 
 
 # Star tables -----------------------------------------------------------------
@@ -374,14 +375,13 @@ def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_register(spark: SparkSession, root: str) -> DataFrame:
-    from marketlens.schemas import RAW_TABLES
     from marketlens.session import scratch_path
     from marketlens.sources.storage import catalog_register as register
     from marketlens.sources.storage import parquet_overwrite as store
 
     out = scratch_path(spark, "raw")
     store(read_raw(spark, root), out).collect()
-    return register(spark, out, "marketlens_raw", RAW_TABLES)
+    return register(spark, out, "marketlens_raw")
 
 
 def raw_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -72,14 +73,29 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def catalog_register(spark: SparkSession, root: str, namespace: str, names: Iterable[str]) -> DataFrame:
+def stored_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables stored under root, found by their files; _ and . folders are none."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
+    below = F.substring_index(F.regexp_replace("path", r"^[a-z0-9]+:/*", "/"), _local_part(root) + "/", -1)
+    names = files.select(F.split(below, "/")[0].alias("name")).distinct()
+    return sorted(r.name for r in names.where("name not rlike '^[_.]'").collect())
+
+
+def _local_part(uri: str) -> str:
+    """The path within a URI's file system, as file listings show it after their scheme."""
+    return re.sub(r"^[a-z0-9]+:/*", "/", uri).rstrip("/")
+
+
+def catalog_register(spark: SparkSession, root: str, namespace: str, names: Iterable[str] | None = None) -> DataFrame:
     """Register each stored table root/<name> as the external table <namespace>.<name>.
 
+    Without `names`, these are all tables found under root.
+
     Re-registering drops and recreates the catalog entries only; the data files are
     never copied or removed. A name that belongs to a managed table is refused, as dropping
     it would delete its data. Returns (tbl, rows, n_columns) read by name.
     """
-    names = list(names)
+    names = stored_tables(spark, root) if names is None else list(names)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)} LOCATION '{root}'")
     for n in names:
         qualified = f"{_quote(namespace)}.{_quote(n)}"
