@@ -21,10 +21,9 @@ from marketlens.schemas import RAW_SCHEMAS
 from marketlens.sources.storage import read_table, write_tables
 
 
-def split_rows(df: DataFrame, tbl: str) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, quarantined rows with tbl and rule) of one raw table."""
+def split_rows(c: DataFrame, tbl: str) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows with tbl and rule) of one raw table's classified rows."""
     cols = [f.name for f in RAW_SCHEMAS[tbl].fields]
-    c = classify_rows(df, tbl)
     missing = F.col("rule") == "missing_key"
     valid = c.where(F.col("rule").isNull()).select(*cols)
     # Copies of a row with a missing key all break that rule.
@@ -50,11 +49,13 @@ def split_rows(df: DataFrame, tbl: str) -> tuple[DataFrame, DataFrame]:
 def quarantine_raw(spark: SparkSession, raw: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Store valid/<tbl> and quarantine/<tbl> for every raw table; return (tbl, rule, rows).
 
+    Rows are grouped and judged once, into classified/<tbl>, and both tables come from there.
     Raises if valid plus quarantined rows read back differ from a table's input rows.
     """
+    write_tables({f"classified/{tbl}": classify_rows(df, tbl) for tbl, df in raw.items()}, out_root)
     outputs = {}
-    for tbl, df in raw.items():
-        valid, quarantined = split_rows(df, tbl)
+    for tbl in raw:
+        valid, quarantined = split_rows(read_table(spark, out_root, f"classified/{tbl}"), tbl)
         outputs[f"valid/{tbl}"] = valid
         outputs[f"quarantine/{tbl}"] = quarantined
     write_tables(outputs, out_root)

@@ -40,3 +40,19 @@ def test_filters_and_columns_reach_the_scan(spark):
     lines_scan = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema") and "order_item_id" in ln]
     assert lines_scan and "shipping_limit_date" not in lines_scan[0]
     assert all("review_comment_message" not in ln for ln in plan.splitlines() if ln.startswith("ReadSchema"))
+
+
+def _scans(df) -> str:
+    return "\n".join(line for line in _plan(df).splitlines() if line.startswith(("ReadSchema", "PushedFilters")))
+
+
+def test_date_filters_reach_the_scan(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    for name in ("monthly_orders", "monthly_revenue_trend", "yoy_revenue_growth"):
+        assert "GreaterThanOrEqual(order_purchase_timestamp" in _scans(getattr(reports, name)(spark, root)), name
+
+
+def test_audits_read_keys_only(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    assert "review_comment" not in _scans(reports.orphan_rows_audit(spark, root))
+    assert "order_status" not in _scans(reports.purchase_hour_weekday_heatmap(spark, root))

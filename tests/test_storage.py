@@ -14,6 +14,7 @@ from marketlens.schemas import RAW_TABLES, STAR_TABLES
 from marketlens.sources.raw import ingest_report, read_raw
 from marketlens.sources.storage import catalog_register, parquet_overwrite
 from tests.conftest import data_root
+from tests.rawdata import buyer, raw_tables
 
 HEADERS = {
     "order_reviews": "review_id,order_id,review_score,review_comment_title,review_comment_message,"
@@ -169,3 +170,8 @@ def test_duplicate_dimension_keys_stop_the_build(spark):
     dim = spark.createDataFrame([("c1", 1), ("c1", 1), ("c2", 2)], "customer_id string, customer_key long")
     with pytest.raises(KeyCheckError, match="dim_customer.customer_id"):
         check_unique_keys({"dim_customer": dim})
+
+
+def test_zip_with_a_line_break_is_quarantined(spark, scratch):
+    raw = raw_tables(spark, buyers=[buyer("c1", "p", "01000\n"), buyer("c2", "p", "01000")])
+    assert [tuple(r) for r in quarantine_raw(spark, raw, scratch).collect()] == [("buyers", "bad_zip", 1)]
