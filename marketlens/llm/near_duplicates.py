@@ -24,6 +24,7 @@ from marketlens.llm.words import blocks, mixed
 BATCH = 32
 MISS = 1e-5
 STAR_ROUNDS = 2
+BLOCK_NODES = 400
 BROADCAST_IDS = 1_000_000
 
 DESCRIBED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
@@ -44,11 +45,15 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
         ], [field.split()[0] for field in DESCRIBED.split(", ")])
 
 
+NODES = "node long, signature binary, shingles array<long>"
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         found, at = shingle_sets(batch.column("text"), words)
         lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(found.astype(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["node", "shingles"])
+        signature = pa.array([row.tobytes() for row in signatures(found, at)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), signature, lists], ["node", "signature", "shingles"])
 
 
 def least_matches(similarity: float, miss: float, batch: int = BATCH, hashes: int = HASHES) -> list[int]:
@@ -99,12 +104,96 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     per_cent = round(100 * similarity)
     both = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        _with_sides(pairs, sets)
+        _with_sides(pairs, sets.select("node", "shingles"))
         .select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b")).alias("total"))
         .where(100 * F.col("both") >= per_cent * (F.col("total") - F.col("both"))).select("a", "b")
     )
 
 
+def _compare_blocks(left: pa.StructArray, right: pa.StructArray, similarity: float, needed: list[int]) -> list[tuple[int, int]]:
+    """Links between the nodes of two blocks that are in different components.
+
+    Once a link has joined two components, no more pairs between them are compared.
+    """
+    sides = [(x.field("node").to_numpy(), x.field("component").to_numpy(), x.field("shingles"),
+              np.frombuffer(b"".join(x.field("signature").to_pylist()), np.uint16).reshape(-1, HASHES)) for x in (left, right)]
+    (one, group, sets, signed), (two, others, other_sets, other_signed) = sides
+    size, other_size = (np.diff(x.offsets.to_numpy()) for x in (sets, other_sets))
+    near = np.minimum.outer(size, other_size) >= (similarity - 1e-9) * np.maximum.outer(size, other_size)
+    a, b = np.nonzero(near & (group[:, None] != others))
+    matches = np.zeros(len(a), np.int64)
+    for i, least in enumerate(needed):
+        part = slice(i * BATCH, (i + 1) * BATCH)
+        matches = matches + (signed[a, part] == other_signed[b, part]).sum(axis=1)
+        stays = matches >= least
+        a, b, matches = a[stays], b[stays], matches[stays]
+
+    joined: dict[int, int] = {}
+
+    def component(x: int) -> int:
+        while x in joined:
+            x = joined[x]
+        return x
+
+    links = []
+    for i in np.argsort(-matches, kind="stable").tolist():
+        x, y = component(int(group[a[i]])), component(int(others[b[i]]))
+        if x != y:
+            ours, theirs = sets[int(a[i])].values.to_numpy(), other_sets[int(b[i])].values.to_numpy()
+            both = len(np.intersect1d(ours, theirs, assume_unique=True))
+            if 100 * both >= round(100 * similarity) * (len(ours) + len(theirs) - both):
+                joined[x] = y
+                links.append((int(one[a[i]]), int(two[b[i]])))
+    return links
+
+
+def _links_between_components(apart: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """Links inside bands (band, node, component) between nodes of different components.
+
+    One side of such a pair is outside the band's largest component. These nodes are dealt
+    into blocks, and so are all nodes of the band; a task compares two blocks at a time.
+    """
+    needed = least_matches(similarity, miss)
+    # many bands hold the same nodes, and one of them is enough
+    same = apart.groupBy("band").agg(F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
+    apart = apart.join(same.groupBy("size", "nodes").agg(F.min("band").alias("band")).select("band"), "band")
+    parts = apart.groupBy("band", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("band").agg(F.max_by("component", "n").alias("largest"), F.sum("n").alias("total"), F.max("n").alias("most"))
+    apart = stored(apart.join(largest, "band").select(
+        "band", "node", "component", (F.col("component") != F.col("largest")).alias("minor"),
+        F.ceil((F.col("total") - F.col("most")) / BLOCK_NODES).alias("minor_blocks"), F.ceil(F.col("total") / BLOCK_NODES).alias("all_blocks"),
+    ), "open-nodes")
+
+    def side(rows: DataFrame, own: str, other: str, blocks_own: str, blocks_other: str, name: str) -> DataFrame:
+        dealt = rows.select(
+            "band", "node", "component", F.pmod(F.xxhash64("node"), F.col(blocks_own)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks_other) - 1)).alias(other),
+        )
+        return dealt.join(sets, "node").groupBy("band", "i", "j").agg(
+            F.collect_list(F.struct("node", "component", "signature", "shingles")).alias(name)
+        )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [link for i in range(batch.num_rows)
+                     for link in _compare_blocks(batch.column(0)[i].values, batch.column(1)[i].values, similarity, needed)]
+            a, b = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    minor = side(apart.where("minor"), "i", "j", "minor_blocks", "all_blocks", "minor")
+    every = side(apart, "j", "i", "all_blocks", "minor_blocks", "every")
+    return minor.join(every, ["band", "i", "j"]).select("minor", "every").mapInArrow(compare, "a long, b long")
+
+
+def _still_apart(banded: DataFrame, found: DataFrame | None) -> DataFrame:
+    """The bands that hold nodes of several components, with each node's component."""
+    if found is None:
+        return banded.withColumn("component", F.col("node"))
+    apart = banded.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return stored(apart.join(several.select("band"), "band"), "open-bands")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, miss: float = MISS) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id and kept.
 
@@ -134,36 +223,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     candidates = broadcast_if_small(stored(banded.select(F.col("node").alias("doc_id")).distinct(), "candidates"), BROADCAST_IDS)
     sets = stored(
         docs.join(candidates, "doc_id", "left_semi").mapInArrow(
-            lambda batches: _sets(batches, words), "node long, shingles array<long>"
+            lambda batches: _sets(batches, words), NODES
         ).dropDuplicates(["node"]),
         "candidate-sets",
     )
-    signed = nodes.select("node", "signature").dropDuplicates(["node"])
 
     links, found = None, None
-    for turn in range(STAR_ROUNDS + 1):
-        apart = banded.withColumn("component", F.col("node"))
-        if found is not None:
-            apart = banded.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            mixed_bands = apart.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            apart = stored(apart.join(mixed_bands.where("low != high").select("band"), "band"), "open-bands")
-        if turn < STAR_ROUNDS:
-            order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
-            others = apart.groupBy("band").agg(F.min_by(F.struct("node", "n", "component"), order).alias("o")).select("band", "o.*")
-        else:
-            others = apart
-        others = others.select("band", F.col("node").alias("other"), F.col("n").alias("m"), F.col("component").alias("of_other"))
-        near = (F.col("component") != F.col("of_other")) & (
-            F.least("n", "m") >= F.lit(similarity - 1e-9) * F.greatest("n", "m")
+    for turn in range(STAR_ROUNDS):
+        apart = _still_apart(banded, found)
+        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
+        leaders = apart.groupBy("band").agg(F.min_by(F.struct("node", "n", "component"), order).alias("o")).select(
+            "band", F.col("o.node").alias("other"), F.col("o.n").alias("m"), F.col("o.component").alias("of_other")
         )
-        if turn == STAR_ROUNDS:
-            near &= F.col("node") < F.col("other")
-        pairs = apart.join(others, "band").where(near).select(
+        near = F.least("n", "m") >= F.lit(similarity - 1e-9) * F.greatest("n", "m")
+        pairs = apart.join(leaders, "band").where((F.col("component") != F.col("of_other")) & near).select(
             F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
         ).distinct()
-        new = stored(_confirmed(stored(_likely(pairs, signed, similarity, miss), "likely-pairs"), sets, similarity), "links")
+        likely = stored(_likely(pairs, sets, similarity, miss), "likely-pairs")
+        new = stored(_confirmed(likely, sets, similarity), "links")
         links = new if links is None else links.unionAll(new)
         found = components(links)
+    last = _links_between_components(_still_apart(banded, found), sets, similarity, miss)
+    found = components(links.unionAll(stored(last, "links")))
 
     return classed.join(found, F.col("class_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"),
