@@ -25,6 +25,7 @@ TYPICAL = 0.1
 SLOTS = 1 << 20
 UNKNOWN = "und"
 BLOCK = 1 << 20
+COUNT_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, profile: int
     sample = known.sampleBy("lang", {k: min(1.0, sample_docs / n) for k, n in sizes.items()}, seed=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, size=COUNT_BYTES):
             langs = batch.column(0).dictionary_encode()
             for code, lang in enumerate(langs.dictionary):
                 of_lang = batch.column(1).filter(pc.equal(langs.indices, code))
