@@ -310,17 +310,16 @@ def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
         delivered(fact).join(products.select("product_key", "product_id"), "product_key")
         .select("order_id", "product_id").distinct()
     )
-    total = held.agg(F.countDistinct("order_id").alias("_n"))
+    total = held.agg(F.countDistinct("order_id")).scalar()
     per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = (
         held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("bigint").alias("orders_together"))
     )
-    lift = F.col("orders_together") * F.col("_n").cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    lift = F.col("orders_together") * total.cast("double") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
         pairs.join(per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
         .join(per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
-        .join(F.broadcast(total))
         .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
     )
