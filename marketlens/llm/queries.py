@@ -15,11 +15,13 @@ from marketlens.llm.packing import pack_documents
 from marketlens.llm.quality import adaptive_quality
 from marketlens.llm.secrets import find_secrets, learn_from_rules
 from marketlens.llm.sharding import assign_shards
+from marketlens.llm.storage import share_library
 from marketlens.llm.substrings import remove_repeats, text_digest
 from marketlens.llm.warc import normalise_archives, read_records, write_archives
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    share_library(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import scratch_path
 
 
+def share_library(spark: SparkSession) -> None:
+    """Lets the session's Python workers import the library from the folder it was loaded from."""
+    root, known = str(Path(__file__).parents[2]), spark.sparkContext.environment
+    paths = list(filter(None, known.get("PYTHONPATH", "").split(os.pathsep)))
+    if root not in paths:
+        known["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once to a fresh shared folder and read back from there.
 
