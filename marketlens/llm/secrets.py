@@ -3,13 +3,15 @@
 Fixed patterns find the well-known forms. A small character network judges every other long
 token together with the characters around it. It learns from tokens that the patterns have
 labelled, half of the time in other surroundings, so that it also knows a key where no pattern
-applies.
+applies. A table with few such tokens is helped out by a fixed series of invented ones.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,9 +36,8 @@ KINDS = ("assign", "access", "hex", "learned")
 BEFORE, VALUE, AFTER = 24, 32, 8
 WIDTH = BEFORE + VALUE + AFTER
 CODES, TAPS, FILTERS = 97, 5, 16
-SAMPLE_DOCS = 100_000
 SAMPLE_FINDINGS = 3_000
-LEAST_FINDINGS = 40
+FEW_FINDINGS = 400
 RECALL = 0.95
 
 
@@ -130,14 +131,14 @@ def train_detector(encoded: list[bytes], labels: list[bool], recall: float = REC
     """Fits the network on three quarters of the labelled tokens and its thresholds on the rest.
 
     The rest, each in the surroundings of another token, calibrates the probabilities. Each threshold is the highest that still finds
-    `recall` of the secrets, but one half at least. With under 40 tokens of either label there
-    is nothing to learn and the detector finds nothing.
+    `recall` of the secrets, but one half at least. Without tokens of both labels there is
+    nothing to learn and the detector finds nothing.
     """
     rng = np.random.default_rng(11)
     detector = Detector(rng.normal(0, 0.1, (TAPS, CODES, FILTERS)).astype(np.float32), np.full(FILTERS, 0.1, np.float32),
                         rng.normal(0, 0.3, 2 * FILTERS).astype(np.float32), 0.0)
     truth = np.array(labels, np.float32)
-    if min(truth.sum(), len(truth) - truth.sum()) < LEAST_FINDINGS:
+    if truth.all() or not truth.any():
         return detector
     codes = _codes(encoded)
     plain_places = np.flatnonzero(truth == 0)
@@ -171,33 +172,80 @@ def train_detector(encoded: list[bytes], labels: list[bool], recall: float = REC
     return detector
 
 
-def learn_from_rules(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample: int = SAMPLE_FINDINGS) -> Detector:
+def invented_tokens(secret: bool, n: int = FEW_FINDINGS) -> list[bytes]:
+    """The first `n` of a fixed series of invented tokens, encoded with their surroundings.
+
+    Secrets are random letters and digits, hexadecimal digits or base64 of 20 to 64 characters
+    in an assignment. The others are long words, names, paths, dates and ruled lines in prose.
+    """
+    rng = random.Random(17)
+    alphabets = (string.ascii_letters + string.digits, "0123456789abcdef", string.ascii_letters + string.digits + "+/",
+                 string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
+
+    def word(least: int = 2) -> str:
+        out = ""
+        while len(out) < least:
+            out += rng.choice("bcdfghklmnprstvwz") + rng.choice(("a", "e", "i", "o", "u", "er", "in", "on", "ou"))
+        return out
+
+    def plain() -> str:
+        kind = rng.randrange(6)
+        if kind < 2:
+            return word(16)
+        if kind == 5:
+            return rng.choice((rng.choice("-=_") * rng.randint(16, 80), f"20{rng.randint(10, 30)}-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}_10-30-00"))
+        return rng.choice("/_-").join(word(5) for _ in range(rng.randint(4, 9)))
+
+    out = []
+    for _ in range(n):
+        before, after = (" ".join(word(rng.randint(2, 9)) for _ in range(6)) for _ in range(2))
+        if secret:
+            name, sign = rng.choice(("password", "secret", "token", "api_key", "apikey")), rng.choice((' = "', ": ", '": "', "='"))
+            before, token, after = f"{before} {name}{sign}", "".join(rng.choices(rng.choice(alphabets), k=rng.randint(20, 64))), f'" {after}'
+        else:
+            before, token, after = f"{before} ", plain(), f"{rng.choice((' ', '. ', ', '))}{after}"
+        out.append(_encoded(before + token + after, len(before), len(before) + len(token)))
+    return out
+
+
+def learn_from_rules(docs: DataFrame, sample: int = SAMPLE_FINDINGS) -> Detector:
     """A detector for `docs` (text), trained on tokens that the patterns label.
 
     Tokens inside an assignment or access key are secrets and all others are not, but for
-    hexadecimal ones, which stay out as they may be either. It takes them from about
-    `sample_docs` texts, and at most `sample` of each label.
+    hexadecimal ones, which stay out as they may be either. All texts are searched for them;
+    of each label, the `sample` different ones with the lowest hashes are used. A label with
+    under 400 is filled up with invented tokens.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[dict[int, bytes], dict[int, bytes]] = ({}, {})
         for batch in blocks(batches):
-            rows = []
             for text in filter(None, batch.column("text").to_pylist()):
-                spans = rule_spans(text)
-                for m in TOKEN.finditer(text):
+                tokens = list(TOKEN.finditer(text))
+                spans = rule_spans(text) if tokens else []
+                for m in tokens:
                     inside = [s.kind for s in spans if s.start < m.end() and m.start() < s.end]
                     if not inside or min(inside) < 2:
-                        rows.append((_encoded(text, *m.span()), bool(inside)))
+                        token = _encoded(text, *m.span())
+                        place = int.from_bytes(hashlib.blake2b(token, digest_size=8).digest(), "big", signed=True)
+                        held[bool(inside)][place] = token
+                        if len(held[bool(inside)]) > 2 * sample:
+                            for far in sorted(held[bool(inside)])[sample:]:
+                                del held[bool(inside)][far]
+        for secret, own in enumerate(held):
+            lowest = sorted(own)[:sample]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.bool_())], ["token", "secret"]
+                [pa.array(lowest, pa.int64()), pa.array([own[i] for i in lowest], pa.binary()), pa.array([bool(secret)] * len(lowest), pa.bool_())],
+                ["place", "token", "secret"],
             )
 
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    tokens = docs.select("text").sample(share, seed=3).mapInArrow(label, "token binary, secret boolean").distinct()
+    tokens = docs.select("text").mapInArrow(label, "place long, token binary, secret boolean").distinct()
     tokens = stored(tokens, "labelled-tokens")
     secrets, others = (
-        [bytes(r.token) for r in tokens.where(F.col("secret") == flag).orderBy(F.xxhash64("token")).limit(sample).collect()]
+        [bytes(r.token) for r in tokens.where(F.col("secret") == flag).orderBy("place").limit(sample).collect()]
         for flag in (True, False)
     )
+    secrets += invented_tokens(True, max(0, FEW_FINDINGS - len(secrets)))
+    others += invented_tokens(False, max(0, FEW_FINDINGS - len(others)))
     return train_detector(secrets + others, [True] * len(secrets) + [False] * len(others))
 
 

@@ -69,6 +69,17 @@ def test_too_few_examples_find_nothing(spark):
     assert find_secrets(df.limit(0), learn_from_rules(df.limit(0))).collect() == []
 
 
+def test_few_secrets_still_teach(spark):
+    rng = random.Random(4)
+    rows = [(i, f'{prose(rng)} token = "{key(rng)}" {prose(rng)}') for i in range(5)]
+    unseen = [(1000 + i, f"{prose(rng)} {key(rng)} {prose(rng)}") for i in range(50)]
+    clean = [(2000 + i, prose(rng, 60)) for i in range(200)]
+    df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows + unseen + clean], SCHEMA)
+    got = {r.doc_id: r.n_learned for r in find_secrets(df, learn_from_rules(df)).collect()}
+    assert sum(got[i] for i, _ in unseen) >= 40
+    assert sum(got[i] > 0 for i, _ in clean) <= 10
+
+
 def test_overlapping_spans_are_replaced_once():
     text = 'x token = "0123456789abcdef0123" y'
     assert redacted(text, rule_spans(text)) == 'x [assign removed]" y'
