@@ -12,8 +12,9 @@ import hashlib
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -35,12 +36,30 @@ KINDS = ("assign", "access", "hex", "learned")
 
 BEFORE, VALUE, AFTER = 24, 32, 8
 WIDTH = BEFORE + VALUE + AFTER
+STEP = 8
+LEARNED_CHARS = 512
 CODES, TAPS, FILTERS = 97, 5, 16
 SAMPLE_FINDINGS = 3_000
 FEW_FINDINGS = 400
 RECALL = 0.95
 
 
+WORDS = """
+about access account address after archive article background between binary board browser build business category
+center change children class client collection column comment common community company computer config connection
+content country current customer database default description design details development directory document download
+education english environment error example exchange experience express feature filter first following foreign format
+function gallery government group health history holiday image important include information instance international
+journal kitchen knowledge language level library little location management market material member method million
+module mountain national network newsletter number object office option package parameter people picture platform
+position possible private problem process product profile program project public quality question record reference
+register report request research resource response result school science search section security server settings
+shipping should simple small source special standard statement storage street string structure student support system
+table technology template through together tracking traffic translation travel understand university update upload
+user value version video weather website welcome without world write
+""".split()
+
+
 class Span(NamedTuple):
     start: int
     kind: int
@@ -60,16 +79,23 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def _encoded(text: str, start: int, end: int) -> bytes:
-    """A token and its surroundings at fixed places, one byte per character."""
-    value = text[start:end][:VALUE].ljust(VALUE, "\0")
-    around = text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + value + text[end:end + AFTER].ljust(AFTER, "\0")
-    return around.encode("latin-1", "replace")
+    """The characters before a token, those after it and the token, one byte each."""
+    around = text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[end:end + AFTER].ljust(AFTER, "\0")
+    return (around + text[start:end]).encode("latin-1", "replace")
+
+
+def _windows(encoded: bytes) -> Iterator[bytes]:
+    """The token's overlapping windows of 32 characters, each between the token's surroundings."""
+    before, after, token = encoded[:BEFORE], encoded[BEFORE:BEFORE + AFTER], encoded[BEFORE + AFTER:]
+    last = max(0, len(token) - VALUE)
+    for at in (*range(0, last, STEP), last):
+        yield before + token[at:at + VALUE].ljust(VALUE, b"\0") + after
 
 
-def _codes(encoded: list[bytes]) -> np.ndarray:
+def _codes(windows: list[bytes]) -> np.ndarray:
     """Codes 1 to 95 for printable ASCII, 96 for all else and 0 for nothing there."""
-    raw = np.frombuffer(b"".join(encoded), np.uint8).reshape(-1, WIDTH)
-    return np.where(raw == 0, 0, np.where((raw >= 32) & (raw < 127), raw - 31, 96)).astype(np.int64)
+    raw = np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WIDTH)
+    return np.where(raw == 0, 0, np.where((raw >= 32) & (raw < 127), raw - 31, 96)).astype(np.uint8)
 
 
 @dataclass
@@ -99,10 +125,13 @@ class Detector:
     def logits(self, codes: np.ndarray) -> np.ndarray:
         return self.features(codes)[0] @ self.weights + self.offset
 
+    def all_logits(self, codes: np.ndarray) -> np.ndarray:
+        """The logits of any number of windows, computed in blocks."""
+        return np.concatenate([np.zeros(0), *(self.logits(codes[i:i + 2048]) for i in range(0, len(codes), 2048))])
+
     def chances(self, codes: np.ndarray) -> np.ndarray:
         """Calibrated probabilities that the tokens are secrets."""
-        parts = [self.logits(codes[i:i + 2048]) for i in range(0, len(codes), 2048)]
-        return 1 / (1 + np.exp(-(self.scale * np.concatenate([np.zeros(0), *parts]) + self.shift)))
+        return 1 / (1 + np.exp(-(self.scale * self.all_logits(codes) + self.shift)))
 
     def step(self, codes: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the logistic loss."""
@@ -122,6 +151,22 @@ class Detector:
             self.taps[k] -= rate * (seen.T @ grad.reshape(-1, FILTERS))
 
 
+def judged(tokens: Iterable[bytes], detector: Detector) -> tuple[np.ndarray, np.ndarray]:
+    """For each encoded token, its most suspicious window's chance and whether it is all hexadecimal."""
+    windows = ((i, w) for i, token in enumerate(tokens) for w in _windows(token))
+    most: list[float] = []
+    plain: list[bool] = []
+    while part := list(islice(windows, 2048)):
+        codes = _codes([w for _, w in part])
+        for (i, _), chance, digits in zip(part, detector.chances(codes).tolist(), _hexadecimal(codes).tolist(), strict=True):
+            if i == len(most):
+                most.append(chance)
+                plain.append(digits)
+            else:
+                most[i], plain[i] = max(most[i], chance), plain[i] and digits
+    return np.array(most, float), np.array(plain, bool)
+
+
 def _hexadecimal(codes: np.ndarray) -> np.ndarray:
     value = codes[:, BEFORE:BEFORE + VALUE] + 31
     return (((value >= 48) & (value <= 57)) | ((value >= 97) & (value <= 102)) | (value == 31)).all(axis=1)
@@ -130,7 +175,8 @@ def _hexadecimal(codes: np.ndarray) -> np.ndarray:
 def train_detector(encoded: list[bytes], labels: list[bool], recall: float = RECALL, rounds: int = 12) -> Detector:
     """Fits the network on three quarters of the labelled tokens and its thresholds on the rest.
 
-    The rest, each in the surroundings of another token, calibrates the probabilities. Each threshold is the highest that still finds
+    A token counts as its most suspicious window, in training as in use. The rest, each in the
+    surroundings of another token, calibrates the probabilities. Each threshold is the highest that still finds
     `recall` of the secrets, but one half at least. Without tokens of both labels there is
     nothing to learn and the detector finds nothing.
     """
@@ -140,29 +186,36 @@ def train_detector(encoded: list[bytes], labels: list[bool], recall: float = REC
     truth = np.array(labels, np.float32)
     if truth.all() or not truth.any():
         return detector
-    codes = _codes(encoded)
-    plain_places = np.flatnonzero(truth == 0)
-
-    def moved(tokens: np.ndarray, share: float) -> np.ndarray:
-        """Codes of the tokens, some of them put where another token stands that is no secret."""
-        out, elsewhere = codes[tokens].copy(), rng.random(len(tokens)) < share
-        place = codes[rng.choice(plain_places, elsewhere.sum())]
-        place[:, BEFORE:BEFORE + VALUE] = out[elsewhere, BEFORE:BEFORE + VALUE]
-        out[elsewhere] = place
+    windows = [list(_windows(token)) for token in encoded]
+    starts = np.cumsum([0, *map(len, windows)])
+    codes = _codes([w for own in windows for w in own])
+    owner = np.repeat(np.arange(len(encoded)), np.diff(starts))
+    plain_places = starts[:-1][truth == 0]
+
+    def put(windows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Codes of the windows, each in the surroundings of the window in `places`."""
+        out = codes[places]
+        out[:, BEFORE:BEFORE + VALUE] = codes[windows, BEFORE:BEFORE + VALUE]
         return out
 
-    order = rng.permutation(len(codes))
+    order = rng.permutation(len(encoded))
     held, used = order[:len(order) // 4], order[len(order) // 4:]
     for turn in range(rounds):
+        top = np.lexsort((detector.all_logits(codes), owner))[starts[1:] - 1]
         for part in np.array_split(rng.permutation(used), max(1, len(used) // 64)):
-            detector.step(moved(part, 0.5), truth[part], 1.0 / (1 + turn / 5))
-    tested = moved(held, 1.0)
-    logits, known = detector.logits(tested), truth[held]
+            # half of them go where a token stands that is no secret
+            places = np.where(rng.random(len(part)) < 0.5, rng.choice(plain_places, len(part)), top[part])
+            detector.step(put(top[part], places), truth[part], 1.0 / (1 + turn / 5))
+    sizes = np.diff(starts)[held]
+    first = np.cumsum(sizes) - sizes
+    tested = put(np.arange(sizes.sum()) + np.repeat(starts[held] - first, sizes), np.repeat(rng.choice(plain_places, len(held)), sizes))
+    logits, known = np.maximum.reduceat(detector.all_logits(tested), first), truth[held]
     for _ in range(500):
         error = 1 / (1 + np.exp(-(detector.scale * logits + detector.shift))) - known
         detector.scale -= 0.05 * float((error * logits).mean())
         detector.shift -= 0.05 * float(error.mean())
-    chances, plain = detector.chances(tested), _hexadecimal(tested)
+    chances = np.maximum.reduceat(detector.chances(tested), first)
+    plain = np.logical_and.reduceat(_hexadecimal(tested), first)
     secret = known > 0
     limits = []
     for group in (plain, ~plain):
@@ -183,9 +236,9 @@ def invented_tokens(secret: bool, n: int = FEW_FINDINGS) -> list[bytes]:
                  string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
 
     def word(least: int = 2) -> str:
-        out = ""
+        out = rng.choice(WORDS) if rng.random() < 0.7 else ""
         while len(out) < least:
-            out += rng.choice("bcdfghklmnprstvwz") + rng.choice(("a", "e", "i", "o", "u", "er", "in", "on", "ou"))
+            out += rng.choice(WORDS) if rng.random() < 0.2 else rng.choice("bcdfghklmnprstvwz") + rng.choice(("a", "e", "i", "o", "u", "er", "in", "on", "ou"))
         return out
 
     def plain() -> str:
@@ -214,7 +267,7 @@ def learn_from_rules(docs: DataFrame, sample: int = SAMPLE_FINDINGS) -> Detector
     Tokens inside an assignment or access key are secrets and all others are not, but for
     hexadecimal ones, which stay out as they may be either. All texts are searched for them;
     of each label, the `sample` different ones with the lowest hashes are used. A label with
-    under 400 is filled up with invented tokens.
+    under 400 is filled up with invented tokens. Tokens teach with their first 512 characters.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[dict[int, bytes], dict[int, bytes]] = ({}, {})
@@ -225,7 +278,7 @@ def learn_from_rules(docs: DataFrame, sample: int = SAMPLE_FINDINGS) -> Detector
                 for m in tokens:
                     inside = [s.kind for s in spans if s.start < m.end() and m.start() < s.end]
                     if not inside or min(inside) < 2:
-                        token = _encoded(text, *m.span())
+                        token = _encoded(text, *m.span())[:BEFORE + AFTER + LEARNED_CHARS]
                         place = int.from_bytes(hashlib.blake2b(token, digest_size=8).digest(), "big", signed=True)
                         held[bool(inside)][place] = token
                         if len(held[bool(inside)]) > 2 * sample:
@@ -253,9 +306,8 @@ def all_spans(texts: list[str], detector: Detector) -> list[list[Span]]:
     """Pattern matches of each text, and the tokens outside them that the network finds."""
     found = [rule_spans(text) for text in texts]
     tokens = [(i, m.start(), m.end()) for i, text in enumerate(texts) for m in TOKEN.finditer(text)]
-    codes = _codes([_encoded(texts[i], a, b) for i, a, b in tokens])
-    limits = np.where(_hexadecimal(codes), *detector.thresholds)
-    for n in np.flatnonzero(detector.chances(codes) >= limits):
+    chances, plain = judged((_encoded(texts[i], a, b) for i, a, b in tokens), detector)
+    for n in np.flatnonzero(chances >= np.where(plain, *detector.thresholds)):
         i, a, b = tokens[n]
         if not any(s.start < b and a < s.end for s in found[i] if s.kind < 3):
             found[i].append(Span(a, 3, b))

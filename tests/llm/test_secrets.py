@@ -5,8 +5,8 @@ import random
 import re
 import string
 
-from marketlens.llm.secrets import (find_secrets, learn_from_rules, redact_secrets, redacted, rule_spans,
-                                    train_detector)
+from marketlens.llm.secrets import (all_spans, find_secrets, invented_tokens, learn_from_rules, redact_secrets, redacted,
+                                    rule_spans, train_detector)
 
 SCHEMA = "doc_id long, text string, spans string, token int"
 PATTERNS = [
@@ -80,6 +80,17 @@ def test_few_secrets_still_teach(spark):
     assert sum(got[i] > 0 for i, _ in clean) <= 10
 
 
+def test_secret_at_the_end_of_a_long_token():
+    rng = random.Random(7)
+    detector = train_detector(invented_tokens(True) + invented_tokens(False), [True] * 400 + [False] * 400)
+    path = "hooks/services/incoming/messages/channel/"
+    words = lambda: " ".join(rng.choices("the hook sends every message of a channel to one address".split(), k=12))
+    texts = [f"{words()} {path}{key(rng)} {words()}" for _ in range(50)]
+    harmless = [f"{words()} {path}general/announcements {words()}" for _ in range(50)]
+    assert sum(map(bool, all_spans(texts, detector))) >= 40
+    assert sum(map(bool, all_spans(harmless, detector))) <= 5
+
+
 def test_overlapping_spans_are_replaced_once():
     text = 'x token = "0123456789abcdef0123" y'
     assert redacted(text, rule_spans(text)) == 'x [assign removed]" y'
