@@ -302,14 +302,22 @@ def learn_from_rules(docs: DataFrame, sample: int = SAMPLE_FINDINGS) -> Detector
     return train_detector(secrets + others, [True] * len(secrets) + [False] * len(others))
 
 
+def _covered(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether pattern matches together cover every character from start to end."""
+    for s in sorted(spans):
+        if s.kind < 3 and s.start <= start:
+            start = max(start, s.end)
+    return start >= end
+
+
 def all_spans(texts: list[str], detector: Detector) -> list[list[Span]]:
-    """Pattern matches of each text, and the tokens outside them that the network finds."""
+    """Pattern matches of each text, and the tokens that the network finds and they don't cover."""
     found = [rule_spans(text) for text in texts]
     tokens = [(i, m.start(), m.end()) for i, text in enumerate(texts) for m in TOKEN.finditer(text)]
     chances, plain = judged((_encoded(texts[i], a, b) for i, a, b in tokens), detector)
     for n in np.flatnonzero(chances >= np.where(plain, *detector.thresholds)):
         i, a, b = tokens[n]
-        if not any(s.start < b and a < s.end for s in found[i] if s.kind < 3):
+        if not _covered(a, b, found[i]):
             found[i].append(Span(a, 3, b))
     return [sorted(spans) for spans in found]
 

@@ -91,6 +91,17 @@ def test_secret_at_the_end_of_a_long_token():
     assert sum(map(bool, all_spans(harmless, detector))) <= 5
 
 
+def test_secret_beside_a_pattern_match():
+    rng = random.Random(3)
+    detector = train_detector(invented_tokens(True) + invented_tokens(False), [True] * 400 + [False] * 400)
+    text = f"the pair AKIA{'Q7ZX' * 4}/{key(rng, 40)} opens it"
+    spans, = all_spans([text], detector)
+    assert [s.kind for s in spans] == [1, 3]
+    assert redacted(text, spans) == "the pair [access removed] opens it"
+    covered = f'password = "{key(rng, 40)}"'
+    assert all_spans([covered], detector) == [rule_spans(covered)]
+
+
 def test_overlapping_spans_are_replaced_once():
     text = 'x token = "0123456789abcdef0123" y'
     assert redacted(text, rule_spans(text)) == 'x [assign removed]" y'
