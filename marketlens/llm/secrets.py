@@ -102,7 +102,8 @@ def _codes(windows: list[bytes]) -> np.ndarray:
 class Detector:
     """One convolution over characters, pooled inside and before the token, and a logistic unit.
 
-    Thresholds are for tokens of hexadecimal digits alone and for all others.
+    Thresholds are for tokens of hexadecimal digits alone and for all others. precision is the
+    share of secrets among the held-out tokens that reach them.
     """
 
     taps: np.ndarray
@@ -112,6 +113,7 @@ class Detector:
     scale: float = 1.0
     shift: float = 0.0
     thresholds: tuple[float, float] = (2.0, 2.0)
+    precision: float = 0.0
 
     def features(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pooled features, the convolution's output, and where each filter peaks before the token."""
@@ -177,7 +179,7 @@ def train_detector(encoded: list[bytes], labels: list[bool], recall: float = REC
 
     A token counts as its most suspicious window, in training as in use. The rest, each in the
     surroundings of another token, calibrates the probabilities. Each threshold is the highest that still finds
-    `recall` of the secrets, but one half at least. Without tokens of both labels there is
+    `recall` of the secrets, and the precision at the thresholds is measured there too. Without tokens of both labels there is
     nothing to learn and the detector finds nothing.
     """
     rng = np.random.default_rng(11)
@@ -220,8 +222,10 @@ def train_detector(encoded: list[bytes], labels: list[bool], recall: float = REC
     limits = []
     for group in (plain, ~plain):
         own = chances[secret & group] if (secret & group).sum() >= 20 else chances[secret]
-        limits.append(max(0.5, float(np.quantile(own, 1 - recall, method="lower"))) if len(own) else 2.0)
+        limits.append(float(np.quantile(own, 1 - recall, method="lower")) if len(own) else 2.0)
     detector.thresholds = tuple(limits)
+    found = chances >= np.where(plain, *limits)
+    detector.precision = float(known[found].mean()) if found.any() else 0.0
     return detector
 
 

@@ -102,6 +102,15 @@ def test_secret_beside_a_pattern_match():
     assert all_spans([covered], detector) == [rule_spans(covered)]
 
 
+def test_thresholds_keep_the_recall_when_labels_overlap():
+    """Secrets and others look alike here, and secrets are rare, so that no chance reaches one half."""
+    tokens = invented_tokens(True, 400)
+    labels = [i % 5 == 0 for i in range(400)]
+    detector = train_detector(tokens, labels)
+    assert 0 < max(detector.thresholds) < 0.5
+    assert 0 < detector.precision < 0.5
+
+
 def test_overlapping_spans_are_replaced_once():
     text = 'x token = "0123456789abcdef0123" y'
     assert redacted(text, rule_spans(text)) == 'x [assign removed]" y'
