@@ -180,10 +180,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of `docs` (text, lang, ...) whose text is in some language, all columns kept.
 
-    A null lang becomes the predicted one. Texts that are null or have no letter go.
+    A null lang becomes the predicted one, or stays null if no language was learned. Texts that
+    are null or have no letter go.
     """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
+            if not model.languages:
+                yield batch.filter(pa.array([_has_letter(text.as_py()) for text in batch.column("text")], pa.bool_()))
+                continue
             names, _ = languages_of(batch.column("text"), model)
             place = batch.schema.get_field_index("lang")
             found = pc.coalesce(batch.column("lang"), pa.array(names, batch.schema.field(place).type))

@@ -1,6 +1,6 @@
 import random
 
-from marketlens.llm.language import fit_languages, predict_languages
+from marketlens.llm.language import fit_languages, keep_languages, predict_languages
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 SYLLABLES = {"aa": "the ing ou sh er th ea".split(), "bb": "ung sch keit ü ä ß ein".split(), "cc": "ção ão nh lh os ar".split()}
@@ -42,3 +42,9 @@ def test_more_languages_than_one_slot_holds(spark):
     got = predict_languages(frame(spark, rows), fit_languages(frame(spark, rows))).collect()
     expected = {i: k for i, _, k in rows}
     assert all(r.lang_pred == expected[r.doc_id] for r in got)
+
+
+def test_table_without_any_lang_is_kept(spark):
+    docs = frame(spark, [(1, "some words", None), (2, "日本", None), (3, "12 — 3", None), (4, None, None)])
+    got = keep_languages(docs, fit_languages(docs)).collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "some words", None), (2, "日本", None)]
