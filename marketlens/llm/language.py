@@ -153,8 +153,8 @@ def languages_of(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.n
     best = shares.argmax(axis=1)
     score = shares[np.arange(len(best)), best]
     names = [(*model.languages, UNKNOWN)[i] for i in best]
-    for i in np.flatnonzero(score < 0.05):  # letters leave traces, so few texts need a look
-        if not _has_letter(texts[int(i)].as_py()):
+    for i, text in enumerate(texts):
+        if not _has_letter(text.as_py()):
             names[i], score[i] = UNKNOWN, 0.0
     return names, score
 

@@ -48,3 +48,11 @@ def test_table_without_any_lang_is_kept(spark):
     docs = frame(spark, [(1, "some words", None), (2, "日本", None), (3, "12 — 3", None), (4, None, None)])
     got = keep_languages(docs, fit_languages(docs)).collect()
     assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "some words", None), (2, "日本", None)]
+
+
+def test_punctuation_beyond_ascii_is_no_language(spark):
+    rng = random.Random(3)
+    rows = [(i, prose("aa", 40, rng).replace(" ", " — "), "aa") for i in range(20)]
+    model = fit_languages(frame(spark, rows))
+    got = predict_languages(frame(spark, [(1, " — " * 9, None), (2, "“ — ” • —", None), (3, " — " * 9 + "the", None)]), model)
+    assert {r.doc_id: (r.lang_pred, r.score > 0) for r in got.collect()} == {1: ("und", False), 2: ("und", False), 3: ("aa", True)}
