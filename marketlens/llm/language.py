@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import stored
 from marketlens.llm.words import blocks, mixed, text_bytes
 
 GRAM = 5
@@ -26,6 +27,7 @@ SLOTS = 1 << 20
 UNKNOWN = "und"
 BLOCK = 1 << 20
 COUNT_BYTES = 8 << 20
+LIMIT_DOCS = 4_000
 
 
 @dataclass(frozen=True)
@@ -127,29 +129,30 @@ def _has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def shares_of(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    """For each text and language, the share of n-grams that the language contains.
+def shares_of(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """For each text and language, the share of n-grams that the language contains; and their number.
 
     Filters also answer yes to some n-grams they never saw; that expected part is taken off.
     """
-    out = np.zeros((len(texts), len(model.languages)))
+    out, size = np.zeros((len(texts), len(model.languages))), np.ones(len(texts), np.int64)
     bits = 8 * model.slots.itemsize
     for first, grams, starts in _grams(texts):
         valid = grams >= 0
         one, two = _places(grams)
         total = np.maximum(1, np.add.reduceat(valid, starts, dtype=np.int64))
+        size[first:first + len(starts)] = total
         for row, slots in enumerate(model.slots):
             found = (slots[one] & slots[two]) * valid
             for i in range(row * bits, min(len(model.languages), (row + 1) * bits)):
                 hits = np.add.reduceat(found >> slots.dtype.type(i % bits) & slots.dtype.type(1), starts, dtype=np.int64)
                 rate = model.false_hits[i]
                 out[first:first + len(starts), i] = np.clip((hits / total - rate) / (1 - rate), 0, 1)
-    return out
+    return out, size
 
 
 def languages_of(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
     """The language of each text and the share of its n-grams that the language contains."""
-    shares = shares_of(texts, model) if model.languages else np.zeros((len(texts), 1))
+    shares = shares_of(texts, model)[0] if model.languages else np.zeros((len(texts), 1))
     best = shares.argmax(axis=1)
     score = shares[np.arange(len(best)), best]
     names = [(*model.languages, UNKNOWN)[i] for i in best]
@@ -177,20 +180,69 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def fit_limits(docs: DataFrame, sample_docs: int = LIMIT_DOCS) -> dict[str, float]:
+    """The least share of n-grams with which a text counts as being in each language of `docs`.
+
+    It is half the median share of the language's texts, which few wrongly labelled ones can't
+    move. About `sample_docs` texts of each language are dealt into two halves, copies to the
+    same one, and each half is measured with filters learned from the other.
+    """
+    known = docs.where("text is not null and lang is not null").select("lang", "text")
+    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sample = stored(known.sampleBy("lang", {k: min(1.0, sample_docs / n) for k, n in sizes.items()}, seed=2), "language-sample")
+
+    def measured(part: DataFrame, model: LanguageModel) -> DataFrame:
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in blocks(batches):
+                shares, _ = shares_of(batch.column("text"), model)
+                own = _places_of(batch.column("lang"), model)
+                share = np.where(own >= 0, np.column_stack([shares, np.zeros(len(own))])[np.arange(len(own)), own], 0)
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(share)], ["lang", "share"])
+
+        return part.mapInArrow(measure, "lang string, share double")
+
+    half = F.xxhash64("text") % 2 == 0
+    one, two = sample.where(half), sample.where(~half)
+    shares = measured(one, fit_languages(two)).unionAll(measured(two, fit_languages(one)))
+    return {r.lang: r.middle / 2 for r in shares.groupBy("lang").agg(F.percentile_approx("share", 0.5).alias("middle")).collect()}
+
+
+def _places_of(langs: pa.Array, model: LanguageModel) -> np.ndarray:
+    """Each lang's place in the model, -1 for null and unknown ones."""
+    return pc.index_in(langs, pa.array(model.languages, langs.type)).fill_null(-1).to_numpy(zero_copy_only=False)
+
+
+def keep_languages(docs: DataFrame, model: LanguageModel, limits: dict[str, float]) -> DataFrame:
     """The rows of `docs` (text, lang, ...) whose text is in some language, all columns kept.
 
-    A null lang becomes the predicted one, or stays null if no language was learned. Texts that
-    are null or have no letter go.
+    Texts that are null or have no letter go, and so do those that hold clearly less than the
+    limit of n-grams both of the given lang and of the predicted one. "Clearly" leaves room for
+    chance, so that short texts stay. The predicted lang replaces a null one, and a given one
+    that the text clearly isn't in while it reaches the predicted one's limit. Without a learned
+    language every text with a letter stays as it is. A model learned from some 100 texts of a
+    language also knows the odd ones among them, so these stay.
     """
+    least = np.array([*(limits.get(lang, 0.0) for lang in model.languages), 0.0])
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
+            texts, given = batch.column("text"), batch.column("lang")
+            letters = np.array([_has_letter(text.as_py()) for text in texts], bool)
             if not model.languages:
-                yield batch.filter(pa.array([_has_letter(text.as_py()) for text in batch.column("text")], pa.bool_()))
+                yield batch.filter(pa.array(letters))
                 continue
-            names, _ = languages_of(batch.column("text"), model)
+            shares, size = shares_of(texts, model)
+            rows, best, own = np.arange(len(texts)), shares.argmax(axis=1), _places_of(given, model)
+            # Hoeffding's bound at one in a thousand; n-grams overlap, so only every fifth counts
+            chance = np.sqrt(np.log(1000) / 2 * GRAM / size)
+            score = shares[rows, best]
+            in_best = score + chance >= least[best]
+            in_own = (own >= 0) & (shares[rows, own] + chance >= least[own])
+            wrong = (own >= 0) & ~in_own & (score >= least[best])
+            new = wrong | (given.is_null().to_numpy(zero_copy_only=False) & (score > 0))
+            predicted = pa.array(model.languages, given.type).take(pa.array(best))
             place = batch.schema.get_field_index("lang")
-            found = pc.coalesce(batch.column("lang"), pa.array(names, batch.schema.field(place).type))
-            yield batch.set_column(place, "lang", found).filter(pa.array([name != UNKNOWN for name in names]))
+            found = pc.if_else(pa.array(new), predicted, given)
+            yield batch.set_column(place, batch.schema.field(place), found).filter(pa.array(letters & (in_best | in_own)))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,6 +1,6 @@
 import random
 
-from marketlens.llm.language import fit_languages, keep_languages, predict_languages
+from marketlens.llm.language import fit_languages, fit_limits, keep_languages, predict_languages
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 SYLLABLES = {"aa": "the ing ou sh er th ea".split(), "bb": "ung sch keit ü ä ß ein".split(), "cc": "ção ão nh lh os ar".split()}
@@ -46,7 +46,7 @@ def test_more_languages_than_one_slot_holds(spark):
 
 def test_table_without_any_lang_is_kept(spark):
     docs = frame(spark, [(1, "some words", None), (2, "日本", None), (3, "12 — 3", None), (4, None, None)])
-    got = keep_languages(docs, fit_languages(docs)).collect()
+    got = keep_languages(docs, fit_languages(docs), fit_limits(docs)).collect()
     assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(1, "some words", None), (2, "日本", None)]
 
 
@@ -56,3 +56,14 @@ def test_punctuation_beyond_ascii_is_no_language(spark):
     model = fit_languages(frame(spark, rows))
     got = predict_languages(frame(spark, [(1, " — " * 9, None), (2, "“ — ” • —", None), (3, " — " * 9 + "the", None)]), model)
     assert {r.doc_id: (r.lang_pred, r.score > 0) for r in got.collect()} == {1: ("und", False), 2: ("und", False), 3: ("aa", True)}
+
+
+def test_foreign_texts_go_and_wrong_langs_are_corrected(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(k, 200, rng), k) for i, k in enumerate(["aa", "bb", "cc"] * 60)]
+    foreign = " ".join("".join(rng.choices(["wz", "kx", "jy", "vq", "pf"], k=3)) for _ in range(300))
+    odd = [(1000, foreign, "aa"), (1001, foreign, None), (1002, prose("bb", 200, rng), "aa"), (1003, prose("cc", 200, rng), None),
+           (1004, "kxwz", "bb"), (1005, "kxwz", None)]
+    train = frame(spark, rows)
+    got = {r.doc_id: r.lang for r in keep_languages(frame(spark, rows + odd), fit_languages(train), fit_limits(train)).collect()}
+    assert got == {i: k for i, _, k in rows} | {1002: "bb", 1003: "cc", 1004: "bb", 1005: got[1005]}
