@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a passage within k edits of a text of m characters shares at least
 m - q + 1 - k * q of its q-grams, on diagonals that drift by at most k. Shared q-grams are
-counted in overlapping bands of diagonals; only bands that reach the bound are aligned.
+counted in overlapping bands of diagonals; only bands that reach the bound are aligned. Parts of
+long benchmark texts are found the same way, by overlapping segments of a fixed length.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from marketlens.llm.words import blocks
 
 GRAM = 10
 EDIT_SHARE = 0.05
+LONG_ITEM = 250
+SEGMENT, STEP = 100, 50
 ITEM_CHARS = 20_000_000
 TABLE_BITS = 22
 TEXT_BLOCK = 2 << 20
@@ -67,6 +70,9 @@ class ItemIndex:
         size = np.array([len(p) for p in self.points], np.int64)
         self.edits = np.minimum((size * edit_share).astype(np.int64), (size - GRAM) // GRAM)
         self.least = size - GRAM + 1 - self.edits * GRAM
+        self.part_edits = min(int(SEGMENT * edit_share), (SEGMENT - GRAM) // GRAM)
+        self.part_least = SEGMENT - GRAM + 1 - self.part_edits * GRAM
+        self.long = size > LONG_ITEM
         grams = [gram_hashes(p) for p in self.points]
         hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
@@ -76,26 +82,41 @@ class ItemIndex:
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[hashes >> np.uint32(32 - TABLE_BITS)] = True
 
-    def bands(self, points: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, first diagonal) of the bands that share enough q-grams with an item.
+    def bands(self, points: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(item, begin, end, first diagonal) of the bands that share enough q-grams with an item's part.
 
-        A band is twice as wide as the drift that the item's edits allow, plus two, and
-        starts in the middle of the one before.
+        First come whole items, then segments of long ones. A band is twice as wide as the drift
+        that the part's edits allow, plus two, and starts in the middle of the one before.
         """
         hashes = gram_hashes(points)
         place = np.flatnonzero(self.known[hashes >> np.uint32(32 - TABLE_BITS)])
         low, high = (np.searchsorted(self.hashes, hashes[place], side) for side in ("left", "right"))
         count = high - low
         entry = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        item = self.item[entry]
-        width = self.edits[item] + 1
+        item, at = self.item[entry], self.at[entry]
         # a passage that begins before the text has negative diagonals
-        band = (np.repeat(place, count) - self.at[entry]) // width
+        diagonal = np.repeat(place, count) - at
         far = len(points) + int(max(map(len, self.points))) + 2
-        key, shared = np.unique(np.concatenate([item * 2 * far + band + far, item * 2 * far + band - 1 + far]), return_counts=True)
-        item, band = key // (2 * far), key % (2 * far) - far
-        for i in np.flatnonzero(shared >= self.least[item]):
-            yield int(item[i]), int(band[i] * (self.edits[item[i]] + 1))
+        found, band, shared = _counted(item, diagonal // (self.edits[item] + 1), far)
+        for i in np.flatnonzero(shared >= self.least[found]):
+            yield int(found[i]), 0, len(self.points[found[i]]), int(band[i] * (self.edits[found[i]] + 1))
+        # a segment's q-grams lie in one of the item's wider bands, so few items need a closer look
+        for one in np.unique(found[self.long[found] & (shared >= self.part_least)]):
+            own, last = np.flatnonzero(item == one), len(self.points[one]) - SEGMENT
+            own = own[np.argsort(at[own], kind="stable")]
+            begins = np.append(np.arange(0, last, STEP), last)
+            for begin in begins.tolist():
+                inside = own[slice(*np.searchsorted(at[own], (begin, begin + SEGMENT - GRAM + 1)))]
+                _, band, shared = _counted(item[inside], diagonal[inside] // (self.part_edits + 1), far)
+                for first in band[shared >= self.part_least]:
+                    yield int(one), begin, begin + SEGMENT, int(first * (self.part_edits + 1))
+
+
+def _counted(item: np.ndarray, band: np.ndarray, far: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items, bands and their numbers of q-grams; each q-gram lies in its band and in the one before."""
+    key = item * 2 * far + band + far
+    key, shared = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+    return key // (2 * far), key % (2 * far) - far, shared
 
 
 def align(item: np.ndarray, points: np.ndarray, low: int, high: int, free_start: bool = True) -> tuple[int, int]:
@@ -122,16 +143,33 @@ def align(item: np.ndarray, points: np.ndarray, low: int, high: int, free_start:
     return int(row[best]), best + low + len(item)
 
 
+def _passage(text: np.ndarray, points: np.ndarray, low: int, high: int, k: int) -> tuple[int, int, int] | None:
+    """(start, end, edits) of the passage between two diagonals that is within k edits of `text`."""
+    edits, end = align(text, points, low - k, high + k)
+    if edits > k:
+        return None
+    begin = max(0, end - len(text) - k)
+    _, back = align(text[::-1], points[begin:end][::-1], -k, k, free_start=False)
+    return end - back, end, edits
+
+
 def find_items(points: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int, int]]:
-    """(item, start, end, edits) of the passages close enough to an item, the best of those that overlap."""
-    found = []
-    for item, low in index.bands(points):
-        text, k = index.points[item], int(index.edits[item])
-        edits, end = align(text, points, low - k, low + 2 * k + 1 + k)
-        if edits <= k:
-            begin = max(0, end - len(text) - k)
-            _, back = align(text[::-1], points[begin:end][::-1], -k, k, free_start=False)
-            found.append((item, end - back, end, edits))
+    """(item, start, end, edits) of the passages close enough to an item, the best of those that overlap.
+
+    Elsewhere, segments of a long item that follow each other make up one passage.
+    """
+    found, parts = [], []
+    for item, first, last, low in index.bands(points):
+        text = index.points[item]
+        whole = last - first == len(text)
+        k = int(index.edits[item]) if whole else index.part_edits
+        if not whole and any(i == item and a < low + last and low + first < b for i, a, b, _ in found):
+            continue
+        if match := _passage(text[first:last], points, low + first, low + first + 2 * k + 1, k):
+            if whole:
+                found.append((item, *match))
+            else:
+                parts.append((item, *match, first, last))
     found.sort()
     best: list[tuple[int, int, int, int]] = []
     for match in found:
@@ -139,7 +177,26 @@ def find_items(points: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int
             best[-1] = min(best[-1], match, key=lambda x: x[3])
         else:
             best.append(match)
-    return best
+    return sorted(best + _joined(sorted(set(parts)), points, index))
+
+
+def _joined(parts: list[tuple[int, int, int, int, int, int]], points: np.ndarray, index: ItemIndex) -> list[tuple[int, int, int, int]]:
+    """Passages of segments (item, start, end, edits, first, last) that adjoin in the text and in the item."""
+    runs: list[list[int]] = []
+    for item, start, end, edits, first, last in parts:
+        run = next((r for r in reversed(runs) if r[0] == item and start <= r[2] and r[4] <= first <= r[5]
+                    and abs((start - first) - (r[2] - r[5])) <= 2 * index.part_edits), None)
+        if run:
+            run[2], run[3], run[5] = max(run[2], end), run[3] + edits, max(run[5], last)
+        else:
+            runs.append([item, start, end, edits, first, last])
+    out = []
+    for item, start, end, edits, first, last in runs:
+        # the segments' own edits leave room for the whole run's, as it is made up of them
+        k = edits + abs((end - start) - (last - first))
+        match = _passage(index.points[item][first:last], points, start, start, k)
+        out.append((item, *(match or (start, end, edits))))
+    return out
 
 
 def _slices(items: DataFrame, limit: int) -> Iterator[list[tuple[int | None, str]]]:
@@ -159,7 +216,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, edit_share: float = ED
     """Passages of `docs` (doc_id, text) that repeat a text of `benchmark` (item_id, text).
 
     One row per passage: doc_id, item_id, start and end in characters, and its edits, at most
-    `edit_share` of the item's length. Letter case and kinds of white space make no difference.
+    `edit_share` of the item's length. Of items over 250 characters, parts are reported too, if
+    they hold a segment of 100 characters with as few edits; every part of 150 holds one. Letter case and kinds of white space make no difference.
     Benchmark texts that are null or under ten characters prove nothing and are not searched;
     null documents hold nothing; repeated rows on either side are reported each; other columns
     are ignored. A benchmark over 20 million characters is searched in several passes.

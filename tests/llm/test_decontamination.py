@@ -64,3 +64,20 @@ def test_odd_rows(spark):
     got = run(spark, docs, [(1, None), (2, ""), (3, "short"), (None, item), (9, item)])
     assert sorted((r.doc_id or 0, r.item_id or 0) for r in got) == [(0, 0), (0, 9), (4, 0), (4, 0), (4, 9), (4, 9), (5, 0), (5, 9)]
     assert run(spark, [], [(1, item)]) == [] and run(spark, [(1, item)], []) == []
+
+
+def test_parts_of_long_items(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghiklmnoprstu", k=rng.randint(2, 8))) for _ in range(n))
+    item, other = prose(300), prose(300)
+    docs = [(1, f"{other[:90]}#{item[420:900]}#{other[:50]}"), (2, other[:60] + "#" + item[:160]), (3, item[-200:]), (4, f"# {item} #"),
+            (5, prose(5) + item[500:540]), (6, "#" * 30 + item[200:400] + "q" + item[400:600])]
+    got = {}
+    for r in run(spark, docs, [(7, item)]):
+        got.setdefault(r.doc_id, []).append((r.start, r.end, r.edits))
+    assert sorted(got) == [1, 2, 3, 4, 6] and all(len(x) == 1 for x in got.values())
+    (a, b, edits), = got[1]
+    assert 91 <= a <= 141 and 521 <= b <= 571 and edits <= 10
+    assert got[4] == [(2, 2 + len(item), 0)] and got[3][0][1] == 200
+    (a, b, edits), = got[6]
+    assert a <= 80 and b >= 381 and 1 <= edits <= 10
