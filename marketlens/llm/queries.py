@@ -12,13 +12,20 @@ from marketlens.llm.language import fit_languages, predict_languages
 from marketlens.llm.language_model import backoff_scores
 from marketlens.llm.near_duplicates import near_duplicates
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.phrases import mine_phrases
 from marketlens.llm.quality import adaptive_quality
 from marketlens.llm.secrets import find_secrets, learn_from_rules
 from marketlens.llm.sharding import assign_shards
 from marketlens.llm.storage import share_library
 from marketlens.llm.substrings import remove_repeats, text_digest
+from marketlens.llm.urls import ListRule, judge_urls
 from marketlens.llm.warc import normalise_archives, read_records, write_archives
 
+URL_RULES = (
+    ListRule("block", "net"), ListRule("allow", "example.net", "/en/"),
+    ListRule("block", "example.com", "/de/"), ListRule("allow", "org", "/fr/"),
+)
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     share_library(spark)
@@ -89,3 +96,13 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How usual every document's wording is, by word pairs of the whole table."""
     return backoff_scores(_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return mine_phrases(_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is blocked, by a list of hosts and paths and by rules learned from it."""
+    return judge_urls(_table(spark, root, "pages"), URL_RULES)

@@ -52,13 +52,21 @@ def blocks(batches: Iterator[pa.RecordBatch], texts: str = "text", size: int = B
             first = last
 
 
-def split_words(texts: pa.Array) -> Words:
-    """All words of the texts; null texts have none."""
+@lru_cache(4)
+def byte_table(members: bytes) -> np.ndarray:
+    """For each byte value, whether it is among `members`."""
+    return np.isin(np.arange(256), np.frombuffer(members, np.uint8))
+
+
+def split_words(texts: pa.Array, breaks: bytes = b"") -> Words:
+    """All words of the texts; null texts have none. Words also end at the bytes `breaks`."""
     raw, at = text_bytes(texts)
     if not raw.size:
         none = np.zeros(0, np.int64)
         return Words(raw, none, none, none)
     solid = (raw != 32) & ((raw < 9) | (raw > 13))
+    if breaks:
+        solid &= ~byte_table(breaks)[raw]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
