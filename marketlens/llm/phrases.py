@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.storage import stored
 from marketlens.llm.tries import PhraseTrie
-from marketlens.llm.words import blocks, byte_table, mixed, split_words, window_hashes, word_hashes
+from marketlens.llm.words import Words, blocks, byte_table, mixed, split_words, window_hashes, word_hashes
 
 LEAST = 100
 LONGEST = 5
@@ -28,31 +28,34 @@ FILTER_BITS = 27
 TRIE_PHRASES = 400_000
 TALLY_KEYS = 4_000_000
 
-COUNTS = "lang string, key long, n long"
+COUNTS = "lang string, key long, n long, mark long"
 SPELLED = "key long, lang string, words array<string>, keys array<long>, firsts array<long>, rests array<long>, inner array<long>"
 
 
 class Tally:
-    """Counts of 64-bit keys in sorted arrays."""
+    """64-bit keys with their counts and the least mark of each, in ascending order."""
 
     def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.size = 0
 
-    def add(self, keys: np.ndarray) -> None:
-        self.parts.append(np.unique(keys, return_counts=True))
-        self.size += len(self.parts[-1][0])
-
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        """All keys with their counts; they are also all that is kept."""
-        if len(self.parts) > 1:
-            keys = np.concatenate([p[0] for p in self.parts])
-            order = np.argsort(keys, kind="stable")
-            keys, counts = keys[order], np.concatenate([p[1] for p in self.parts])[order]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-            self.parts = [(keys[first], np.add.reduceat(counts, first) if len(first) else counts)]
-            self.size = len(first)
-        return self.parts[0] if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    def add(self, keys: np.ndarray, marks: np.ndarray, counts: np.ndarray | None = None) -> None:
+        order = np.argsort(keys)
+        keys, first = keys[order], np.zeros(0, np.int64)
+        if len(keys):
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            marks = np.minimum.reduceat(marks[order], first)
+            counts = np.diff(np.append(first, len(keys))) if counts is None else np.add.reduceat(counts[order], first)
+        self.parts.append((keys[first], marks, np.zeros(0, np.int64) if counts is None else counts))
+        self.size += len(first)
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All keys with marks and counts; they are also all that is kept."""
+        if len(self.parts) != 1:
+            parts, self.parts, self.size = self.parts, [], 0
+            none = np.zeros(0, np.int64)
+            self.add(*map(np.concatenate, zip((none.astype(np.uint64), none, none), *parts, strict=True)))
+        return self.parts[0]
 
 
 class KeyFilter:
@@ -83,6 +86,13 @@ def _lang_key(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
 
+def _marks(words: Words, keys: np.ndarray) -> np.ndarray:
+    """A number from 0 to 2**32 - 1 for each word's text, which follows from the text's words."""
+    heads = np.flatnonzero(np.append(True, words.row[1:] != words.row[:-1])) if len(keys) else words.row
+    sums = mixed(np.add.reduceat(keys, heads)) if len(keys) else keys
+    return np.repeat((sums >> np.uint64(32)).astype(np.int64), np.diff(np.append(heads, len(keys))))
+
+
 def _keyed(batch: pa.RecordBatch):
     """The words of a batch, each with a key for word and language, and the piece that it is in."""
     words = split_words(batch.column("text"), BREAKS)
@@ -99,22 +109,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tally, totals = Tally(), {}
     for batch in blocks(batches):
         words, keys, _, names, langs = _keyed(batch)
-        tally.add(keys)
+        tally.add(keys, np.zeros(len(keys), np.int64))
         if tally.size > TALLY_KEYS:
             tally.merged()
         per_row = np.bincount(words.row, minlength=batch.num_rows)
         for i, n in enumerate(np.bincount(langs.to_numpy(zero_copy_only=False), per_row, len(names))):
             totals[names[i]] = totals.get(names[i], 0) + int(n)
-    keys, counts = tally.merged()
-    yield _counts(keys, counts)
+    yield _counts(*tally.merged())
+    none = pa.nulls(len(totals), pa.int64())
     yield pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], ["lang", "key", "n"]
+        [pa.array(list(totals), pa.string()), none, pa.array(list(totals.values()), pa.int64()), none], ["lang", "key", "n", "mark"]
     )
 
 
-def _counts(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _counts(keys: np.ndarray, marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.nulls(len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], ["lang", "key", "n"]
+        [pa.nulls(len(keys), pa.string()), pa.array(keys.astype(np.int64)), pa.array(counts), pa.array(marks)], ["lang", "key", "n", "mark"]
     )
 
 
@@ -123,30 +133,39 @@ def _runs(piece: np.ndarray, size: int) -> np.ndarray:
     return piece[:len(piece) - size + 1] == piece[size - 1:] if len(piece) >= size else np.zeros(0, bool)
 
 
-def _pairs(keys: np.ndarray, piece: np.ndarray, frequent: KeyFilter) -> list[np.ndarray]:
+Found = list[tuple[np.ndarray, np.ndarray]]
+
+
+def _pairs(keys: np.ndarray, piece: np.ndarray, frequent: KeyFilter) -> Found:
+    """All pairs of frequent words: their keys, and where they may start."""
     fine = frequent.has(keys)
-    return [window_hashes(keys, 2)[_runs(piece, 2) & fine[:-1] & fine[1:]]] if len(keys) > 1 else []
+    return [(window_hashes(keys, 2), _runs(piece, 2) & fine[:-1] & fine[1:])] if len(keys) > 1 else []
 
 
-def _longer(keys: np.ndarray, piece: np.ndarray, frequent: KeyFilter, longest: int) -> list[np.ndarray]:
+def _longer(keys: np.ndarray, piece: np.ndarray, frequent: KeyFilter, longest: int) -> Found:
+    """The same for all phrases of 3 to `longest` words made of frequent pairs."""
     out, fine = [], frequent.has(window_hashes(keys, 2))
     for size in range(3, longest + 1):
         if len(keys) < size:
             break
         fine = fine[:len(keys) - size + 1] & frequent.has(window_hashes(keys[size - 2:], 2))
-        out.append(window_hashes(keys, size)[_runs(piece, size) & fine])
+        out.append((window_hashes(keys, size), _runs(piece, size) & fine))
     return out
 
 
-def _frequent(docs: DataFrame, found: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], least: int) -> DataFrame:
-    """key and n of the phrases that `found` takes from the words of a text, if there are `least` of them."""
+def _frequent(docs: DataFrame, found: Callable[[np.ndarray, np.ndarray], Found], least: int) -> DataFrame:
+    """key, n and mark of the phrases that `found` takes from the words of a text, if there are `least` of them.
+
+    mark is the least mark of a text that holds the phrase.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for batch in blocks(batches):
-            _, keys, piece, *_ = _keyed(batch)
-            for phrases in found(keys, piece):
-                tally.add(phrases)
+            words, keys, piece, *_ = _keyed(batch)
+            marks = _marks(words, keys)
+            for phrases, at in found(keys, piece):
+                tally.add(phrases[at], marks[:len(at)][at])
             if tally.size > TALLY_KEYS:
                 merged = tally.merged()
                 if tally.size > TALLY_KEYS // 2:
@@ -154,12 +173,15 @@ def _frequent(docs: DataFrame, found: Callable[[np.ndarray, np.ndarray], list[np
                     tally = Tally()
         yield _counts(*tally.merged())
 
-    counts = docs.mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
     return stored(counts.where(F.col("n") >= least), "frequent-phrases")
 
 
-def _spelled(docs: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
-    """Words, keys and the keys of all parts of the phrases whose keys are `wanted` (ascending)."""
+def _spelled(docs: DataFrame, wanted: np.ndarray, mark: np.ndarray, longest: int) -> DataFrame:
+    """Words, keys and the keys of all parts of the phrases whose keys are `wanted` (ascending).
+
+    They are read from the texts with each phrase's `mark`, so few tasks find the same phrase.
+    """
     size = max(15, int(32 * len(wanted)).bit_length())
     bits = np.zeros(1 << size, bool)
     bits[wanted >> np.uint64(64 - size)] = True
@@ -169,13 +191,14 @@ def _spelled(docs: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
         missing = np.ones(len(wanted), bool)
         for batch in blocks(batches):
             words, keys, piece, names, langs = _keyed(batch)
+            marks = _marks(words, keys)
             by_size = [keys, *[window_hashes(keys, n) for n in range(2, longest + 1)]]
             rows = []
             for n in range(2, longest + 1):
                 here = by_size[n - 1]
                 at = np.flatnonzero(_runs(piece, n) & quick.has(here))
                 place = np.minimum(np.searchsorted(wanted, here[at]), len(wanted) - 1)
-                hit = (wanted[place] == here[at]) & missing[place]
+                hit = (wanted[place] == here[at]) & (mark[place] == marks[at]) & missing[place]
                 place, first = np.unique(place[hit], return_index=True)
                 missing[place] = False
                 for i in at[hit][first].tolist():
@@ -214,14 +237,16 @@ def _trie_counts(docs: DataFrame, trie: PhraseTrie) -> DataFrame:
 
 
 def _counted(docs: DataFrame, candidates: DataFrame, least: int, longest: int) -> DataFrame | None:
-    """The candidates (key), spelled and counted by tries of bounded size, one pass over the texts for each."""
+    """The candidates (key, mark), spelled and counted by tries of bounded size, one pass over the texts for each."""
     slices = -(-candidates.count() // TRIE_PHRASES)
     done = []
     for i in range(slices):
-        part = candidates.where(F.pmod(F.xxhash64("key"), F.lit(slices)) == i).select("key").toPandas()["key"]
+        part = candidates.where(F.pmod(F.xxhash64("key"), F.lit(slices)) == i).select("key", "mark").toPandas()
         if not len(part):
             continue
-        spelled = stored(_spelled(docs, np.sort(part.to_numpy().astype(np.uint64)), longest), "spelled-phrases")
+        keys, marks = part["key"].to_numpy().astype(np.uint64), part["mark"].to_numpy()
+        order = np.argsort(keys)
+        spelled = stored(_spelled(docs, keys[order], marks[order], longest), "spelled-phrases")
         rows = spelled.select("key", "keys").toPandas()
         words = np.zeros((len(rows), longest), np.uint64)
         for at, keys in enumerate(rows["keys"]):
