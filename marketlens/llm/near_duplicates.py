@@ -24,7 +24,9 @@ from marketlens.llm.words import blocks, mixed
 BATCH = 32
 MISS = 1e-5
 STAR_ROUNDS = 2
-BLOCK_NODES = 400
+# One block of nodes is one row: at most about this many shingles, counting NODE_SHINGLES more for each node.
+BLOCK_SHINGLES = 300_000
+NODE_SHINGLES = 500
 BROADCAST_IDS = 1_000_000
 
 DESCRIBED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
@@ -148,7 +150,7 @@ def _compare_blocks(left: pa.StructArray, right: pa.StructArray, similarity: flo
 
 
 def _links_between_components(apart: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
-    """Links inside bands (band, node, component) between nodes of different components.
+    """Links inside bands (band, node, n, component) between nodes of different components.
 
     One side of such a pair is outside the band's largest component. These nodes are dealt
     into blocks, and so are all nodes of the band; a task compares two blocks at a time.
@@ -157,11 +159,13 @@ def _links_between_components(apart: DataFrame, sets: DataFrame, similarity: flo
     # many bands hold the same nodes, and one of them is enough
     same = apart.groupBy("band").agg(F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
     apart = apart.join(same.groupBy("size", "nodes").agg(F.min("band").alias("band")).select("band"), "band")
-    parts = apart.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("band").agg(F.max_by("component", "n").alias("largest"), F.sum("n").alias("total"), F.max("n").alias("most"))
+    parts = apart.groupBy("band", "component").agg(F.sum(F.col("n") + NODE_SHINGLES).alias("weight"))
+    largest = stored(parts.groupBy("band").agg(
+        F.max_by("component", "weight").alias("largest"), F.sum("weight").alias("total"), F.max("weight").alias("most")
+    ), "open-band-sizes")
     apart = stored(apart.join(largest, "band").select(
         "band", "node", "component", (F.col("component") != F.col("largest")).alias("minor"),
-        F.ceil((F.col("total") - F.col("most")) / BLOCK_NODES).alias("minor_blocks"), F.ceil(F.col("total") / BLOCK_NODES).alias("all_blocks"),
+        F.ceil((F.col("total") - F.col("most")) / BLOCK_SHINGLES).alias("minor_blocks"), F.ceil(F.col("total") / BLOCK_SHINGLES).alias("all_blocks"),
     ), "open-nodes")
 
     def side(rows: DataFrame, own: str, other: str, blocks_own: str, blocks_other: str, name: str) -> DataFrame:

@@ -11,12 +11,27 @@ from pyspark.sql import functions as F
 from marketlens.session import scratch_path
 
 
+# Texts reach Python workers in small batches, and workers give freed memory back at once: both
+# keep an executor's memory flat, however many jobs its workers have run.
+BATCH_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+WORKER_ENV = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": "1000000", "MALLOC_TRIM_THRESHOLD_": "1000000"}
+
+
 def share_library(spark: SparkSession) -> None:
-    """Lets the session's Python workers import the library from the folder it was loaded from."""
+    """Lets the session's Python workers import the library from the folder it was loaded from.
+
+    Where the session does not set them itself, it also gets BATCH_CONF and WORKER_ENV.
+    """
     root, known = str(Path(__file__).parents[2]), spark.sparkContext.environment
     paths = list(filter(None, known.get("PYTHONPATH", "").split(os.pathsep)))
     if root not in paths:
         known["PYTHONPATH"] = os.pathsep.join([root, *paths])
+    for name, value in WORKER_ENV.items():
+        known.setdefault(name, value)
+    given = spark.sparkContext.getConf()
+    for name, value in BATCH_CONF.items():
+        if given.get(name) is None:
+            spark.conf.set(name, value)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
