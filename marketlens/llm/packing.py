@@ -29,6 +29,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = "<|endoftext|>"
 LONG_PIECE = 2000
 
+TEXT_BLOCK = 1 << 19
+FLUSH_PIECES = 1000
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
 
@@ -166,11 +168,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENCE
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(TaskContext.get().partitionId(), capacity)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=TEXT_BLOCK):
             ids, at = token_ids(batch.column(1), tokenizer_dir)
             for i, doc_id in enumerate(batch.column(0).to_pylist()):
                 packer.add(doc_id, np.append(ids[at[i]:at[i + 1]], np.uint32(END_ID)))
-                if len(packer.rows) >= 10_000:
+                if len(packer.rows) >= FLUSH_PIECES:
                     yield packer.batch()
         packer.finish()
         yield packer.batch()

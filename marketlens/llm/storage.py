@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from marketlens.session import scratch_path
 
 
-# Texts reach Python workers in small batches, and workers give freed memory back at once: both
+# Texts are read and reach Python workers in small batches, and workers give freed memory back at once: both
 # keep an executor's memory flat, however many jobs its workers have run.
-BATCH_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
+BATCH_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
 WORKER_ENV = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": "1000000", "MALLOC_TRIM_THRESHOLD_": "1000000"}
 
 

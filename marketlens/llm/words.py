@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
-CHUNK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = 0xD1B54A32D192ED03
 
