@@ -25,6 +25,12 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("root")
     r.add_argument("--stored", action="store_true", help="root holds a stored star, not raw tables")
     r.add_argument("--rows", type=int, default=50)
+    a = sub.add_parser("analyses", help="raw tables to a registered star and stored answers to all analyses")
+    a.add_argument("raw_root")
+    a.add_argument("out_root")
+    a.add_argument("namespace")
+    a.add_argument("--csv", action="store_true", help="raw inputs are header CSV files")
+    a.add_argument("--path", action="append", default=[], metavar="TABLE=FILE", help="place of one raw table")
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "build":
@@ -33,6 +39,11 @@ def main(argv: list[str] | None = None) -> None:
         star_schema_build(spark, args.raw_root, args.out_root, args.namespace,
                           fmt="csv" if args.csv else "parquet",
                           paths=dict(p.split("=", 1) for p in args.path)).show(truncate=False)
+    elif args.command == "analyses":
+        from marketlens.plans.stored_reports import stored_star_reports
+
+        stored_star_reports(spark, args.raw_root, args.out_root, args.namespace, fmt="csv" if args.csv else "parquet",
+                            paths=dict(p.split("=", 1) for p in args.path)).show(1000, truncate=False)
     else:
         from marketlens.plans import reports
         from marketlens.plans.model import StoredStar

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import star as S
 from marketlens.sources.raw import read_raw
+from marketlens.sources.storage import quoted, read_table
 
 
 class Star:
@@ -90,8 +91,6 @@ class StoredStar:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        from marketlens.sources.storage import read_table
-
         self._read = lambda name: read_table(spark, root, name)
 
     @cached_property
@@ -132,3 +131,18 @@ class StoredStar:
             "dim_payment": self.dim_payment,
             "dim_geography": self.dim_geography,
         }
+
+
+class RegisteredStar(StoredStar):
+    """The same tables read by name from a catalog namespace.
+
+    Files are listed anew for every star, so a build in the same session shows at once.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        def read(name: str) -> DataFrame:
+            qualified = f"{quoted(namespace)}.{quoted(name)}"
+            spark.catalog.refreshTable(qualified)
+            return spark.table(qualified)
+
+        self._read = read

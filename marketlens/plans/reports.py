@@ -391,6 +391,17 @@ def raw_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_raw(spark, read_raw(spark, root), scratch_path(spark, "quarantine"))
 
 
+def fact_year_refresh(spark: SparkSession, root: str, years: tuple[int, ...] = (2018,)) -> DataFrame:
+    """Stores the fact by purchase year, refreshes `years` and reports every year from the store."""
+    from marketlens.plans import yearly_fact
+    from marketlens.session import scratch_path
+
+    raw, path = read_raw(spark, root), scratch_path(spark, "fact-by-year")
+    yearly_fact.store_fact(raw, path)
+    yearly_fact.refresh_years(spark, raw, path, years)
+    return yearly_fact.yearly_totals(spark, path, years)
+
+
 # Geography and approximate aggregates ----------------------------------------------
 
 
@@ -437,21 +448,26 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 # folder below the checkpoint directory, then reads the stored result.
 
 
-def _stream_to_end(spark: SparkSession, root: str, table: str, start, finish) -> DataFrame:
+def _arrivals(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """The folder in which the table's files arrive, and their name if it holds other files too."""
     import os
 
     from marketlens.schemas import RAW_SCHEMAS
-    from marketlens.session import scratch_path
 
-    work = scratch_path(spark, f"stream-{table}")
-    sink, checkpoint = os.path.join(work, "sink"), os.path.join(work, "checkpoint")
     path = os.path.join(root, f"{table}.parquet")
     files = spark.read.schema(RAW_SCHEMAS[table]).parquet(path).inputFiles()
     if [os.path.basename(f) for f in files] == [os.path.basename(path)]:  # a single file, not a folder of them
-        start(spark, root, sink, checkpoint, file_glob=os.path.basename(path)).awaitTermination()
-    else:
-        start(spark, path, sink, checkpoint).awaitTermination()
-    return finish(spark, sink)
+        return root, os.path.basename(path)
+    return path, None
+
+
+def _stream_to_end(spark: SparkSession, root: str, table: str, start, finish) -> DataFrame:
+    from marketlens.session import scratch_path
+
+    work = scratch_path(spark, f"stream-{table}")
+    source, file_glob = _arrivals(spark, root, table)
+    start(spark, source, f"{work}/sink", f"{work}/checkpoint", file_glob=file_glob).awaitTermination()
+    return finish(spark, f"{work}/sink")
 
 
 def streaming_order_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -478,6 +494,19 @@ def streaming_review_score_updates(spark: SparkSession, root: str) -> DataFrame:
     return _stream_to_end(spark, root, "order_reviews", jobs.start_review_score_updates, jobs.review_scores)
 
 
+def streaming_order_line_join(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and order lines, each read as a stream, joined as they arrive."""
+    from marketlens.session import scratch_path
+    from marketlens.streaming import jobs
+
+    work = scratch_path(spark, "stream-order-lines")
+    (orders, order_glob), (lines, line_glob) = (_arrivals(spark, root, t) for t in ("purchase_orders", "order_lines"))
+    jobs.start_order_line_join(
+        spark, orders, lines, f"{work}/sink", f"{work}/checkpoint", order_glob=order_glob, line_glob=line_glob
+    ).awaitTermination()
+    return jobs.joined_order_lines(spark, f"{work}/sink")
+
+
 # Models --------------------------------------------------------------------------
 
 

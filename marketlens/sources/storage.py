@@ -69,7 +69,7 @@ def parquet_overwrite(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     return stored_counts(spark, root, list(tables))
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -96,16 +96,16 @@ def catalog_register(spark: SparkSession, root: str, namespace: str, names: Iter
     it would delete its data. Returns (tbl, rows, n_columns) read by name.
     """
     names = stored_tables(spark, root) if names is None else list(names)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)} LOCATION '{root}'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION '{root}'")
     for n in names:
-        qualified = f"{_quote(namespace)}.{_quote(n)}"
+        qualified = f"{quoted(namespace)}.{quoted(n)}"
         if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "MANAGED":
             raise ValueError(f"{qualified} is a managed table; choose another name")
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{table_location(root, n)}'")
     parts = []
     for n in names:
-        t = spark.table(f"{_quote(namespace)}.{_quote(n)}")
+        t = spark.table(f"{quoted(namespace)}.{quoted(n)}")
         parts.append(
             t.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
                 F.lit(n).alias("tbl"), "rows", F.lit(len(t.columns)).cast("int").alias("n_columns")

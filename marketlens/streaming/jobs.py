@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketlens.schemas import RAW_SCHEMAS
 
@@ -88,9 +89,8 @@ def start_order_ingest(spark: SparkSession, source: str, sink: str, checkpoint:
     return _run(writer, available_now)
 
 
-def ingested_orders(spark: SparkSession, sink: str) -> DataFrame:
-    """The stored orders; none if the stream has not written any yet."""
-    schema = RAW_SCHEMAS["purchase_orders"]
+def _stored_rows(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The rows that a stream has appended; none if it has not written any yet."""
     try:
         return spark.read.schema(schema).parquet(sink).select(*schema.names)
     except AnalysisException as e:
@@ -99,6 +99,11 @@ def ingested_orders(spark: SparkSession, sink: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def ingested_orders(spark: SparkSession, sink: str) -> DataFrame:
+    """The stored orders."""
+    return _stored_rows(spark, sink, RAW_SCHEMAS["purchase_orders"])
+
+
 # Daily order counts ------------------------------------------------------------------
 
 
@@ -190,3 +195,42 @@ def review_scores(spark: SparkSession, sink: str) -> DataFrame:
         F.try_divide(F.col("score_sum").cast("double"), F.col("score_n")).alias("review_score"),
         F.col("n_reviews").cast("bigint"),
     ).orderBy("order_id")
+
+
+# Order lines with their orders --------------------------------------------------------
+
+
+def start_order_line_join(spark: SparkSession, orders: str, lines: str, sink: str, checkpoint: str,
+                          available_now: bool = True, order_glob: str | None = None, line_glob: str | None = None,
+                          batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+    """Append each sold line with its order's data to the Parquet table at `sink`, once both have arrived.
+
+    Neither side has a watermark: a line waits in the state store for its order, and an order
+    for its lines, however long that takes. Copies of a row are dropped on either side before
+    the join, within a batch, across batches and across restarts.
+    """
+    o = read_stream(spark, orders, "purchase_orders", order_glob, batch_bytes).select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp"
+    ).dropDuplicates(["order_id"])
+    sold = read_stream(spark, lines, "order_lines", line_glob, batch_bytes).select(
+        "order_id", "order_item_id", "product_id", "seller_id",
+        (F.col("price") + F.col("freight_value")).cast("decimal(18,2)").alias("total_value"),
+    ).dropDuplicates(["order_id", "order_item_id"])
+    writer = (
+        sold.join(o, "order_id").select(*JOINED_COLUMNS).writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _run(writer, available_now)
+
+
+JOINED_COLUMNS = ("order_id", "order_item_id", "customer_id", "product_id", "seller_id", "order_status",
+                  "order_purchase_timestamp", "total_value")
+
+
+def joined_order_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """The joined lines stored so far."""
+    schema = ("order_id string, order_item_id int, customer_id string, product_id string, seller_id string, "
+              "order_status string, order_purchase_timestamp timestamp_ntz, total_value decimal(18,2)")
+    return _stored_rows(spark, sink, spark.createDataFrame([], schema).schema)

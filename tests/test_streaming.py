@@ -64,3 +64,26 @@ def test_seller_totals_survive_restart(spark, scratch):
 def test_review_scores_survive_restart(spark, scratch):
     raw, sink = _run_in_two_sittings(spark, scratch, "order_reviews", jobs.start_review_score_updates)
     _same(jobs.review_scores(spark, sink), order_review_score(raw))
+
+
+def test_joined_lines_equal_the_join_at_rest(spark, scratch):
+    raw = read_raw(spark, os.path.join(data_root(), "odd"))
+    orders, lines = raw["purchase_orders"], raw["order_lines"]
+    at_rest = (
+        lines.dropDuplicates(["order_id", "order_item_id"]).join(orders.dropDuplicates(["order_id"]), "order_id")
+        .withColumn("total_value", (F.col("price") + F.col("freight_value")).cast("decimal(18,2)")).select(*jobs.JOINED_COLUMNS)
+    )
+    # who comes first, and in how large batches, must not matter
+    for first, batch_bytes in (("lines", 1), ("orders", 1 << 30)):
+        folder = {d: f"{scratch}/{first}-{d}" for d in ("orders", "lines", "sink", "ckpt")}
+        early, late = (range(0, 1), range(1, 3)) if first == "orders" else (range(1, 3), range(0, 1))
+        sittings = [(early, late), (late, early), (range(0, 1), range(0, 1))]  # at last, copies of earlier files
+        for order_parts, line_parts in sittings:
+            _feed(orders, folder["orders"], order_parts, 3)
+            _feed(lines, folder["lines"], line_parts, 3)
+            jobs.start_order_line_join(
+                spark, folder["orders"], folder["lines"], folder["sink"], folder["ckpt"], batch_bytes=batch_bytes
+            ).awaitTermination()
+        got = jobs.joined_order_lines(spark, folder["sink"])
+        assert got.dtypes == at_rest.dtypes
+        _same(got, at_rest)
