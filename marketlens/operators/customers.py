@@ -51,21 +51,25 @@ def latest_delivered_date(fact: DataFrame) -> Column:
     return delivered(fact).agg(F.max(F.to_date("order_purchase_timestamp"))).scalar()
 
 
-def _segments(fact: DataFrame, customers: DataFrame, as_of: dt.date | str | None,
-              split_returning: bool) -> DataFrame:
-    anchor = latest_delivered_date(fact) if as_of is None else F.lit(as_of).cast("date")
-    p = people(fact, customers)
-    last, orders = F.col("last"), F.col("orders")
+def segment_of(orders: Column, last: Column, as_of: Column, split_returning: bool = True) -> Column:
+    """The segment, as of a date, of a person with that many orders of which the last is from `last`."""
     seg = F.when(orders >= 2, "Returning")
     if split_returning:
-        seg = F.when((orders >= 2) & (last < F.add_months(anchor, -6)), "Churned (was Returning)").when(
+        seg = F.when((orders >= 2) & (last < F.add_months(as_of, -6)), "Churned (was Returning)").when(
             orders >= 2, "Returning"
         )
-    seg = (
-        seg.when(last >= F.date_sub(anchor, 90), "New")
-        .when(last >= F.date_sub(anchor, 365), "Dormant")
+    return (
+        seg.when(last >= F.date_sub(as_of, 90), "New")
+        .when(last >= F.date_sub(as_of, 365), "Dormant")
         .otherwise("Churned")
     )
+
+
+def _segments(fact: DataFrame, customers: DataFrame, as_of: dt.date | str | None,
+              split_returning: bool) -> DataFrame:
+    anchor = latest_delivered_date(fact) if as_of is None else F.lit(as_of).cast("date")
+    p = people(fact, customers)
+    seg = segment_of(F.col("orders"), F.col("last"), anchor, split_returning)
     g = p.groupBy(seg.alias("segment")).agg(F.count(F.lit(1)).alias("total_customers"))
     # At most five grouped rows: the total is an unpartitioned window over them.
     total = F.sum("total_customers").over(Window.partitionBy())

@@ -343,6 +343,18 @@ def geo_rollup(spark: SparkSession, root: str) -> DataFrame:
     return customers.geo_rollup(s.fact, s.dim_customer)
 
 
+def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import migration
+
+    s = _star(spark, root)
+    return migration.customer_segment_migration(s.fact, s.dim_customer)
+
+
+def review_word_contrast(spark: SparkSession, root: str) -> DataFrame:
+    from marketlens.operators import review_words
+
+    return review_words.review_word_contrast(read_raw(spark, root)["order_reviews"])
+
 
 # Storage and build ---------------------------------------------------------------
 #
@@ -405,6 +417,17 @@ def fact_year_refresh(spark: SparkSession, root: str, years: tuple[int, ...] = (
 # Geography and approximate aggregates ----------------------------------------------
 
 
+def dim_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the zip dimension and returns it read back."""
+    from marketlens.operators import zips
+    from marketlens.session import scratch_path
+    from marketlens.sources.storage import read_table, write_table
+
+    raw, work = read_raw(spark, root), scratch_path(spark, "zips")
+    write_table(zips.dim_zip(raw["geolocation"], raw["buyers"], raw["sellers"]), work, "dim_zip")
+    return read_table(spark, work, "dim_zip")
+
+
 def geo_point_validation(spark: SparkSession, root: str) -> DataFrame:
     from marketlens.operators import geo
     from marketlens.session import scratch_path

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,17 @@ def build_session(master: str | None = None, app: str = "marketlens",
     return builder.getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Lets the session's Python workers import the library from the folder it was loaded from.
+
+    On a cluster, install the package on all machines or ship it with the session.
+    """
+    root, known = str(Path(__file__).parents[1]), spark.sparkContext.environment
+    paths = list(filter(None, known.get("PYTHONPATH", "").split(os.pathsep)))
+    if root not in paths:
+        known["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
