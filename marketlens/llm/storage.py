@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import scratch_path
-
+from marketlens import session
 
-# Texts are read and reach Python workers in small batches, and workers give freed memory back at once: both
-# keep an executor's memory flat, however many jobs its workers have run.
+# Texts are read and reach Python workers in small batches, and workers give freed memory back at
+# once: both keep an executor's memory flat, however many jobs its workers have run.
 BATCH_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
@@ -22,17 +18,14 @@ WORKER_ENV = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": "
 
 
 def share_library(spark: SparkSession) -> None:
-    """Lets the session's Python workers import the library from the folder it was loaded from.
+    """Lets the session's Python workers import the library, and keeps their memory low.
 
-    Where the session does not set them itself, it also gets BATCH_CONF and WORKER_ENV.
+    The latter by BATCH_CONF and WORKER_ENV, where the session does not set these itself.
     """
-    root, known = str(Path(__file__).parents[2]), spark.sparkContext.environment
-    paths = list(filter(None, known.get("PYTHONPATH", "").split(os.pathsep)))
-    if root not in paths:
-        known["PYTHONPATH"] = os.pathsep.join([root, *paths])
+    session.share_library(spark)
+    known, given = spark.sparkContext.environment, spark.sparkContext.getConf()
     for name, value in WORKER_ENV.items():
         known.setdefault(name, value)
-    given = spark.sparkContext.getConf()
     for name, value in BATCH_CONF.items():
         if given.get(name) is None:
             spark.conf.set(name, value)
@@ -44,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps reread the files instead of repeating the work, also after the loss of
     an executor.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = session.scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
