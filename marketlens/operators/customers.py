@@ -225,7 +225,7 @@ def _as_run_rows(located: DataFrame) -> DataFrame:
         ts.alias("_t"),
         F.col("order_id").alias("_oid"),
         *LOCATION,
-        ts.alias("_from"),
+        F.struct(ts.alias("at"), F.col("order_id").alias("id")).alias("_from"),
         F.struct(ts.alias("at"), F.col("order_id").alias("id")).alias("_last"),
         F.lit(1).cast("bigint").alias("_w"),
     )
@@ -244,8 +244,8 @@ HISTORY_COLUMNS = (
 def _runs(rows: DataFrame) -> DataFrame:
     """Maximal runs of consecutive rows at one location, per person (one window per person).
 
-    Rows carry a sort key (_k, _t, _oid), a location, the start time they contribute
-    (_from), their last order (_last) and a weight (_w, orders represented).
+    Rows carry a sort key (_k, _t, _oid), a location, their first and last order
+    (_from, _last) and a weight (_w, orders represented).
     """
     w = Window.partitionBy("customer_unique_id").orderBy("_k", "_t", "_oid")
     same = None
@@ -257,19 +257,20 @@ def _runs(rows: DataFrame) -> DataFrame:
         "_run", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     g = runs.groupBy("customer_unique_id", "_run", *LOCATION).agg(
-        F.min("_from").alias("valid_from"),
+        F.min("_from").alias("_from"),
         F.sum("_w").alias("n_orders"),
         F.max("_last").alias("_last"),
     )
     wr = Window.partitionBy("customer_unique_id").orderBy("_run")
-    nxt = F.lead("valid_from").over(wr)
+    nxt = F.lead("_from.at").over(wr)
     return g.select(
         "customer_unique_id",
-        "valid_from",
+        F.col("_from.at").alias("valid_from"),
         nxt.alias("valid_to"),
         *LOCATION,
         nxt.isNull().alias("is_current"),
         F.col("n_orders").cast("bigint"),
+        F.col("_from.id").alias("first_order_id"),
         F.col("_last.at").alias("last_order_at"),
         F.col("_last.id").alias("last_order_id"),
     )
@@ -314,7 +315,7 @@ def _day_runs(rows: DataFrame) -> DataFrame:
 
 
 def location_history(located: DataFrame) -> DataFrame:
-    """The stored form of the history: the report's columns plus each run's last order."""
+    """The stored form of the history: the report's columns plus each run's first and last order."""
     return _runs(_day_runs(_as_run_rows(located)))
 
 
@@ -357,7 +358,7 @@ def extend_location_history(history: DataFrame, new_orders: DataFrame, all_order
         F.col("valid_from").alias("_t"),
         F.col("last_order_id").alias("_oid"),
         *LOCATION,
-        F.col("valid_from").alias("_from"),
+        F.struct(F.col("valid_from").alias("at"), F.col("first_order_id").alias("id")).alias("_from"),
         F.struct(F.col("last_order_at").alias("at"), F.col("last_order_id").alias("id")).alias("_last"),
         F.col("n_orders").cast("bigint").alias("_w"),
     )
@@ -365,7 +366,7 @@ def extend_location_history(history: DataFrame, new_orders: DataFrame, all_order
     rebuilt = location_history(all_orders.join(rebuild, person, "left_semi"))
     untouched = history.join(touched.select(person), person, "left_anti")
     closed = history.where(~F.col("is_current")).join(append, person, "left_semi")
-    cols = list(HISTORY_COLUMNS) + ["last_order_at", "last_order_id"]
+    cols = list(HISTORY_COLUMNS) + ["first_order_id", "last_order_at", "last_order_id"]
     return (
         untouched.select(*cols)
         .unionByName(closed.select(*cols))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.customers import (HISTORY_COLUMNS, LOCATION, extend_location_history, located_orders,
+from marketlens.operators.customers import (HISTORY_COLUMNS, extend_location_history, located_orders,
                                             location_history)
 from marketlens.plans.upsert import VERSIONS, current_version, version_root
 from marketlens.sources.storage import read_table, write_table
@@ -39,10 +39,10 @@ def merge_orders(spark: SparkSession, store_root: str, new_orders: DataFrame, al
     commit = spark.createDataFrame([(version + 1, version + 1)], "version long, batch_id long")
     commit.write.mode("append").parquet(f"{store_root}/{VERSIONS}")
 
-    after = read_table(spark, target, TABLE).select(*HISTORY_COLUMNS)
+    after = read_table(spark, target, TABLE)
     if before is None:
-        return after.withColumn("change", F.lit("added"))
-    start = ["customer_unique_id", "valid_from", *LOCATION]
+        return after.select(*HISTORY_COLUMNS).withColumn("change", F.lit("added"))
+    start = ["customer_unique_id", "first_order_id"]  # several intervals may start at one time
     old = before.select(*start, F.col("is_current").alias("_was_current"), F.col("n_orders").alias("_had"))
     change = (
         F.when(F.col("_had").isNull(), "added")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import star as S
-from marketlens.plans.build import build_dimensions, check_unique_keys, store_star
+from marketlens.plans.build import build_dimensions, check_unique_keys, fact_from_stored, store_star
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
 from marketlens.sources.storage import read_table, stored_counts, write_table, write_tables
 
@@ -146,6 +146,11 @@ def current_version(spark: SparkSession, store_root: str) -> int | None:
     return versions.agg(F.max("version")).first()[0]
 
 
+def _was_applied(spark: SparkSession, store_root: str, batch_id: int) -> bool:
+    versions = spark.read.parquet(f"{store_root}/{VERSIONS}")
+    return not versions.where(F.col("batch_id") == batch_id).isEmpty()
+
+
 def version_root(store_root: str, version: int) -> str:
     return f"{store_root}/v{version}"
 
@@ -167,7 +172,8 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
     to `_versions`; a run that stops midway leaves the last committed version intact
     and is simply run again. The first batch builds the star in full. Later batches
     rebuild the dimensions from the merged raw layer and update the fact from the
-    previous version's (`refresh_fact`).
+    previous version's (`refresh_fact`). A batch that is applied again replaces what it brought
+    before, which may take away orders or dimension rows, so the fact is then built in full.
     """
     previous = current_version(spark, store_root)
     if first and previous is not None:
@@ -194,7 +200,11 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
             centroids.unpersist()
         stored_dims = {name: read_table(spark, star_root, name) for name in dims}
         check_unique_keys(stored_dims)
-        write_table(refresh_fact(raw, stored_dims, old_fact, affected_orders(batch)), star_root, "fact_orders")
+        if _was_applied(spark, store_root, batch_id):
+            fact = fact_from_stored(raw, stored_dims)
+        else:
+            fact = refresh_fact(raw, stored_dims, old_fact, affected_orders(batch))
+        write_table(fact, star_root, "fact_orders")
     commit = spark.createDataFrame([(version, batch_id)], "version long, batch_id long")
     commit.write.mode("append").parquet(f"{store_root}/{VERSIONS}")
     return stored_counts(spark, star_root, STAR_TABLES)

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,10 +77,26 @@ def _csv_by_header(spark: SparkSession, path: str, name: str) -> DataFrame:
     return reduce(DataFrame.unionAll, [conform(df, RAW_SCHEMAS[name]) for df in same_order])
 
 
+def _of_one_type(spark: SparkSession, paths: list[str], name: str) -> list[DataFrame]:
+    """The Parquet files of `paths`, in groups within which no column has two types.
+
+    One group is the rule. Where types clash, the files are halved in order of their names until
+    each part agrees, which takes few steps when a type changed at some time.
+    """
+    try:
+        return [spark.read.option("mergeSchema", True).parquet(*paths)]
+    except Py4JJavaError as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e.java_exception):
+            raise
+    files = sorted(unquote(file) for file in spark.read.schema(RAW_SCHEMAS[name]).parquet(*paths).inputFiles())
+    half = len(files) // 2
+    return [df for part in (files[:half], files[half:]) for df in _of_one_type(spark, part, name)]
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw input, typed by its declared schema. Each of its files binds by name."""
     if fmt == "parquet":
-        return conform(spark.read.option("mergeSchema", True).parquet(path), RAW_SCHEMAS[name])
+        return reduce(DataFrame.unionAll, [conform(df, RAW_SCHEMAS[name]) for df in _of_one_type(spark, [path], name)])
     if fmt == "csv":
         return _csv_by_header(spark, path, name)
     raise ValueError(f"unsupported raw format: {fmt}")

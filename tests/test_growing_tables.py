@@ -98,3 +98,24 @@ def test_replaying_an_older_batch_changes_nothing(spark, scratch):
     assert star() == after
     with pytest.raises(FileExistsError):
         upsert_batch(spark, store, one, 3, first=True)
+
+
+def test_a_corrected_batch_takes_its_dropped_rows_away(spark, scratch):
+    def batch(ids, products):
+        return raw_tables(spark, purchase_orders=[order(i) for i in ids], order_lines=[line(i, product_id=p) for i in ids for p in ("p1",)],
+                          buyers=[buyer(f"c-{i}", i) for i in ids], products=[{"product_id": p} for p in products])
+
+    upsert_batch(spark, scratch, batch(["a"], []), 1, first=True)
+    fact = lambda: {(r.order_id, r.product_key is None) for r in spark.read.parquet(f"{current_star_root(spark, scratch)}/fact_orders").collect()}
+    upsert_batch(spark, scratch, batch(["x", "y"], ["p1"]), 2)
+    assert fact() == {("a", False), ("x", False), ("y", False)}
+    upsert_batch(spark, scratch, batch(["y"], []), 2)
+    assert fact() == {("a", True), ("y", True)}
+
+
+def test_files_that_disagree_on_a_type(spark, scratch):
+    for i, (kind, score) in enumerate([("int", "5"), ("string", "4"), ("string", "bad"), ("bigint", "3")]):
+        rows = spark.createDataFrame([(f"o{i}", score)], "order_id string, review_score string")
+        rows.withColumn("review_score", F.col("review_score").cast(kind)).coalesce(1).write.mode("append").parquet(f"{scratch}/reviews")
+    got = {r.order_id: r.review_score for r in read_table(spark, f"{scratch}/reviews", "order_reviews").collect()}
+    assert got == {"o0": 5, "o1": 4, "o2": None, "o3": 3}

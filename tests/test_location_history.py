@@ -23,3 +23,16 @@ def test_changes_and_replay(spark, scratch):
     assert {r.change for r in again.collect()} == {"kept"}
     after = stored_history(spark, scratch)
     assert sorted(map(tuple, after.collect()), key=repr) == before
+
+
+def test_intervals_that_start_at_one_time(spark, scratch):
+    """Three orders at the same moment from places A, B and A again, then a later one."""
+    places = {"a1": "A", "a2": "B", "a3": "A", "a4": "A"}
+    buyers = table(spark, "buyers", [buyer(f"c-{i}", "a", city=city) for i, city in places.items()])
+    first = table(spark, "purchase_orders", [order(i) for i in ("a1", "a2", "a3")])
+    second = table(spark, "purchase_orders", [order("a4", bought=T0 + dt.timedelta(days=1))])
+    merge_orders(spark, scratch, first, first, buyers)
+    got = merge_orders(spark, scratch, second, first.unionByName(second), buyers).collect()
+    assert sorted((r.customer_city, r.n_orders, r.is_current, r.change) for r in got) == [
+        ("A", 1, False, "kept"), ("A", 2, True, "extended"), ("B", 1, False, "kept")
+    ]
