@@ -12,8 +12,8 @@ itself so that adaptive execution may split a hot order's partition. The buyer l
 is done at order grain before the line join, so only orders (not lines) are shuffled by
 customer_id. Product and seller lookups join against their distinct ids only; with
 adaptive execution they become broadcast joins when the measured id list is small, and
-sort-merge joins with skew splitting (one seller may hold a tenth of all lines)
-otherwise.
+sort-merge joins otherwise. Adaptive execution splits these at a hot seller (who may hold a
+tenth of all lines) if the ids come from a stored dimension.
 """
 
 from __future__ import annotations
