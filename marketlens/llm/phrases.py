@@ -27,6 +27,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 FILTER_BITS = 27
 TRIE_PHRASES = 400_000
 TALLY_KEYS = 4_000_000
+SHARD_PARTS = 16
 
 COUNTS = "lang string, key long, n long, mark long"
 SPELLED = "key long, lang string, words array<string>, keys array<long>, firsts array<long>, rests array<long>, inner array<long>"
@@ -222,6 +223,15 @@ _LONGS = pa.list_(pa.int64())
 _SPELLED_TYPES = [pa.int64(), pa.string(), pa.list_(pa.string()), _LONGS, _LONGS, _LONGS, _LONGS]
 
 
+def _shards(docs: DataFrame) -> DataFrame:
+    """`docs` in as many partitions as tasks run at once, or more where each would join over SHARD_PARTS others.
+
+    Every task sends a count for each phrase that it saw, so fewer tasks send less.
+    """
+    parts = docs.rdd.getNumPartitions()
+    return docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-parts // SHARD_PARTS)))
+
+
 def _trie_counts(docs: DataFrame, trie: PhraseTrie) -> DataFrame:
     """key and a, the occurrences of every phrase of the trie."""
 
@@ -233,7 +243,7 @@ def _trie_counts(docs: DataFrame, trie: PhraseTrie) -> DataFrame:
         seen = np.flatnonzero(trie.accepts & (total > 0))
         yield pa.RecordBatch.from_arrays([pa.array(trie.name[seen]), pa.array(total[seen])], ["key", "a"])
 
-    return docs.mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a"))
+    return _shards(docs).mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a"))
 
 
 def _counted(docs: DataFrame, candidates: DataFrame, least: int, longest: int) -> DataFrame | None:
