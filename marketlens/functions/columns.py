@@ -15,14 +15,14 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def surrogate_key(*cols: str | Column) -> Column:
-    """64-bit key from the text of a natural key: the first 60 bits of its MD5 digest.
+    """64-bit key from the text of a natural key: the first 64 bits of its MD5 digest.
 
     The value depends on the natural key alone, so it is the same in every run,
     partitioning and data part. Null natural keys give a null key.
     """
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]
     text = parts[0].cast("string") if len(parts) == 1 else F.concat_ws("\u0001", *[p.cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("bigint")
 
 
 def purchase_date(col: str = "order_purchase_timestamp") -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import (
@@ -99,21 +99,20 @@ def reviewed_delivered_orders(fact: DataFrame) -> DataFrame:
     )
 
 
-def review_by_delivery_band(fact: DataFrame, width: int = 5, cap: int = 30) -> DataFrame:
-    """Mean score of delivered orders in bands of delivery days: 1-5, 6-10, ..., over cap.
+def delivery_band(days: Column, width: int = 5, cap: int = 30) -> Column:
+    """First day of the band of delivery days: 1-5, 6-10, ..., over cap.
 
     Days of 0 or fewer join the first band; days above cap form one band starting at
     cap + 1.
     """
-    d = F.col("days_to_deliver")
-    band = (
-        F.when(d <= width, 1)
-        .when(d > cap, cap + 1)
-        .otherwise(((d - 1) / width).cast("int") * width + 1)
-    )
+    return F.when(days <= width, 1).when(days > cap, cap + 1).otherwise(((days - 1) / width).cast("int") * width + 1).cast("int")
+
+
+def review_by_delivery_band(fact: DataFrame, width: int = 5, cap: int = 30) -> DataFrame:
+    """Mean score of delivered orders in each `delivery_band`."""
     return (
         reviewed_delivered_orders(fact)
-        .groupBy(band.cast("int").alias("band_start"))
+        .groupBy(delivery_band(F.col("days_to_deliver"), width, cap).alias("band_start"))
         .agg(score_mean("review_score").alias("avg_review_score"), F.count(F.lit(1)).cast("bigint").alias("total_orders"))
         .orderBy("band_start")
     )

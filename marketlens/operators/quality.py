@@ -118,31 +118,31 @@ def duplicate_key_audit(raw: Mapping[str, DataFrame],
 def join_coverage_audit(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact key, fact rows whose value is null or absent from its dimension.
 
-    Each check is a left join of the fact to the dimension's distinct keys; a null
-    fact key never matches.
+    One pass over the fact counts each value of each key; the counts are then looked up among
+    the dimensions' keys. A null fact key never matches.
     """
     checks = [
-        ("customer_key", "dim_customer", "customer_key"),
-        ("product_key", "dim_product", "product_key"),
-        ("seller_key", "dim_seller", "seller_key"),
-        ("payment_key", "dim_payment", "payment_key"),
-        ("date_key", "dim_date", "date_key"),
-        ("payment_order_id", "dim_payment", "order_id"),
+        ("customer_key", "dim_customer", "customer_key", "customer_key"),
+        ("product_key", "dim_product", "product_key", "product_key"),
+        ("seller_key", "dim_seller", "seller_key", "seller_key"),
+        ("payment_key", "dim_payment", "payment_key", "payment_key"),
+        ("date_key", "dim_date", "date_key", "date_key"),
+        ("payment_order_id", "dim_payment", "order_id", "order_id"),
     ]
-    parts = []
-    for name, dim, dim_col in checks:
-        fact_col = "order_id" if name == "payment_order_id" else name
-        k = dims[dim].select(F.col(dim_col).alias("_k")).where(F.col("_k").isNotNull()).distinct().withColumn(
-            "_hit", F.lit(True)
-        )
-        j = fact.select(F.col(fact_col).alias("_k")).join(k, "_k", "left")
-        parts.append(
-            j.agg(
-                F.count(F.lit(1)).cast("bigint").alias("total_rows"),
-                F.count_if(F.col("_hit").isNull()).cast("bigint").alias("unmatched_rows"),
-            ).select(F.lit(name).alias("key_column"), "total_rows", "unmatched_rows")
-        )
-    return _union(parts)
+    names = F.array(*[F.lit(name) for name, *_ in checks])
+    values = [F.struct(F.lit(name).alias("key_column"), F.col(c).cast("string").alias("value")) for name, _, _, c in checks]
+    used = fact.select(F.inline(F.array(*values))).groupBy("key_column", "value").agg(F.count("*").alias("n"))
+    known = _union([
+        dims[dim].select(F.lit(name).alias("key_column"), F.col(c).cast("string").alias("value")) for name, dim, c, _ in checks
+    ]).distinct().withColumn("hit", F.lit(True))
+    found = used.join(known, ["key_column", "value"], "left").groupBy("key_column").agg(
+        F.sum("n").alias("total"), F.sum(F.when(F.col("hit").isNull(), F.col("n"))).alias("missed")
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    listed = fact.sparkSession.range(1).select(F.explode(names).alias("key_column"))  # also for a fact without rows
+    return listed.join(found, "key_column", "left").select(
+        "key_column", count("total").alias("total_rows"), count("missed").alias("unmatched_rows")
+    )
 
 
 def _orphans(name: str, left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import SCORE_DECIMAL, pct, round_money, round_ratio
+from marketlens.operators.delivery import delivery_band
 from marketlens.operators.revenue import delivered
 from marketlens.operators.star import distinct_lines
 
@@ -156,3 +157,26 @@ def seller_response_time(reviews: DataFrame, lines: DataFrame) -> DataFrame:
     return per_seller.join(ranks, "avg_response_hours").select(
         "seller_id", "n_reviews", "avg_response_hours", "response_rank"
     ).orderBy("response_rank", "seller_id")
+
+
+def seller_score_gap(fact: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each seller's mean review score against the score usual for the same delivery times.
+
+    An order counts once for each of its sellers. What is usual is the mean score of each
+    `delivery_band`; the gap is negative where buyers are less happy than delivery explains.
+    """
+    per_band = (
+        delivered(fact)
+        .where(F.col("seller_key").isNotNull() & F.col("review_score").isNotNull() & F.col("days_to_deliver").isNotNull())
+        .select("order_id", "seller_key", "review_score", "days_to_deliver").distinct()
+        .groupBy("seller_key", delivery_band(F.col("days_to_deliver")).alias("band"))
+        .agg(F.count("*").alias("n"), F.sum(F.col("review_score").cast(SCORE_DECIMAL)).alias("score"))
+        .join(sellers.select("seller_key", "seller_id"), "seller_key")
+    )
+    usual = per_band.groupBy("band").agg((F.sum("score").cast("double") / F.sum("n")).alias("usual"))  # one row per band
+    orders, mean = F.sum("n"), F.sum("score").cast("double") / F.sum("n")
+    expected = F.sum(F.col("n") * F.col("usual")) / F.sum("n")
+    shown = lambda score: F.round(F.round(score, 9), 2)  # drops what binary fractions add below a tie
+    return per_band.join(F.broadcast(usual), "band").groupBy("seller_id").agg(
+        orders.alias("orders"), shown(mean).alias("avg_review_score"), shown(expected).alias("expected_score"), shown(mean - expected).alias("score_gap")
+    )

@@ -16,8 +16,9 @@ from marketlens.schemas import RAW_SCHEMAS as _RAW
 
 
 def _key(col: str) -> str:
-    """The surrogate key: the first 60 bits of the MD5 digest of the text."""
-    return f"('0x' || substr(md5({col}), 1, 15))::BIGINT"
+    """The surrogate key: the first 64 bits of the MD5 digest of the text, as a signed number."""
+    high, low = (f"('0x' || substr(md5({col}), {at}, 8))::BIGINT" for at in (1, 9))
+    return f"(CASE WHEN {high} >= 2147483648 THEN {high} - 4294967296 ELSE {high} END * 4294967296 + {low})"
 
 
 def _rr(num: str, den: str, times: int = 1, ns: int = 0, ds: int = 0, places: int = 2) -> str:
@@ -927,3 +928,59 @@ SELECT product_a, product_b, orders_together, ca.n AS orders_a, cb.n AS orders_b
        orders_together * (SELECT count(DISTINCT order_id) FROM h)::DOUBLE / (ca.n::DOUBLE * cb.n) AS lift
 FROM p JOIN c ca ON ca.product_id = product_a JOIN c cb ON cb.product_id = product_b
 """
+
+REVENUE_GROWTH_DRIVERS_SQL = STAR + """,
+f AS (SELECT seller_id AS seller, category_name_en AS category, customer_state, year(order_purchase_timestamp) = 2018 AS late, total_value AS v
+      FROM fact_orders LEFT JOIN dim_seller USING (seller_key) LEFT JOIN dim_product USING (product_key) LEFT JOIN dim_customer USING (customer_key)
+      WHERE year(order_purchase_timestamp) IN (2017, 2018) AND month(order_purchase_timestamp) <= 8),
+m AS (SELECT 'seller' AS dimension, seller AS member, late, v FROM f UNION ALL SELECT 'category', category, late, v FROM f
+      UNION ALL SELECT 'customer_state', customer_state, late, v FROM f),
+g AS (SELECT dimension, member, coalesce(sum(v) FILTER (NOT late), 0)::DECIMAL(38,2) AS rev_base, coalesce(sum(v) FILTER (late), 0)::DECIMAL(38,2) AS rev_current,
+             CASE WHEN bool_and(late) THEN 'new' WHEN NOT bool_or(late) THEN 'lost' ELSE 'both' END AS presence
+      FROM m GROUP BY dimension, member)
+SELECT dimension, member, rev_base, rev_current, (rev_current - rev_base)::DECIMAL(38,2) AS change,
+       100 * (rev_current - rev_base)::DOUBLE / nullif((SELECT sum(v) FROM f WHERE NOT late)::DOUBLE, 0) AS growth_points, presence
+FROM g
+"""
+
+SALES_LEVEL_SHIFTS_SQL = STAR + """,
+f AS (SELECT order_id, order_purchase_timestamp::DATE AS day, customer_state, category_name_en
+      FROM fact_orders LEFT JOIN dim_customer USING (customer_key) LEFT JOIN dim_product USING (product_key)),
+m AS (SELECT 'all' AS scope, NULL AS member, day, order_id FROM f UNION ALL SELECT 'customer_state', customer_state, day, order_id FROM f WHERE customer_state IS NOT NULL
+      UNION ALL SELECT 'category', category_name_en, day, order_id FROM f WHERE category_name_en IS NOT NULL),
+days AS (SELECT unnest(generate_series(DATE '2017-01-01', DATE '2018-08-31', INTERVAL 1 DAY))::DATE AS day),
+c AS (SELECT scope, member, day, count(DISTINCT order_id) AS x FROM m WHERE day BETWEEN DATE '2017-01-01' AND DATE '2018-08-31' GROUP BY ALL),
+y AS (SELECT s.scope, s.member, days.day, coalesce(c.x, 0) AS x FROM (SELECT DISTINCT scope, member FROM c) s CROSS JOIN days
+      LEFT JOIN c ON c.scope = s.scope AND c.member IS NOT DISTINCT FROM s.member AND c.day = days.day),
+cuts AS (SELECT a.scope, a.member, d.day, avg(a.x) FILTER (a.day < d.day) AS low, avg(a.x) FILTER (a.day >= d.day) AS high,
+                var_pop(a.x) FILTER (a.day < d.day) * count(*) FILTER (a.day < d.day) + var_pop(a.x) FILTER (a.day >= d.day) * count(*) FILTER (a.day >= d.day) AS rest,
+                var_pop(a.x) * count(*) AS spread
+         FROM y a CROSS JOIN days d WHERE d.day BETWEEN DATE '2017-01-29' AND DATE '2018-08-04' GROUP BY a.scope, a.member, d.day)
+SELECT scope, member, day AS shift_date, low AS level_before, high AS level_after, 1 - rest / spread AS explained
+FROM cuts WHERE spread > 0 QUALIFY row_number() OVER (PARTITION BY scope, member ORDER BY round(rest, 7), day) = 1
+"""
+
+SELLER_SCORE_GAP_SQL = STAR + """,
+p AS (SELECT DISTINCT order_id, seller_id, review_score AS score, greatest(0, least(6, (days_to_deliver - 1) // 5)) AS band
+      FROM delivered JOIN dim_seller USING (seller_key) WHERE review_score IS NOT NULL AND days_to_deliver IS NOT NULL),
+u AS (SELECT band, avg(score) AS usual FROM p GROUP BY band)
+SELECT seller_id, count(*) AS orders, round(round(avg(score), 9), 2) AS avg_review_score, round(round(avg(usual), 9), 2) AS expected_score,
+       round(round(avg(score) - avg(usual), 9), 2) AS score_gap
+FROM p JOIN u USING (band) GROUP BY seller_id
+"""
+
+DORMANT_BUYER_OFFERS_SQL = STAR + _PEOPLE + """,
+own AS (SELECT DISTINCT customer_unique_id AS person, product_id, category_name_pt AS category
+        FROM delivered JOIN dim_customer USING (customer_key) JOIN dim_product USING (product_key)),
+sold AS (SELECT product_id, any_value(category) AS category, count(*) AS buyers FROM own GROUP BY product_id),
+dormant AS (SELECT customer_unique_id AS person, last FROM people, anchor WHERE orders = 1 AND last < as_of - 90 AND last >= as_of - 365),
+alike AS (SELECT DISTINCT d.person, b.person AS other FROM dormant d JOIN own a ON a.person = d.person JOIN own b ON b.product_id = a.product_id),
+shared AS (SELECT a.person, o.product_id, count(*) AS n FROM alike a JOIN own o ON o.person = a.other GROUP BY ALL),
+knows AS (SELECT DISTINCT person, category FROM own WHERE category IS NOT NULL)
+SELECT d.person AS customer_unique_id, (d.last + 365)::DATE AS dormant_until, s.product_id, coalesce(h.n, 0) AS shared_buyers,
+       k.category IS NOT NULL AS same_category, s.buyers
+FROM dormant d CROSS JOIN sold s LEFT JOIN shared h ON h.person = d.person AND h.product_id = s.product_id
+LEFT JOIN knows k ON k.person = d.person AND k.category = s.category
+ANTI JOIN own x ON x.person = d.person AND x.product_id = s.product_id
+QUALIFY row_number() OVER (PARTITION BY d.person ORDER BY coalesce(h.n, 0) DESC, k.category IS NOT NULL DESC, s.buyers DESC, s.product_id) = 1
+"""

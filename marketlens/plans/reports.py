@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import customers, delivery, quality, revenue, sellers
+from marketlens.operators import customers, delivery, growth, offers, quality, revenue, sellers
 from marketlens.plans.model import Star, StoredStar
 from marketlens.sources.raw import ingest_report, read_raw
 
@@ -275,6 +275,26 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return revenue.products_bought_together(s.fact, s.dim_product)
 
 
+def revenue_growth_drivers(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return growth.revenue_growth_drivers(s.fact, s.dim_seller, s.dim_product, s.dim_customer)
+
+
+def sales_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return growth.sales_level_shifts(s.fact, s.dim_customer, s.dim_product)
+
+
+def seller_score_gap(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sellers.seller_score_gap(s.fact, s.dim_seller)
+
+
+def dormant_buyer_offers(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return offers.dormant_buyer_offers(s.fact, s.dim_customer, s.dim_product)
+
+
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return sellers.seller_scorecard(s.fact, s.dim_seller)
