@@ -1,28 +1,25 @@
 """Daily totals kept current batch by batch, and headline reports that read nothing else.
 
-What each order adds to its day and status is stored per order, by purchase month. A batch replaces
-the amounts of its orders; the totals of the months that it touched are then added up anew from
-those amounts. Both steps give the same result when repeated, so a stopped batch is simply run again.
+This works like a ledger. Each batch books what its orders add to their day and status, and books out
+what the same orders had added before. Its entries are stored per order, and summed per day and status;
+the totals are the sums over all batches. A batch that stopped is run again and replaces its own entries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import DELIVERED, SCORE_DECIMAL, round_money, round_ratio
 from marketlens.operators.star import distinct_lines, distinct_orders, order_review_score
-from marketlens.session import materialize
-from marketlens.sources.versions import VersionedTable
 
 ROW = ("purchase_date", "order_status")
 AMOUNTS = {
     "items": "bigint", "orders": "bigint", "revenue": "decimal(38,2)", "delivery_days": "bigint", "timed_items": "bigint",
     "score_sum": "decimal(38,10)", "scored_items": "bigint",
 }
-MONTH = "purchase_month"
-TOTALS = f"purchase_date date, order_status string, {', '.join(f'{n} {kind}' for n, kind in AMOUNTS.items())}, last_batch string"
+ENTRIES = f"purchase_date date, order_status string, {', '.join(f'{n} {kind}' for n, kind in AMOUNTS.items())}, batch string"
 
 
 def order_amounts(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -46,31 +43,40 @@ def order_amounts(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> Da
     )
 
 
-def _month(date: str = "purchase_date") -> Column:
-    return F.date_format(date, "yyyy-MM")
+def _entries(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The entries of all batches below `path`; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _summed(entries: DataFrame, *by: str) -> DataFrame:
+    sums = [F.sum(n).cast(kind).alias(n) for n, kind in AMOUNTS.items()]
+    return entries.groupBy(*by).agg(*sums, F.max("batch").alias("last_batch"))
 
 
 def add_batch(spark: SparkSession, path: str, orders: DataFrame, lines: DataFrame, reviews: DataFrame, label: str) -> None:
     """Brings the totals stored at `path` up to date with a batch of orders.
 
     `lines` and `reviews` hold all rows of these orders, and may hold others. An order that came
-    before leaves its earlier day and status. Labels ascend from batch to batch.
+    before leaves its earlier day and status. Labels ascend from batch to batch; only the newest
+    batch can be run again.
     """
-    table = VersionedTable(spark, f"{path}/orders", StructType.fromDDL(f"order_id string, {TOTALS}"), ("order_id", *ROW), _month())
-    new = order_amounts(orders, lines, reviews)
-    held = table.read().where("items > 0").select("order_id", *ROW)
-    left = held.join(orders.select("order_id"), "order_id", "left_semi").join(new.select("order_id", *ROW), ["order_id", *ROW], "left_anti")
-    nothing = left.select("order_id", *ROW, *[F.lit(0).cast(kind).alias(n) for n, kind in AMOUNTS.items()])
-    new = materialize(new.unionAll(nothing))
-    table.merge(new.withColumn("last_batch", F.lit(label)), label)
-    sums = table.read_touched(label).groupBy(*ROW).agg(*[F.sum(n).cast(kind).alias(n) for n, kind in AMOUNTS.items()], F.max("last_batch").alias("last_batch"))
-    rows = sums.withColumn(MONTH, F.concat(F.lit("m"), _month())).coalesce(1)  # a few rows a day
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(f"{path}/totals")
+    booked, schema = f"{path}/orders", f"order_id string, {ENTRIES}"
+    earlier = _entries(spark, booked, schema).where(F.col("batch") < label).join(orders.select("order_id"), "order_id", "left_semi")
+    held = _summed(earlier, "order_id", *ROW).where("items > 0")
+    out = held.select("order_id", *ROW, *[(-F.col(n)).cast(kind).alias(n) for n, kind in AMOUNTS.items()])
+    order_amounts(orders, lines, reviews).unionAll(out).write.mode("overwrite").parquet(f"{booked}/batch={label}")
+    sums = _summed(_entries(spark, booked, schema).where(F.col("batch") == label), *ROW).drop("last_batch")
+    sums.coalesce(1).write.mode("overwrite").parquet(f"{path}/totals/batch={label}")  # a few rows a day
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
     """purchase_date, order_status, AMOUNTS and last_batch for each day and status that has order lines."""
-    return spark.read.schema(TOTALS).parquet(f"{path}/totals").where("items > 0")
+    return _summed(_entries(spark, f"{path}/totals", ENTRIES), *ROW).where("items > 0")
 
 
 # Reports from the totals. Each order is in one day and status, so order counts add up.
@@ -80,7 +86,6 @@ def _dated(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"year": F.year("purchase_date"), "month": F.month("purchase_date")})
 
 
-
 def yearly_orders_revenue(totals: DataFrame) -> DataFrame:
     """Delivered orders and revenue per purchase year."""
     return _dated(totals).where(F.col("order_status") == DELIVERED).groupBy("year").agg(

@@ -68,12 +68,6 @@ class VersionedTable:
         """All rows of the last version, or of the last one called `label`."""
         return self._rows(self._saved(label)[1]).drop(ADDED, CHANGED)
 
-    def read_touched(self, label: str) -> DataFrame:
-        """The present rows of all parts that versions called `label` wrote."""
-        latest, touched = F.max(F.struct("version", "saved")).alias("at"), F.bool_or(F.col("label") == label).alias("touched")
-        parts = self.log().groupBy("part").agg(latest, touched).where("touched").collect()
-        return self._rows({r["part"]: r["at"]["saved"] for r in parts}).drop(ADDED, CHANGED)
-
     def merge(self, rows: DataFrame, label: str) -> bool:
         """Adds `rows` in place of those with equal keys; False if that changes nothing and makes no version.
 

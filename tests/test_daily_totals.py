@@ -57,9 +57,10 @@ def test_batches_equal_the_fact(spark, scratch):
 def test_a_batch_stopped_before_the_totals_is_repeated(spark, scratch, monkeypatch):
     raw = raw_tables(spark, purchase_orders=[order("a")], order_lines=[line("a")])
     tables = [raw[t] for t in ("purchase_orders", "order_lines", "order_reviews")]
-    with monkeypatch.context() as m:  # stops once the orders' amounts are stored
-        m.delattr(D.VersionedTable, "read_touched")
-        with pytest.raises(AttributeError):
+    with monkeypatch.context() as m:  # stops once the orders' entries are stored
+        m.setattr(type(tables[0]), "coalesce", None)
+        with pytest.raises(TypeError):
             D.add_batch(spark, scratch, *tables, "2018-01")
+    assert D.read_totals(spark, scratch).collect() == []
     D.add_batch(spark, scratch, *tables, "2018-01")
     assert [(r.items, r.orders) for r in D.read_totals(spark, scratch).collect()] == [(1, 1)]
