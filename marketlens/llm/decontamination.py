@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marketlens.llm.storage import stored
 from marketlens.llm.words import blocks
 
 GRAM = 10
 EDIT_SHARE = 0.05
-LONG_ITEM = 250
 SEGMENT, STEP = 100, 50
-ITEM_CHARS = 20_000_000
+ITEM_CHARS = 4_000_000
 TABLE_BITS = 22
 TEXT_BLOCK = 2 << 20
 
@@ -72,7 +72,7 @@ class ItemIndex:
         self.least = size - GRAM + 1 - self.edits * GRAM
         self.part_edits = min(int(SEGMENT * edit_share), (SEGMENT - GRAM) // GRAM)
         self.part_least = SEGMENT - GRAM + 1 - self.part_edits * GRAM
-        self.long = size > LONG_ITEM
+        self.long = size > SEGMENT
         grams = [gram_hashes(p) for p in self.points]
         hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
@@ -216,11 +216,13 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, edit_share: float = ED
     """Passages of `docs` (doc_id, text) that repeat a text of `benchmark` (item_id, text).
 
     One row per passage: doc_id, item_id, start and end in characters, and its edits, at most
-    `edit_share` of the item's length. Of items over 250 characters, parts are reported too, if
-    they hold a segment of 100 characters with as few edits; every part of 150 holds one. Letter case and kinds of white space make no difference.
+    `edit_share` of the item's length. Of items over 100 characters, parts are reported too, if
+    they hold a segment of 100 characters with as few edits; every part of 150 holds one. Letter
+    case and kinds of white space make no difference.
     Benchmark texts that are null or under ten characters prove nothing and are not searched;
     null documents hold nothing; repeated rows on either side are reported each; other columns
-    are ignored. A benchmark over 20 million characters is searched in several passes.
+    are ignored. A benchmark over 4 million characters is searched in
+    several passes, one after the other, so that neither driver nor tasks hold more of it at once.
     """
     def search(index: ItemIndex) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,5 +236,5 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, edit_share: float = ED
 
         return docs.select("doc_id", "text").mapInArrow(find, MATCHES)
 
-    passes = [search(ItemIndex(items, edit_share)) for items in _slices(benchmark, ITEM_CHARS)]
+    passes = [stored(search(ItemIndex(items, edit_share)), "benchmark-passages") for items in _slices(benchmark, ITEM_CHARS)]
     return reduce(DataFrame.unionAll, passes) if passes else docs.sparkSession.createDataFrame([], MATCHES)

@@ -37,19 +37,24 @@ def test_same_documents_as_full_alignment(spark):
     prose = lambda n: " ".join(word() for _ in range(n))
     items = [(i, prose(rng.randint(5, 40))) for i in range(12)]
     docs = []
-    for i in range(80):
+    for i in range(50):
         item = rng.choice(items)[1]
         inside = changed(rng, item, rng.randrange(2 + len(item) // 12)) if i % 4 else ""
-        docs.append((i, prose(rng.randrange(20)) + inside + prose(rng.randrange(20))))
-    got = {(r.doc_id, r.item_id): r for r in run(spark, docs, items)}
-    texts = dict(docs)
+        docs.append((i, prose(rng.randrange(20)) + inside[rng.choice([0, 0, 30]):] + prose(rng.randrange(20))))
+    got = {}
+    for r in run(spark, docs, items):
+        got.setdefault((r.doc_id, r.item_id), []).append(r)
+    partly = 0
     for i, text in docs:
         for j, item in items:
-            edits = fewest_edits(item, text)
-            assert ((i, j) in got) == (edits <= min(int(len(item) * 0.05), (len(item) - 10) // 10))
-            if (i, j) in got:
-                r = got[i, j]
-                assert r.edits == edits == fewest_edits(item, texts[i][r.start:r.end])
+            edits, last = fewest_edits(item, text), len(item) - 100
+            if edits <= min(int(len(item) * 0.05), (len(item) - 10) // 10):
+                assert any(r.edits == edits == fewest_edits(item, text[r.start:r.end]) for r in got[i, j])
+            else:  # then a segment of 100 characters has to be there
+                part = last > 0 and any(fewest_edits(item[k:k + 100], text) <= 5 for k in [*range(0, last, 50), last])
+                assert ((i, j) in got) == part
+                partly += part
+    assert partly > 2
 
 
 def test_case_blanks_and_repeats(spark):
@@ -81,3 +86,16 @@ def test_parts_of_long_items(spark):
     assert got[4] == [(2, 2 + len(item), 0)] and got[3][0][1] == 200
     (a, b, edits), = got[6]
     assert a <= 80 and b >= 381 and 1 <= edits <= 10
+
+
+def test_part_of_a_medium_item(spark):
+    rng = random.Random(6)
+    item = "".join(rng.choices("abcdefghij ", k=240))
+    (r,) = run(spark, [(1, "#" * 20 + item[:200])], [(7, item)])
+    assert (r.start, r.end, r.edits) == (20, 220, 0)
+
+
+def test_a_large_benchmark_is_searched_slice_by_slice(spark, monkeypatch):
+    monkeypatch.setattr("marketlens.llm.decontamination.ITEM_CHARS", 50)
+    items = [(i, f"text number {i} of a benchmark") for i in range(4)]
+    assert sorted((r.doc_id, r.item_id) for r in run(spark, items, items) if not r.edits) == [(i, i) for i in range(4)]
