@@ -100,12 +100,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     anchors = docs.mapInArrow(_anchors, PLACES)
     shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    near = anchors.join(shared.select("hash"), "hash")
+    # Stored first, so that Spark can split the join of a hash that very many places share.
+    near = anchors.join(stored(shared.select("hash"), "shared-anchors"), "hash")
     at = F.col("at")
     near = stored(_merged_spans(near, F.greatest(at - (PERIOD - 1), F.lit(0)), at + 1), "shared-places")
     windows = _with_spans(docs, near, "inner").select("doc_id", "text", "spans").mapInArrow(_full_windows, PLACES)
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    later = windows.join(firsts.select("hash", "low"), "hash").where("doc_id > low")
+    later = windows.join(stored(firsts.select("hash", "low"), "first-windows"), "hash").where("doc_id > low")
     return stored(_merged_spans(later, at, at + WINDOW), "repeated-spans")
 
 
