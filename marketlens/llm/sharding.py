@@ -58,8 +58,8 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
     shard is the leading bits of the hash, as text, and shard_bytes the UTF-8 size of all its
     texts, which is at most `limit` unless a single document exceeds it. The first 32 bits
-    come from doc_id, the rest from the row itself, so that a doc_id that repeats without end
-    can still split. Null texts have no bytes, null doc_ids hash like any other value, one
+    come from doc_id, the rest from the row's position in the table as read, so that a doc_id that
+    repeats without end can still split. Null texts have no bytes, null doc_ids hash like any other value, one
     shard that needs no split is named "", and other columns are ignored.
     """
     sized = stored(
@@ -88,12 +88,16 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Stores `docs` as one folder per shard below `path`, each written by one task.
 
-    doc_ids must be unique. Returns the assignment.
+    Folders are called shard_name=s<bits>; if `docs` has a column of that name, underscores are
+    added to the folders'. doc_ids must be unique. Returns the assignment.
     """
+    taken, folder = {c.lower() for c in docs.columns}, "shard_name"
+    while folder in taken:
+        folder += "_"
     shards = stored(assign_shards(docs, limit), "shard-assignment")
-    named = shards.select(F.col("doc_id").alias("of_doc"), F.concat(F.lit("s"), "shard").alias("shard_name"))
+    named = shards.select(F.col("doc_id").alias(f"{folder}_doc"), F.concat(F.lit("s"), "shard").alias(folder)).alias("named")
     (
-        docs.join(named, F.col("doc_id").eqNullSafe(F.col("of_doc"))).drop("of_doc")
-        .repartition("shard_name").write.partitionBy("shard_name").parquet(path)
+        docs.alias("docs").join(named, F.col("docs.doc_id").eqNullSafe(F.col(f"named.{folder}_doc"))).select("docs.*", f"named.{folder}")
+        .repartition(folder).write.partitionBy(folder).parquet(path)
     )
     return shards

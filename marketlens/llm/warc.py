@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -62,7 +63,7 @@ def _record(page: dict, written: str) -> bytes:
             f"WARC-Date: {written}", f"WARC-Payload-Digest: sha1:{page['digest']}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if page["url"] is not None:
-        head.append("WARC-Target-URI: " + re.sub(r"\s", lambda c: f"%{ord(c[0]):02X}", page["url"]))
+        head.append("WARC-Target-URI: " + re.sub(r"\s", lambda c: quote(c[0]), page["url"]))
     if revisit:
         head += [f"WARC-Refers-To: <urn:page:{page['refers_to']}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]

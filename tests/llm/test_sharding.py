@@ -47,3 +47,10 @@ def test_files_hold_their_shards(spark, scratch):
     shards = {r.doc_id: "s" + r.shard for r in write_shards(docs, f"{scratch}/shards", 1500).collect()}
     stored = spark.read.parquet(f"{scratch}/shards")
     assert {r.doc_id: r.shard_name for r in stored.collect()} == shards
+
+
+def test_columns_called_like_the_folders(spark, scratch):
+    docs = frame(spark, [(i, "t" * 50) for i in range(20)]).selectExpr("doc_id", "text", "1 shard_name", "2 of_doc", "3 shard_name__doc")
+    write_shards(docs, f"{scratch}/shards", 200)
+    stored = spark.read.parquet(f"{scratch}/shards")
+    assert set(stored.columns) == {*docs.columns, "shard_name_"} and stored.count() == 20

@@ -57,3 +57,9 @@ def test_empty_table_and_null_ids(spark):
     assert read_records(normalise_archives(write_archives(pages(spark, [])))).count() == 0
     odd = read_records(normalise_archives(write_archives(pages(spark, [(None, None, "a" * 2000)] * 2)))).collect()
     assert [r.record_type for r in odd] == ["response"] * 2
+
+
+def test_white_space_in_urls_is_written_as_utf8(spark):
+    archives = write_archives(pages(spark, [(1, "http://a.example/x\u2003y z", "a")]))
+    system, path = fs.FileSystem.from_uri(archives.first().archive)
+    assert b"http://a.example/x%E2%80%83y%20z\r\n" in gzip.decompress(system.open_input_stream(path, compression=None).read())
