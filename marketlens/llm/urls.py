@@ -6,7 +6,8 @@ frequent among blocked URLs and mostly blocked; a URL with all tokens of such a
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SUPPORT = 0.002
 CONFIDENCE = 0.9
-TOKENS = 10
 BLOCKED = "blocked"
 
 
@@ -65,67 +65,88 @@ def learn_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     """Token sets that mark blocked URLs, from `labelled` (tokens array<string>, blocked boolean).
 
     At least the share `support` of all labelled URLs must be blocked and have all of a set's
-    tokens, and at least `confidence` of those with the of those with the tokens must be blocked. A rule has every token that all
-    its URLs share, so what is known of one path of a host says nothing about the others. Sets
-    that contain another rule go, as they match nothing more.
+    tokens, and at least `confidence` of those with the tokens must be blocked. A rule has every
+    token that all its URLs share, so what is known of one path of a host says nothing about the
+    others. Sets that contain another rule go, as they match nothing more.
 
-    A URL counts with its TOKENS tokens that tell most: frequent ones, whose blocked share is
-    furthest from the common one. This bounds the work on a URL with very many tokens, and with
-    `support` the number of rules.
+    Every frequent token of every URL counts. Two steps keep the combinations few without losing
+    a rule: a token that marks blocked URLs by itself needs no others, and of tokens that always
+    come together one stands for all.
     """
     total = labelled.agg(F.count("*"), F.count(F.when(F.col("blocked"), 1))).first()
     if not total[1]:
         return []
+    urls = F.sum(F.xxhash64("tokens").cast("decimal(20,0)"))  # equal for tokens of the same URLs
     frequent = (
-        labelled.select("blocked", F.explode("tokens").alias("token")).groupBy("token")
-        .agg(F.count("*").alias("n"), F.count(F.when(F.col("blocked"), 1)).alias("hits"))
+        labelled.select("blocked", "tokens", F.explode("tokens").alias("token")).groupBy("token")
+        .agg(F.count("*").alias("n"), F.count(F.when(F.col("blocked"), 1)).alias("hits"), urls.alias("urls"))
         .where(F.col("hits") >= support * total[0])
-    )
-    common = total[1] / total[0]
-    weights = {r.token: (abs(r.hits / r.n - common), r.token) for r in frequent.collect()}
+    ).collect()
+    alone = [frozenset([r.token]) for r in frequent if r.hits >= confidence * r.n]
+    together = {(r.n, r.hits, r.urls): r.token for r in frequent if r.hits < confidence * r.n}
+    mixed = frozenset(together.values())
 
-    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items = [
-                sorted((x for x in tokens or () if x in weights), key=weights.get, reverse=True)[:TOKENS] + [BLOCKED] * bool(hit)
+                [x for x in tokens or () if x in mixed] + [BLOCKED] * bool(hit)
                 for tokens, hit in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([pa.array(items, pa.list_(pa.string()))], ["items"])
 
-    baskets = labelled.select("tokens", "blocked").mapInArrow(telling, "items array<string>")
+    baskets = labelled.select("tokens", "blocked").mapInArrow(known, "items array<string>")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
-        "antecedent", "support", "confidence"
-    ).collect()
-    same_urls: dict[tuple[float, float], list[frozenset[str]]] = {}
-    for r in found:
-        same_urls.setdefault((round(r.support, 12), round(r.confidence, 12)), []).append(frozenset(r.antecedent))
-    full = [x for alike in same_urls.values() for x in alike if not any(x < y for y in alike)]
-    rules: list[frozenset[str]] = []
-    for tokens in sorted(full, key=lambda x: (len(x), sorted(x))):
-        if not any(rule <= tokens for rule in rules):
-            rules.append(tokens)
-    return rules
+    found = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent").collect()
+    return _smallest(_shared_tokens(labelled, _smallest([*alone, *(frozenset(r.antecedent) for r in found)])))
 
 
-def matching_rule(rows: DataFrame, rules: Sequence[frozenset[str]], tokens: str = "tokens") -> DataFrame:
-    """`rows` with the column learned_rule in place of `tokens`: the first rule whose tokens a row has all, else null.
+def _smallest(sets: Iterable[frozenset[str]]) -> list[frozenset[str]]:
+    """The sets that contain no other one, short ones first."""
+    kept: list[frozenset[str]] = []
+    for tokens in sorted(set(sets), key=lambda x: (len(x), sorted(x))):
+        if not any(rule <= tokens for rule in kept):
+            kept.append(tokens)
+    return kept
+
+
+def _shared_tokens(rows: DataFrame, sets: Sequence[frozenset[str]]) -> list[frozenset[str]]:
+    """For each of `sets`, all tokens that the rows with its tokens have in common."""
+    matches = _matcher(sets)
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared: dict[int, set[str]] = {}
+        for batch in batches:
+            for tokens in batch.column(0).to_pylist():
+                has = set(tokens or ())
+                for i in matches(has):
+                    shared[i] = shared[i] & has if i in shared else has
+        columns = [pa.array(list(shared), pa.int32()), pa.array(map(list, shared.values()), pa.list_(pa.string()))]
+        yield pa.RecordBatch.from_arrays(columns, ["rule", "tokens"])
+
+    parts = rows.select("tokens").mapInArrow(common, "rule int, tokens array<string>")
+    in_all = F.reduce(F.collect_list("tokens"), F.first("tokens"), F.array_intersect)  # one list per task
+    return [frozenset(r.tokens) for r in parts.groupBy("rule").agg(in_all.alias("tokens")).collect()]
+
+
+def _matcher(sets: Sequence[frozenset[str]]) -> Callable[[set[str]], list[int]]:
+    """A function that tells which of `sets` lie within given tokens.
 
-    An index leads from one token of each rule, the one that fewest rules share, to the rule.
+    An index leads from one token of each set, the one that fewest sets share, to the set.
     """
-    sharing: dict[str, int] = {}
-    for rule in rules:
-        for x in rule:
-            sharing[x] = sharing.get(x, 0) + 1
-    index: dict[str, list[tuple[int, frozenset[str], str]]] = {}
-    for i, rule in enumerate(rules):
-        key = min(rule, key=lambda x: (sharing[x], x))
-        index.setdefault(key, []).append((i, rule, " ".join(sorted(rule))))
+    sharing = Counter(x for tokens in sets for x in tokens)
+    index: dict[str, list[tuple[int, frozenset[str]]]] = {}
+    for i, tokens in enumerate(sets):
+        index.setdefault(min(tokens, key=lambda x: (sharing[x], x)), []).append((i, tokens))
+    return lambda has: [i for x in has for i, tokens in index.get(x, ()) if tokens <= has]
+
+
+def matching_rule(rows: DataFrame, rules: Sequence[frozenset[str]], tokens: str = "tokens") -> DataFrame:
+    """`rows` with the column learned_rule in place of `tokens`: the first rule whose tokens a row has all, else null."""
+    matches, names = _matcher(rules), [" ".join(sorted(rule)) for rule in rules]
 
     def first(found: list[str] | None) -> str | None:
-        has = set(found or ())
-        hits = [(i, name) for x in has for i, rule, name in index.get(x, ()) if rule <= has]
-        return min(hits)[1] if hits else None
+        hits = matches(set(found or ()))
+        return names[min(hits)] if hits else None
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

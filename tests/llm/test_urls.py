@@ -2,7 +2,7 @@ import random
 import re
 from itertools import combinations
 
-from marketlens.llm.urls import ListRule, judge_urls, url_tokens
+from marketlens.llm.urls import ListRule, judge_urls, learn_rules, url_tokens
 from pyspark.sql import functions as F
 
 RULES = [ListRule("block", "net"), ListRule("allow", "example.net", "/en/"), ListRule("block", "example.com", "/de/"), ListRule("allow", "org", "/fr/")]
@@ -63,6 +63,13 @@ def test_same_as_all_combinations(spark):
     assert {r[4] for r in got if r[3] is None} == {"allow", "block"}
 
 
+def test_every_token_of_a_long_url_counts(spark):
+    many = [f"p:{i}" for i in range(40)]
+    rows = [([*many, "p:x", "p:y"], True)] * 8 + [(["p:x", "p:y"], True), *[(many, False)] * 2] + [(["p:x"], False), (["p:y"], False), (None, False)] * 9
+    labelled = spark.createDataFrame(rows, "tokens array<string>, blocked boolean")
+    assert learn_rules(labelled, 0.2, 0.9) == [frozenset(["p:x", "p:y"])]
+
+
 def test_nothing_to_learn_from(spark):
     assert run(spark, []) == []
     rows = [(1, "http://a.com/x"), (2, None)]
