@@ -16,18 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import stored
 from marketlens.llm.words import blocks, mixed, text_bytes
 
 GRAM = 5
-SAMPLE_DOCS = 20_000
 PROFILE = 50_000
 TYPICAL = 0.1
 SLOTS = 1 << 20
 UNKNOWN = "und"
 BLOCK = 1 << 20
 COUNT_BYTES = 8 << 20
-LIMIT_DOCS = 4_000
 
 
 @dataclass(frozen=True)
@@ -76,8 +73,8 @@ def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, profile: int = PROFILE) -> LanguageModel:
-    """Learns the languages of `docs` (text, lang) from about `sample_docs` texts of each.
+def fit_languages(docs: DataFrame, profile: int = PROFILE) -> LanguageModel:
+    """Learns the languages of `docs` (text, lang) from all their texts.
 
     A language's filter holds the n-grams that make up at least 1/`profile` of its text, so
     there are `profile` at most, and that are not over ten times as common elsewhere. Rows
@@ -85,7 +82,6 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, profile: int
     """
     known = docs.where("text is not null and lang is not null").select("lang", "text")
     sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    sample = known.sampleBy("lang", {k: min(1.0, sample_docs / n) for k, n in sizes.items()}, seed=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, size=COUNT_BYTES):
@@ -99,7 +95,7 @@ def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, profile: int
                     ["lang", "gram", "n"],
                 )
 
-    counts = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # every n-gram above the share has a row here, and no language can have over `profile`
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     shares = (
@@ -180,16 +176,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def fit_limits(docs: DataFrame, sample_docs: int = LIMIT_DOCS) -> dict[str, float]:
+def fit_limits(docs: DataFrame) -> dict[str, float]:
     """The least share of n-grams with which a text counts as being in each language of `docs`.
 
     It is half the median share of the language's texts, which few wrongly labelled ones can't
-    move. About `sample_docs` texts of each language are dealt into two halves, copies to the
-    same one, and each half is measured with filters learned from the other.
+    move. The texts are dealt into two halves, copies to the same one, and each half is measured
+    with filters learned from the other.
     """
     known = docs.where("text is not null and lang is not null").select("lang", "text")
-    sizes = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    sample = stored(known.sampleBy("lang", {k: min(1.0, sample_docs / n) for k, n in sizes.items()}, seed=2), "language-sample")
 
     def measured(part: DataFrame, model: LanguageModel) -> DataFrame:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +196,7 @@ def fit_limits(docs: DataFrame, sample_docs: int = LIMIT_DOCS) -> dict[str, floa
         return part.mapInArrow(measure, "lang string, share double")
 
     half = F.xxhash64("text") % 2 == 0
-    one, two = sample.where(half), sample.where(~half)
+    one, two = known.where(half), known.where(~half)
     shares = measured(one, fit_languages(two)).unionAll(measured(two, fit_languages(one)))
     return {r.lang: r.middle / 2 for r in shares.groupBy("lang").agg(F.percentile_approx("share", 0.5).alias("middle")).collect()}
 

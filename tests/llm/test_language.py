@@ -67,3 +67,13 @@ def test_foreign_texts_go_and_wrong_langs_are_corrected(spark):
     train = frame(spark, rows)
     got = {r.doc_id: r.lang for r in keep_languages(frame(spark, rows + odd), fit_languages(train), fit_limits(train)).collect()}
     assert got == {i: k for i, _, k in rows} | {1002: "bb", 1003: "cc", 1004: "bb", 1005: got[1005]}
+
+
+def test_limits_come_from_all_texts(spark):
+    rng, letters = random.Random(6), "abcdefghijklmnopqrstuvwxyz"
+    rows = []
+    for lang in "abcdefgh":  # of each, one text more is in the language than not
+        known = [" ".join(prose("aa", 1, rng) for _ in range(8)) for _ in range(2201)]
+        rows += [(0, text, lang) for text in known + ["".join(rng.choices(letters, k=40)) for _ in range(2200)]]
+    limits = fit_limits(frame(spark, rows))
+    assert len(limits) == 8 and min(limits.values()) > 0.25
