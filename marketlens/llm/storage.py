@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import session
+from marketlens.session import stored
+
+__all__ = ["broadcast_if_small", "share_library", "stored"]
 
 # Texts are read and reach Python workers in small batches, and workers give freed memory back at
 # once: both keep an executor's memory flat, however many jobs its workers have run.
@@ -31,17 +34,6 @@ def share_library(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """`df` written once to a fresh shared folder and read back from there.
-
-    Later steps reread the files instead of repeating the work, also after the loss of
-    an executor.
-    """
-    path = session.scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
     """`df`, marked for a broadcast join if it has no more than `rows` rows.
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.customers import latest_delivered_date, people, segment_of
+from marketlens.functions.columns import purchase_date, surrogate_key
+from marketlens.operators.customers import segment_of
 from marketlens.operators.revenue import delivered
+from marketlens.session import stored
 
 DORMANT_DAYS = 365
 
@@ -26,21 +28,25 @@ def dormant_buyer_offers(fact: DataFrame, customers: DataFrame, products: DataFr
     Dormant buyers have one order, and all who bought the same products get the same offer. So offers
     are worked out per basket of products, and only people who own several products are looked at for
     them. Baskets that no one shares products with take the best of their categories, or of all.
+
+    The fact is read once, to store what each person owns; all else comes from that.
     """
-    owned = (
-        delivered(fact).join(customers.select("customer_key", "customer_unique_id"), "customer_key")
-        .join(products.select("product_key"), "product_key", "left_semi")
-        .select("customer_unique_id", "product_key").distinct()
-    )
-    segment = segment_of(F.col("orders"), F.col("last"), latest_delivered_date(fact))
-    dormant = people(fact, customers).where(segment == "Dormant").select("customer_unique_id", "last")
-    baskets_of = dormant.join(owned, "customer_unique_id", "left").groupBy("customer_unique_id", "last").agg(
-        F.array_sort(F.collect_set("product_key")).alias("basket")
-    )
+    bought = delivered(fact).select("customer_key", "product_key", surrogate_key("order_id").alias("order_key"), purchase_date().alias("date"))
+    named = bought.join(customers.select("customer_key", "customer_unique_id"), "customer_key", "left")
+    single = F.min("order_key") == F.max("order_key")
+    # Purchases of unknown people, in the row without a name, only count for the last day.
+    owners = stored(named.groupBy("customer_unique_id").agg(
+        F.max("date").alias("last"), F.when(single, 1).otherwise(2).alias("orders"),
+        F.array_sort(F.collect_set(F.when(F.col("customer_unique_id").isNotNull(), F.col("product_key")))).alias("basket"),
+    ), "product-owners")
+    segment = segment_of(F.col("orders"), F.col("last"), owners.agg(F.max("last")).scalar())
+    people = owners.where("customer_unique_id is not null")
+    baskets_of = people.where(segment == "Dormant").select("customer_unique_id", "last", "basket")
+    owned = people.select(surrogate_key("customer_unique_id").alias("person"), "basket")
     baskets = baskets_of.select("basket").distinct()
     largest = baskets.agg(F.coalesce(F.max(F.size("basket")), F.lit(0))).first()[0]
 
-    offered = owned.groupBy("product_key").agg(F.count("*").alias("buyers")).join(
+    offered = owned.select(F.explode("basket").alias("product_key")).groupBy("product_key").agg(F.count("*").alias("buyers")).join(
         products.select("product_key", "product_id", F.col("category_name_pt").alias("category")), "product_key"
     )
     order = (F.col("buyers").desc(), F.col("product_id"))
@@ -49,21 +55,20 @@ def dormant_buyer_offers(fact: DataFrame, customers: DataFrame, products: DataFr
     tops = offered.where("category is not null").withColumn("place", in_category).where(F.col("place") <= largest + 1)
     category_tops = tops.groupBy("category").agg(best_first)
     overall = offered.orderBy(*order).limit(largest + 1)
-    overall_tops = F.broadcast(overall.agg(best_first))  # one short row
+    overall_tops = overall.agg(best_first).scalar()
 
     items = baskets.select("basket", F.explode("basket").alias("product_key"))
     known = items.join(products.select("product_key", F.col("category_name_pt").alias("category")), "product_key").select("basket", "category").distinct()
-    several = owned.groupBy("customer_unique_id").agg(F.count("*").alias("n")).where("n > 1").select("customer_unique_id")
-    collectors = owned.join(several, "customer_unique_id", "left_semi")
-    alike = items.join(collectors, "product_key").select("basket", "customer_unique_id").distinct()
-    shared = alike.join(collectors, "customer_unique_id").where(~F.array_contains("basket", F.col("product_key"))).groupBy(
+    collectors = owned.where(F.size("basket") > 1).select("person", F.explode("basket").alias("product_key"))
+    alike = items.join(collectors, "product_key").select("basket", "person").distinct()
+    shared = alike.join(collectors, "person").where(~F.array_contains("basket", F.col("product_key"))).groupBy(
         "basket", "product_key"
     ).agg(F.count("*").alias("shared_buyers"))
 
     none = F.lit(0).cast("bigint")
     candidates = (
         shared.unionAll(known.join(category_tops, "category").select("basket", _first_new(F.col("tops")), none))
-        .unionAll(baskets.join(overall_tops).select("basket", _first_new(F.col("tops")), none))
+        .unionAll(baskets.select("basket", overall_tops.alias("tops")).select("basket", _first_new(F.col("tops")), none))
     )
     categories = known.groupBy("basket").agg(F.collect_set("category").alias("categories"))
     same = F.coalesce(F.array_contains("categories", F.col("category")), F.lit(False))

@@ -1,4 +1,5 @@
 from marketlens.operators.offers import dormant_buyer_offers
+from pyspark.sql import functions as F
 
 DAY = {"old": "2018-01-01 10:00:00", "now": "2018-08-01 10:00:00"}
 
@@ -35,3 +36,15 @@ def test_fallbacks_and_baskets(spark):
 
 def test_nothing_left_to_offer(spark):
     assert offers(spark, [("ann", "a", "old"), ("bo", "a", "now")], {"a": "toys", "b": "toys"}) == {}
+
+
+def test_the_fact_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda x: reads.add(1) or x, "string").asNondeterministic()
+    fact = spark.createDataFrame([("o1", 0, 0, 1, "delivered"), ("o2", 1, 1, 1, "delivered"), ("o3", 1, 0, 1, "delivered")],
+                                 "order_id string, customer_key long, product_key long, total_value int, order_status string")
+    fact = fact.withColumns({"order_purchase_timestamp": F.lit("2018-01-01").cast("timestamp_ntz"), "order_status": seen("order_status")})
+    buyers = spark.createDataFrame([(0, "ann", "SP"), (1, "bo", "SP")], "customer_key long, customer_unique_id string, customer_state string")
+    goods = spark.createDataFrame([(0, "a", "toys"), (1, "b", "toys")], "product_key long, product_id string, category_name_pt string")
+    dormant_buyer_offers(fact, buyers, goods).collect()
+    assert reads.value == 3
