@@ -37,11 +37,21 @@ class KeyCheckError(RuntimeError):
 def check_unique_keys(dims: Mapping[str, DataFrame]) -> None:
     """Raise KeyCheckError unless every listed key column is unique and non-null.
 
+    Surrogate keys follow from natural keys, so where they are unique and non-null, natural keys
+    are too. These longer texts are only counted to tell what is wrong.
+    """
+    if _repeated_keys(dims, {name: cols[-1:] for name, cols in UNIQUE_COLUMNS.items()}):
+        raise KeyCheckError("; ".join(_repeated_keys(dims, UNIQUE_COLUMNS)))
+
+
+def _repeated_keys(dims: Mapping[str, DataFrame], columns: Mapping[str, tuple[str, ...]]) -> list[str]:
+    """What is wrong with the key `columns` of each dimension.
+
     One aggregate per dimension over its stored copy, all in one job; only the counts
     reach the driver.
     """
     parts = []
-    for name, cols in UNIQUE_COLUMNS.items():
+    for name, cols in columns.items():
         if name not in dims:
             continue
         counts = [F.struct(F.lit(c).alias("col"), F.countDistinct(c).alias("n")) for c in cols]
@@ -51,16 +61,14 @@ def check_unique_keys(dims: Mapping[str, DataFrame]) -> None:
             .select("tbl", "rows", "c.col", "c.n")
         )
     if not parts:
-        return
+        return []
     checked = parts[0]
     for p in parts[1:]:
         checked = checked.unionByName(p)
-    problems = [
+    return [
         f"{r.tbl}.{r.col}: {r.n} distinct values over {r.rows} rows"
         for r in checked.where(F.col("n") != F.col("rows")).collect()
     ]
-    if problems:
-        raise KeyCheckError("; ".join(problems))
 
 
 def build_dimensions(raw: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:

@@ -23,7 +23,7 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     rerunning after a failed or interrupted write leaves exactly one complete copy.
     """
     path = table_location(root, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.option("compression", "zstd").mode("overwrite").parquet(path)  # ids take half the space
     return path
 
 

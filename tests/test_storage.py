@@ -172,6 +172,12 @@ def test_duplicate_dimension_keys_stop_the_build(spark):
         check_unique_keys({"dim_customer": dim})
 
 
+def test_natural_keys_are_not_counted_while_surrogate_keys_are_unique(spark):
+    from marketlens.plans.build import check_unique_keys
+
+    check_unique_keys({"dim_customer": spark.createDataFrame([(1,), (2,)], "customer_key long")})
+
+
 def test_zip_with_a_line_break_is_quarantined(spark, scratch):
     raw = raw_tables(spark, buyers=[buyer("c1", "p", "01000\n"), buyer("c2", "p", "01000")])
     assert [tuple(r) for r in quarantine_raw(spark, raw, scratch).collect()] == [("buyers", "bad_zip", 1)]
