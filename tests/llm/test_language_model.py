@@ -36,3 +36,14 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b", "x", 1), (3, "a b", "x", 1), (3, "a b", "x", 1)], SCHEMA)
     assert len(backoff_scores(df).collect()) == 3
     assert backoff_scores(df.limit(0)).collect() == []
+
+
+def test_blocks_add_up_and_texts_are_shuffled_once(spark, capsys):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(90)], k=rng.randrange(30))) for _ in range(300)]
+    scores = backoff_scores(spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA), block_words=500)
+    got = {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in scores.collect()}
+    assert got == {i: (n, round(score, 6)) for i, (n, score) in enumerate(expected(texts))}
+    scores.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and "SortMergeJoin" not in plan
