@@ -26,15 +26,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import star as S
 from marketlens.plans.build import build_dimensions, check_unique_keys, fact_from_stored, store_star
 from marketlens.schemas import RAW_SCHEMAS, RAW_TABLES, STAR_TABLES
+from marketlens.session import stored
 from marketlens.sources.storage import read_table, stored_counts, write_table, write_tables
 
 BATCH = "_batch"
+BROADCAST_ORDERS = 200_000
 
 KEYED = {
     "purchase_orders": "order_id",
@@ -51,34 +53,49 @@ def _cols(tbl: str) -> list[str]:
 
 
 def _latest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Rows of the latest batch holding each key (all of that batch's rows for it)."""
-    latest = F.max(BATCH).over(Window.partitionBy(key))
-    return rows.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest")
+    """Rows of the latest batch holding each key (all of that batch's rows for it), exact repeats once.
 
+    Repeats collapse before the one shuffle, so a key has no more rows there than different ones.
+    """
+    found = rows.groupBy(key).agg(
+        F.max(BATCH).alias("_latest"), F.collect_set(F.struct(*[c for c in rows.columns if c != key])).alias("_rows")
+    )
+    latest = F.filter("_rows", lambda row: row[BATCH] == F.col("_latest"))
+    return found.select(key, F.inline(latest)).select(*rows.columns)
 
-def merge_raw(stored: Mapping[str, DataFrame] | None, batch: Mapping[str, DataFrame],
-              batch_id: int) -> dict[str, DataFrame]:
-    """The merged raw layer after applying `batch` (tables without `_batch`) as batch_id."""
-    new = {t: batch[t].select(*_cols(t)).withColumn(BATCH, F.lit(batch_id).cast("long")) for t in RAW_TABLES}
-    if stored is None:
-        old = {t: new[t].where(F.lit(False)) for t in RAW_TABLES}
-    else:
-        old = {t: stored[t].where(F.col(BATCH) != batch_id) for t in RAW_TABLES}
-    merged: dict[str, DataFrame] = {}
-    for t in RAW_TABLES:
-        both = old[t].unionByName(new[t])
-        if t in KEYED:
-            # Copies collapse (with map-side combine) before the per-key window, so the
-            # window sees at most one row per batch and distinct version of a key.
-            merged[t] = _latest_per_key(both.dropDuplicates(), KEYED[t])
-        elif t in ORDER_CHILDREN:
-            held = merged["purchase_orders"].groupBy("order_id").agg(F.max(BATCH).alias("_held"))
-            current = F.col("_held").isNull() | (F.col(BATCH) >= F.col("_held"))
-            rows = both.groupBy(*_cols(t)).agg(F.max(BATCH).alias(BATCH))
-            merged[t] = rows.join(held, "order_id", "left").where(current).select(*_cols(t), BATCH)
-        else:
-            merged[t] = both
-    return merged
+
+def _not_older(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows that are not older than their order's `_held` batch.
+
+    An order's different rows travel together, so that comparing them and removing repeats
+    afterwards needs no other shuffle.
+    """
+    per_order = rows.groupBy("order_id").agg(F.collect_set(F.struct(*[c for c in rows.columns if c != "order_id"])).alias("_rows"))
+    current = F.filter("_rows", lambda row: F.col("_held").isNull() | (row[BATCH] >= F.col("_held")))
+    return per_order.join(held, "order_id", "left").select("order_id", F.inline(current)).select(*rows.columns)
+
+
+def _with_batch(earlier: Mapping[str, DataFrame] | None, batch: Mapping[str, DataFrame], batch_id: int, t: str) -> DataFrame:
+    """The stored rows of table `t` and those of `batch` (without `_batch`), which replace what batch_id brought before."""
+    new = batch[t].select(*_cols(t)).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    return new if earlier is None else earlier[t].where(F.col(BATCH) != batch_id).unionByName(new)
+
+
+def store_merged_raw(spark: SparkSession, earlier: Mapping[str, DataFrame] | None, batch: Mapping[str, DataFrame],
+                     batch_id: int, target: str) -> None:
+    """Stores the merged raw layer after applying `batch` as batch_id below `target`.
+
+    Orders are stored first. Their lines, payments and reviews are then compared with the stored
+    copy instead of merging the orders once more for each of these tables.
+    """
+    both = {t: _with_batch(earlier, batch, batch_id, t) for t in RAW_TABLES}
+    merged = {t: _latest_per_key(both[t], KEYED[t]) if t in KEYED else both[t] for t in RAW_TABLES if t not in ORDER_CHILDREN}
+    write_tables({f"raw/{t}": df for t, df in merged.items()}, target)
+    children = {t: both[t] for t in ORDER_CHILDREN}
+    if earlier is not None:  # a first batch has no older rows
+        held = read_table(spark, target, "raw/purchase_orders").groupBy("order_id").agg(F.max(BATCH).alias("_held"))
+        children = {t: _not_older(df, held) for t, df in children.items()}
+    write_tables({f"raw/{t}": df.groupBy(*_cols(t)).agg(F.max(BATCH).alias(BATCH)) for t, df in children.items()}, target)
 
 
 def affected_orders(batch: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,7 +113,8 @@ def refresh_fact(raw: Mapping[str, DataFrame], stored_dims: Mapping[str, DataFra
 
     Rows of affected orders are rebuilt from the merged raw tables. Other rows are kept;
     only those whose customer, product or seller lookup had failed are looked up again,
-    since a batch can add the missing dimension row (it never removes one).
+    since a batch can add the missing dimension row (it never removes one). They are stored
+    first: where they are few, the raw tables are searched for them without a shuffle.
     """
     keys = {
         "customer": stored_dims["dim_customer"].select("customer_id", "customer_key"),
@@ -106,11 +124,16 @@ def refresh_fact(raw: Mapping[str, DataFrame], stored_dims: Mapping[str, DataFra
     kept = old_fact.join(affected, "order_id", "left_anti")
     missing = F.col("customer_key").isNull() | F.col("product_key").isNull() | F.col("seller_key").isNull()
     complete = kept.where(~missing)
-    ids = S.distinct_lines(raw["order_lines"], "order_id", "order_item_id", "product_id", "seller_id").join(
-        S.distinct_orders(raw["purchase_orders"], "order_id", "customer_id"), "order_id", "left"
+    failed = stored(kept.where(missing), "failed-lookups")
+    orders = failed.select("order_id").distinct()
+    if failed.count() <= BROADCAST_ORDERS:
+        orders = F.broadcast(orders)
+    of_failed = {t: raw[t].join(orders, "order_id", "left_semi") for t in ("order_lines", "purchase_orders")}
+    ids = S.distinct_lines(of_failed["order_lines"], "order_id", "order_item_id", "product_id", "seller_id").join(
+        S.distinct_orders(of_failed["purchase_orders"], "order_id", "customer_id"), "order_id", "left"
     )
     relooked = (
-        kept.where(missing)
+        failed
         .drop("customer_key", "product_key", "seller_key")
         .join(ids, ["order_id", "order_item_id"], "left")
         .join(keys["customer"], "customer_id", "left")
@@ -182,11 +205,11 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
         raise FileNotFoundError(f"no committed version under {store_root}; apply a first batch")
     version = (previous or 0) + 1
     target = version_root(store_root, version)
-    stored = None
+    earlier = None
     if previous is not None:
         before = version_root(store_root, previous)
-        stored = {t: read_table(spark, before, f"raw/{t}") for t in RAW_TABLES}
-    write_tables({f"raw/{t}": df for t, df in merge_raw(stored, batch, batch_id).items()}, target)
+        earlier = {t: read_table(spark, before, f"raw/{t}") for t in RAW_TABLES}
+    store_merged_raw(spark, earlier, batch, batch_id, target)
     raw = {t: read_table(spark, target, f"raw/{t}").drop(BATCH) for t in RAW_TABLES}
     star_root = f"{target}/star"
     if previous is None:
@@ -203,7 +226,7 @@ def upsert_batch(spark: SparkSession, store_root: str, batch: Mapping[str, DataF
         if _was_applied(spark, store_root, batch_id):
             fact = fact_from_stored(raw, stored_dims)
         else:
-            fact = refresh_fact(raw, stored_dims, old_fact, affected_orders(batch))
+            fact = refresh_fact(raw, stored_dims, old_fact, stored(affected_orders(batch), "affected-orders"))
         write_table(fact, star_root, "fact_orders")
     commit = spark.createDataFrame([(version, batch_id)], "version long, batch_id long")
     commit.write.mode("append").parquet(f"{store_root}/{VERSIONS}")
