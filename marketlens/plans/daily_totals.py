@@ -22,23 +22,32 @@ AMOUNTS = {
 ENTRIES = f"purchase_date date, order_status string, {', '.join(f'{n} {kind}' for n, kind in AMOUNTS.items())}, batch string"
 
 
+def _of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows of these orders, and of any other with an equal hash.
+
+    Spark may broadcast the orders' hashes, once for all tables; the ids take several times the space.
+    """
+    hashed = F.xxhash64("order_id")
+    return rows.withColumn("_order", hashed).join(orders.select(hashed.alias("_order")), "_order", "left_semi").drop("_order")
+
+
 def order_amounts(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
     """What each order with lines adds to the totals: order_id, purchase_date, order_status and AMOUNTS."""
     bought = F.to_date("order_purchase_timestamp")
     o = distinct_orders(orders, "order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date").select(
         "order_id", "order_status", bought.alias("purchase_date"), F.datediff("order_delivered_customer_date", bought).alias("days")
     )
-    ids = o.select("order_id")
-    sold = distinct_lines(lines.join(ids, "order_id", "left_semi"), "order_id", "order_item_id", "price", "freight_value")
+    sold = distinct_lines(_of_orders(lines, orders), "order_id", "order_item_id", "price", "freight_value")
     sums = sold.groupBy("order_id").agg(F.count("*").alias("items"), F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
-    scores = order_review_score(reviews.join(ids, "order_id", "left_semi")).select("order_id", F.col("review_score").cast(SCORE_DECIMAL).alias("score"))
+    scores = order_review_score(_of_orders(reviews, orders)).select("order_id", F.col("review_score").cast(SCORE_DECIMAL).alias("score"))
     timed, scored = F.col("days").isNotNull(), F.col("score").isNotNull()
     amounts = {
         "items": F.col("items"), "orders": F.lit(1), "revenue": F.col("revenue"),
         "delivery_days": F.when(timed, F.col("days") * F.col("items")).otherwise(0), "timed_items": F.when(timed, F.col("items")).otherwise(0),
         "score_sum": F.when(scored, F.col("score") * F.col("items")).otherwise(0), "scored_items": F.when(scored, F.col("items")).otherwise(0),
     }
-    return o.join(sums, "order_id").join(scores, "order_id", "left").select(
+    # These have a row for each order of the batch, too many to send to the driver for a broadcast.
+    return o.join(sums.hint("merge"), "order_id").join(scores.hint("merge"), "order_id", "left").select(
         "order_id", *ROW, *[amounts[n].cast(kind).alias(n) for n, kind in AMOUNTS.items()]
     )
 
@@ -66,8 +75,9 @@ def add_batch(spark: SparkSession, path: str, orders: DataFrame, lines: DataFram
     batch can be run again.
     """
     booked, schema = f"{path}/orders", f"order_id string, {ENTRIES}"
-    earlier = _entries(spark, booked, schema).where(F.col("batch") < label).join(orders.select("order_id"), "order_id", "left_semi")
-    held = _summed(earlier, "order_id", *ROW).where("items > 0")
+    earlier = _of_orders(_entries(spark, booked, schema).where(F.col("batch") < label), orders)
+    again = earlier.join(orders.select("order_id").hint("merge"), "order_id", "left_semi")
+    held = _summed(again, "order_id", *ROW).where("items > 0")
     out = held.select("order_id", *ROW, *[(-F.col(n)).cast(kind).alias(n) for n, kind in AMOUNTS.items()])
     order_amounts(orders, lines, reviews).unionAll(out).write.mode("overwrite").parquet(f"{booked}/batch={label}")
     sums = _summed(_entries(spark, booked, schema).where(F.col("batch") == label), *ROW).drop("last_batch")

@@ -64,3 +64,14 @@ def test_a_batch_stopped_before_the_totals_is_repeated(spark, scratch, monkeypat
     assert D.read_totals(spark, scratch).collect() == []
     D.add_batch(spark, scratch, *tables, "2018-01")
     assert [(r.items, r.orders) for r in D.read_totals(spark, scratch).collect()] == [(1, 1)]
+
+
+def test_order_ids_are_not_broadcast(spark, scratch, capsys):
+    raw = raw_tables(spark, purchase_orders=[order("a")], order_lines=[line("a")])
+    tables = []
+    for name in ("purchase_orders", "order_lines", "order_reviews"):
+        raw[name].write.parquet(f"{scratch}/{name}")
+        tables.append(spark.read.parquet(f"{scratch}/{name}"))
+    D.order_amounts(*tables).explain()
+    sent = [row for row in capsys.readouterr().out.splitlines() if "BroadcastExchange" in row]
+    assert sent and all("bigint" in row and "string" not in row for row in sent)
