@@ -72,7 +72,8 @@ class VersionedTable:
         """Adds `rows` in place of those with equal keys; False if that changes nothing and makes no version.
 
         Of different rows with equal keys the greatest is taken. To find rows that are to be replaced, only
-        the keys and the columns behind `part` are read from parts that `rows` do not fall into.
+        the keys and the columns behind `part` are read from parts that `rows` do not fall into, and only
+        hashes of the keys are sent. Parts that hold no more than an equal hash are left as they are.
         """
         keys, names = list(self.keys), self.schema.names
         part = F.concat(F.lit("p"), self.part)
@@ -82,27 +83,29 @@ class VersionedTable:
 
         own = new.select(part.alias("part"))
         if any(saved.values()):
-            held = self._rows(saved).select(*keys, part.alias("part"))
-            own = own.unionAll(held.join(new.select(*keys), keys, "left_semi").select("part"))
+            hashed = F.xxhash64(*keys).alias("key")
+            held = self._rows(saved).select(hashed, part.alias("part"))
+            own = own.unionAll(held.join(rows.select(hashed), "key", "left_semi").select("part"))
         near = {r.part: saved.get(r.part) for r in own.distinct().collect()}
 
         old = self._rows(near).select(*keys, F.struct(*names).alias("old"), F.col(ADDED), part.alias("old_part"))
         both = new.select(*keys, F.struct(*names).alias("new"), part.alias("new_part")).join(old, keys, "left")
+        needed = both.select("new.*", ADDED)
         found = Observation()
         moved = both.where(~F.col("old").eqNullSafe(F.col("new"))).observe(
             found, F.collect_set("old_part").alias("old"), F.collect_set("new_part").alias("new")
         )
-        moved.write.parquet(f"{self.path}/changes/{folder}")
-        changes = self.spark.read.schema(both.schema).parquet(f"{self.path}/changes/{folder}")
+        moved.select("new.*", ADDED).write.option("compression", "zstd").parquet(f"{self.path}/changes/{folder}")
+        changes = self.spark.read.schema(needed.schema).parquet(f"{self.path}/changes/{folder}")
         touched = {*found.get["old"], *found.get["new"]}
         if not touched:
             return False
 
         kept = self._rows({p: near[p] for p in touched}).join(changes.select(*keys), keys, "left_anti")
-        fresh = changes.select("new.*", F.coalesce(ADDED, F.lit(version)).alias(ADDED), F.lit(version).alias(CHANGED))
+        fresh = changes.select(*names, F.coalesce(ADDED, F.lit(version)).alias(ADDED), F.lit(version).alias(CHANGED))
         filled = Observation()
         out = kept.select(*fresh.columns).unionAll(fresh).withColumn("part", part).hint("rebalance", "part")
-        out.observe(filled, F.collect_set("part").alias("parts")).write.partitionBy("part").parquet(f"{self.path}/rows/saved={folder}")
+        out.observe(filled, F.collect_set("part").alias("parts")).write.option("compression", "zstd").partitionBy("part").parquet(f"{self.path}/rows/saved={folder}")
         full = set(filled.get["parts"])
         entries = [(version, label, p, folder if p in full else None) for p in sorted(touched)]
         columns = dict(zip(("version", "label", "part", "saved"), map(list, zip(*entries, strict=True)), strict=True))

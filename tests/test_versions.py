@@ -67,3 +67,12 @@ def test_a_stopped_merge_leaves_the_version_before(spark, scratch, monkeypatch):
     assert t.merge(change, "two")
     assert _rows(t.read()) == _rows(change)
     assert _rows(t.history()) == [("one", 1, 1, 0), ("two", 2, 1, 1)]
+
+
+def test_changes_hold_new_rows_only(spark, scratch):
+    t = _table(spark, scratch)
+    t.merge(spark.createDataFrame([("a", "01", "new", 1)], SCHEMA), "one")
+    t.merge(spark.createDataFrame([("a", "01", "sent", 1)], SCHEMA), "two")
+    changes = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/table/changes")
+    assert changes.columns == ["id", "month", "state", "extra", "_added"]
+    assert _rows(changes) == [("a", "01", "new", 1, None), ("a", "01", "sent", 1, 1)]
